@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import reports
+from ..operators import listings, reports, views
+from ..sources.schemas import DOMAIN_TABLES
 from ..sources.tables import Tables
 
 # Clock of the standard report run, and the standard reporting period.
@@ -125,3 +126,149 @@ def user_role_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tagged_order_stats(spark: SparkSession, tables_dir: str, as_of=REPORT_CLOCK, prefix="TEST-") -> DataFrame:
     t = Tables(spark, tables_dir)
     return reports.tagged_order_stats(t.delivery_orders, t.restaurants, t.drivers, as_of, prefix)
+
+
+# ---------------------------------------------------------------- listings and searches
+
+
+def list_restaurants(spark: SparkSession, tables_dir: str, is_active=True, is_open=None) -> DataFrame:
+    return listings.list_restaurants(Tables(spark, tables_dir).restaurants, is_active, is_open)
+
+
+def restaurant_menu(spark: SparkSession, tables_dir: str, category=None, is_available=True) -> DataFrame:
+    return listings.restaurant_menu(Tables(spark, tables_dir).menu_items, category, is_available)
+
+
+def search_menu_items(spark: SparkSession, tables_dir: str, search="spicy", restaurant_id=None,
+                      category=None, availability=None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return listings.search_menu_items(t.menu_items, t.restaurants, search, restaurant_id, category, availability)
+
+
+def search_orders(spark: SparkSession, tables_dir: str, search="kalo", start_date="2025-12-01",
+                  end_date="2025-12-31", status=None, restaurant_id=None, payment_status=None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return listings.search_orders(t.delivery_orders, t.customers, search, start_date, end_date, status,
+                                  restaurant_id, payment_status)
+
+
+def search_customers(spark: SparkSession, tables_dir: str, search="kalo") -> DataFrame:
+    return listings.search_customers(Tables(spark, tables_dir).customers, search)
+
+
+def customer_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.customer_addresses(Tables(spark, tables_dir).addresses)
+
+
+def restaurants_open_at(spark: SparkSession, tables_dir: str, as_of="2025-07-04 21:45:00") -> DataFrame:
+    return listings.restaurants_open_at(Tables(spark, tables_dir).restaurants, as_of)
+
+
+def orders_in_period(spark: SparkSession, tables_dir: str, period=REPORT_PERIOD, as_of=REPORT_CLOCK,
+                     start_date=None, end_date=None) -> DataFrame:
+    return listings.orders_in_period(Tables(spark, tables_dir).delivery_orders, period, as_of,
+                                     start_date, end_date)
+
+
+def lookup_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return listings.lookup_keys(t.order_actions, t.delivery_orders)
+
+
+def list_users(spark: SparkSession, tables_dir: str, role="all", status="all") -> DataFrame:
+    return listings.list_users(Tables(spark, tables_dir).accounts, role, status)
+
+
+def recent_orders(spark: SparkSession, tables_dir: str, k=10, prefix=None) -> DataFrame:
+    return listings.recent_orders(Tables(spark, tables_dir).delivery_orders, k, prefix)
+
+
+def recent_customers(spark: SparkSession, tables_dir: str, k=5) -> DataFrame:
+    return listings.recent_customers(Tables(spark, tables_dir).customers, k)
+
+
+def top_drivers(spark: SparkSession, tables_dir: str, k=5) -> DataFrame:
+    return listings.top_drivers(Tables(spark, tables_dir).drivers, k)
+
+
+def paginate_menu(spark: SparkSession, tables_dir: str, page=3, per_page=20) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return listings.paginate_menu(t.menu_items, t.restaurants, page, per_page)
+
+
+def top_restaurants(spark: SparkSession, tables_dir: str, k=10) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return listings.top_restaurants(t.restaurants, t.delivery_orders, k)
+
+
+def top_restaurants_in_period(spark: SparkSession, tables_dir: str, period=REPORT_PERIOD, as_of=REPORT_CLOCK,
+                              k=5) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return listings.top_restaurants_in_period(t.restaurants,
+                                              reports.period_orders(t.delivery_orders, period, as_of), k)
+
+
+def peak_hours(spark: SparkSession, tables_dir: str, period=REPORT_PERIOD, as_of=REPORT_CLOCK, k=5) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return listings.peak_hours(reports.period_orders(t.delivery_orders, period, as_of), k)
+
+
+def top_items(spark: SparkSession, tables_dir: str, k=10) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return listings.top_items(t.order_items, t.menu_items, k)
+
+
+def rank_drivers(spark: SparkSession, tables_dir: str, k=None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return listings.rank_drivers(t.drivers, t.accounts, t.delivery_orders, k)
+
+
+def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return listings.table_row_counts({name: t[name] for name in DOMAIN_TABLES})
+
+
+# ---------------------------------------------------------------- joined views
+def active_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return views.active_orders(t.delivery_orders, t.customers, t.restaurants, t.addresses, t.drivers, t.accounts)
+
+
+def available_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return views.available_drivers(t.drivers, t.accounts)
+
+
+def dispatchable_drivers(spark: SparkSession, tables_dir: str, vehicle_type=None, min_rating=None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return views.dispatchable_drivers(t.drivers, t.accounts, vehicle_type, min_rating)
+
+
+def driver_roster(spark: SparkSession, tables_dir: str, available_only=False) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return views.driver_roster(t.drivers, t.accounts, available_only)
+
+
+def order_tracking(spark: SparkSession, tables_dir: str, as_of="2025-12-31 20:00:00") -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return views.order_tracking(t.delivery_orders, t.drivers, t.restaurants, t.addresses,
+                                t.order_status_history, as_of)
+
+
+def customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return views.customer_profiles(t.customers, t.addresses)
+
+
+def user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return views.user_profiles(t.accounts, t.customers, t.drivers, t.delivery_orders)
+
+
+def sales_ledger(spark: SparkSession, tables_dir: str, period=REPORT_PERIOD, as_of=REPORT_CLOCK) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return views.sales_ledger(reports.period_orders(t.delivery_orders, period, as_of), t.customers, t.restaurants)
+
+
+def status_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.status_timeline(Tables(spark, tables_dir).order_status_history)
