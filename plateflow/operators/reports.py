@@ -582,3 +582,26 @@ SELECT (SELECT count(*) FILTER (WHERE starts_with(order_id, 'TEST-')) FROM deliv
 def period_orders(orders: DataFrame, period: str, as_of, start_date=None, end_date=None) -> DataFrame:
     """Orders of a named reporting period (see ``functions.periods``)."""
     return orders.filter(in_period(col("created_at"), period, as_of, start_date, end_date))
+
+
+# ---------------------------------------------------------------- approximate reach
+REACH_RSD = 0.01  # relative standard deviation of the distinct-customer sketch
+
+
+def approx_restaurant_reach(orders: DataFrame, rsd: float = REACH_RSD) -> DataFrame:
+    """Orders and approximate distinct customers per restaurant and month.
+
+    Each (restaurant, month) keeps a fixed-size HyperLogLog++ sketch that is
+    merged map-side, so a restaurant with a large share of the orders costs
+    no more memory than any other.  The estimate is clamped into
+    [1, order_count], which only ever moves it toward the exact value.
+    """
+    kept = (orders.filter(col("customer_id").isNotNull() & col("restaurant_id").isNotNull()
+                          & col("created_at").isNotNull()
+                          & F.coalesce(col("order_status") != F.lit("cancelled"), F.lit(False))))
+    grouped = kept.groupBy("restaurant_id", F.trunc("created_at", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.approx_count_distinct("customer_id", rsd).alias("_approx"))
+    return grouped.select("restaurant_id", "month", "order_count",
+                          F.least(F.greatest(col("_approx"), F.lit(1)), col("order_count")).cast("long")
+                          .alias("approx_customers"))

@@ -272,3 +272,7 @@ def sales_ledger(spark: SparkSession, tables_dir: str, period=REPORT_PERIOD, as_
 
 def status_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.status_timeline(Tables(spark, tables_dir).order_status_history)
+
+
+def approx_restaurant_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.approx_restaurant_reach(Tables(spark, tables_dir).delivery_orders)
