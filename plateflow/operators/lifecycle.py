@@ -397,8 +397,8 @@ def assign_drivers(actions: DataFrame, orders: DataFrame, drivers: DataFrame, ma
     out = (reqs.join(acc_keys, "request_id", "left").join(first_order, "order_id", "left")
            .join(first_driver, "driver_id", "left"))
     me = F.struct(col("requested_at"), col("request_id"))
-    after_order = F.coalesce(me > F.struct(col("_o_at"), col("_o_id")), F.lit(False))
-    after_driver = F.coalesce(me > F.struct(col("_d_at"), col("_d_id")), F.lit(False))
+    after_order = col("_o_id").isNotNull() & (me > F.struct(col("_o_at"), col("_o_id")))
+    after_driver = col("_d_id").isNotNull() & (me > F.struct(col("_d_at"), col("_d_id")))
     st = col("_static")
     reason = (F.when(col("_acc").isNotNull(), F.lit(None).cast("string"))
               .when(st.isin("order_not_found", "invalid_order_status"), st)
@@ -430,8 +430,8 @@ def _settle_two_key_conflicts(cands: DataFrame, key_a: str, key_b: str, max_roun
         wb = won.select(col(key_b), col("requested_at").alias("_wb_at"), col("request_id").alias("_wb_id"))
         rest = (remaining.join(won.select("request_id"), "request_id", "left_anti")
                 .join(wa, key_a, "left").join(wb, key_b, "left"))
-        later_a = F.coalesce(F.struct("requested_at", "request_id") > F.struct("_wa_at", "_wa_id"), F.lit(False))
-        later_b = F.coalesce(F.struct("requested_at", "request_id") > F.struct("_wb_at", "_wb_id"), F.lit(False))
+        later_a = col("_wa_id").isNotNull() & (F.struct("requested_at", "request_id") > F.struct("_wa_at", "_wa_id"))
+        later_b = col("_wb_id").isNotNull() & (F.struct("requested_at", "request_id") > F.struct("_wb_at", "_wb_id"))
         remaining = rest.filter(~later_a & ~later_b).select(*cands.columns).checkpoint(eager=True)
     if accepted is None:
         return spark.createDataFrame([], cands.schema)
@@ -468,7 +468,7 @@ def auto_dispatch(actions: DataFrame, orders: DataFrame, drivers: DataFrame, acc
     got = out.filter(col("driver_id").isNotNull()).select("order_id", col("requested_at").alias("_t"),
                                                           col("request_id").alias("_tid"))
     out = out.join(got, "order_id", "left")
-    later = F.coalesce(F.struct("requested_at", "request_id") > F.struct("_t", "_tid"), F.lit(False))
+    later = col("_tid").isNotNull() & (F.struct("requested_at", "request_id") > F.struct("_t", "_tid"))
     reason = (F.when(~col("_found"), F.lit("order_not_found"))
               .when(col("driver_id").isNotNull(), F.lit(None).cast("string"))
               .when(~status_ok | later, F.lit("invalid_order_status"))
