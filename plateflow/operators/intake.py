@@ -234,3 +234,18 @@ def place_orders(assessed: DataFrame, parsed: DataFrame, menu_items: DataFrame,
     rejects = outcome.filter(col("reason").isNotNull()).select("request_id", "reason")
     return {"result": result, "orders": orders, "order_items": lines, "order_status_history": history,
             "rejects": rejects}
+
+
+SPLIT_ORDER_TOTALS_SQL = """
+SELECT o.order_id,
+       CASE WHEN c.customer_id IS NULL THEN 'customer_not_found'
+            WHEN r.restaurant_id IS NULL THEN 'restaurant_not_found' END AS reason,
+       o.total_amount AS total,
+       CASE WHEN c.customer_id IS NOT NULL AND r.restaurant_id IS NOT NULL THEN round(o.total_amount * 0.85, 2) END AS subtotal,
+       CASE WHEN c.customer_id IS NOT NULL AND r.restaurant_id IS NOT NULL THEN round(o.total_amount * 0.08, 2) END AS tax,
+       CASE WHEN c.customer_id IS NOT NULL AND r.restaurant_id IS NOT NULL THEN round(o.total_amount * 0.07, 2) END AS delivery_fee,
+       CASE WHEN c.customer_id IS NOT NULL AND r.restaurant_id IS NOT NULL THEN
+            round(o.total_amount * 0.85, 2) + round(o.total_amount * 0.08, 2) + round(o.total_amount * 0.07, 2) END AS parts_sum
+FROM delivery_orders o LEFT JOIN customers c ON o.customer_id = c.customer_id
+LEFT JOIN restaurants r ON o.restaurant_id = r.restaurant_id
+"""

@@ -184,3 +184,17 @@ def delete_orders(spark: SparkSession, tables_dir: str, order_ids: list[str] | N
             F.lit(name).alias("table_name"), "rows_before",
             (col("rows_before") - col("rows_after")).alias("rows_deleted"), "rows_after"))
     return reduce(lambda a, b: a.unionByName(b), rows)
+
+
+DELETE_ORDERS_SQL = """
+WITH doomed AS (SELECT order_id FROM delivery_orders WHERE starts_with(order_id, 'TEST-'))
+SELECT 'delivery_orders' AS table_name, count(*)::BIGINT AS rows_before,
+       count(*) FILTER (WHERE order_id IN (SELECT order_id FROM doomed))::BIGINT AS rows_deleted,
+       count(*) FILTER (WHERE order_id NOT IN (SELECT order_id FROM doomed))::BIGINT AS rows_after FROM delivery_orders
+UNION ALL
+SELECT 'order_items', count(*), count(*) FILTER (WHERE order_id IN (SELECT order_id FROM doomed)),
+       count(*) FILTER (WHERE order_id IS NULL OR order_id NOT IN (SELECT order_id FROM doomed)) FROM order_items
+UNION ALL
+SELECT 'order_status_history', count(*), count(*) FILTER (WHERE order_id IN (SELECT order_id FROM doomed)),
+       count(*) FILTER (WHERE order_id IS NULL OR order_id NOT IN (SELECT order_id FROM doomed)) FROM order_status_history
+"""

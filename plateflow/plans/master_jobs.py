@@ -182,3 +182,46 @@ def update_where(spark: SparkSession, tables_dir: str, as_of=UPKEEP_CLOCK, outpu
     return reduce(lambda a, b: a.unionByName(b), [
         versions.read_output(spark, folder, f"{n}_matched").agg(F.count(F.lit(1)).alias("rows_matched"))
         .select(F.lit(n).alias("table_name"), "rows_matched") for n in ("menu_items", "drivers")])
+
+
+INSERT_IGNORE_REQUESTS_SQL = """
+SELECT 'order_requests' AS feed, count(*)::BIGINT AS rows_in, count(DISTINCT request_id)::BIGINT AS rows_inserted,
+       (count(*) - count(DISTINCT request_id))::BIGINT AS rows_ignored FROM order_requests
+UNION ALL
+SELECT 'order_actions', count(*), count(DISTINCT request_id), count(*) - count(DISTINCT request_id) FROM order_actions
+"""
+
+DELETE_MENU_ITEMS_SQL = """
+SELECT m.item_id, count(i.order_item_id)::BIGINT AS order_lines, count(i.order_item_id) = 0 AS deleted
+FROM menu_items m LEFT JOIN order_items i ON m.item_id = i.item_id
+WHERE m.is_available = false GROUP BY m.item_id
+"""
+
+DELETE_DRIVERS_SQL = """
+WITH req AS (SELECT driver_id FROM drivers WHERE insurance_expiry < DATE '2026-01-01'),
+act AS (SELECT driver_id, count(*) AS n FROM delivery_orders
+        WHERE order_status IN ('confirmed', 'preparing', 'ready', 'out_for_delivery') GROUP BY driver_id),
+o AS (SELECT driver_id, count(*) AS n FROM delivery_orders GROUP BY driver_id),
+h AS (SELECT driver_id, count(*) AS n FROM order_status_history GROUP BY driver_id)
+SELECT req.driver_id, coalesce(act.n, 0)::BIGINT AS active_orders, coalesce(act.n, 0) = 0 AS deleted,
+       CASE WHEN coalesce(act.n, 0) = 0 THEN coalesce(o.n, 0) ELSE 0 END::BIGINT AS orders_cleared,
+       CASE WHEN coalesce(act.n, 0) = 0 THEN coalesce(h.n, 0) ELSE 0 END::BIGINT AS history_cleared
+FROM req LEFT JOIN act ON req.driver_id = act.driver_id LEFT JOIN o ON req.driver_id = o.driver_id
+LEFT JOIN h ON req.driver_id = h.driver_id
+"""
+
+DELETE_USERS_SQL = """
+WITH u AS (SELECT user_id FROM accounts WHERE is_active = false AND user_id <> 1),
+c AS (SELECT customer_id FROM customers WHERE user_id IN (SELECT user_id FROM u)),
+o AS (SELECT order_id FROM delivery_orders WHERE customer_id IN (SELECT customer_id FROM c))
+SELECT 'accounts' AS table_name, count(*)::BIGINT AS rows_before,
+       count(*) FILTER (WHERE user_id IN (SELECT user_id FROM u))::BIGINT AS rows_deleted FROM accounts
+UNION ALL SELECT 'drivers', count(*), count(*) FILTER (WHERE user_id IN (SELECT user_id FROM u)) FROM drivers
+UNION ALL SELECT 'customers', count(*), count(*) FILTER (WHERE user_id IN (SELECT user_id FROM u)) FROM customers
+UNION ALL SELECT 'addresses', count(*), count(*) FILTER (WHERE customer_id IN (SELECT customer_id FROM c)) FROM addresses
+UNION ALL SELECT 'delivery_orders', count(*), count(*) FILTER (WHERE customer_id IN (SELECT customer_id FROM c))
+          FROM delivery_orders
+UNION ALL SELECT 'order_items', count(*), count(*) FILTER (WHERE order_id IN (SELECT order_id FROM o)) FROM order_items
+UNION ALL SELECT 'order_status_history', count(*), count(*) FILTER (WHERE order_id IN (SELECT order_id FROM o))
+          FROM order_status_history
+"""

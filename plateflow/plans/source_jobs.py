@@ -11,7 +11,7 @@ from ..functions.periods import to_datetime
 from ..operators.common import combine_rows
 from ..session import new_run_dir
 from ..sources import documents, loader, snapshot, versions
-from ..sources.schemas import DOMAIN_TABLES, STORED_TABLES
+from ..sources.schemas import DOMAIN_TABLES, STORED_TABLES, not_null_columns
 from ..sources.tables import Tables, read_table, table_path
 
 SNAPSHOT_CLOCK = "2026-01-01 00:00:00"
@@ -64,3 +64,10 @@ def export_order_documents(spark: SparkSession, tables_dir: str, output_dir: str
     written = versions.read_output(spark, folder, "documents_table")
     documents.write_documents(written, f"{folder}/documents")
     return written
+
+
+LOAD_DOMAIN_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*)::BIGINT AS rows_read, "
+    f"count(*) FILTER (WHERE NOT ({' OR '.join(c + ' IS NULL' for c in not_null_columns(name))}))::BIGINT AS rows_written, "
+    f"count(*) FILTER (WHERE {' OR '.join(c + ' IS NULL' for c in not_null_columns(name))})::BIGINT AS rows_quarantined "
+    f"FROM {name}" for name in DOMAIN_TABLES)

@@ -177,3 +177,17 @@ def stream_order_intake(spark: SparkSession, source: str, tables: dict[str, Data
 
 def order_intake_view(spark: SparkSession, output_root: str) -> DataFrame:
     return read_batches(spark, f"{output_root}/result").drop("batch_id")
+
+
+STREAM_DAILY_REVENUE_SQL = """
+SELECT CAST(created_at AS DATE) AS order_date, count(*)::BIGINT AS order_count, sum(total_amount) AS daily_revenue
+FROM delivery_orders WHERE created_at IS NOT NULL GROUP BY 1
+"""
+
+STREAM_DRIVER_LOCATIONS_SQL = """
+WITH valid AS (SELECT p.* FROM driver_pings p JOIN drivers d ON p.driver_id = d.driver_id
+               WHERE p.location IS NOT NULL AND trim(p.location) <> '')
+SELECT driver_id, arg_max(location, (pinged_at, received_at, location)) AS location, max(pinged_at) AS pinged_at,
+       count(*)::BIGINT AS pings
+FROM valid GROUP BY driver_id
+"""
