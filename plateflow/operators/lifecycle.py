@@ -213,9 +213,10 @@ def _edit_step(state, r):
         value = edit.get(field)
         if value is not None:
             proposed[field] = value
-    parts = [proposed[f] for f in ("subtotal", "tax", "delivery_fee", "discount")]
-    total = None if any(p is None for p in parts) else (
-        Decimal(parts[0]) + Decimal(parts[1]) + Decimal(parts[2]) - Decimal(parts[3]))
+    # A missing part counts as 0, the declared default of the amount columns.
+    sub, tax, fee, disc = (Decimal(proposed[f]) if proposed[f] is not None else Decimal(0)
+                           for f in ("subtotal", "tax", "delivery_fee", "discount"))
+    total = sub + tax + fee - disc
     proposed["total_amount"] = total
     bad_status = edit.get("order_status") is not None and edit.get("order_status") not in ORDER_STATUSES
     negative = (proposed["discount"] is not None and Decimal(proposed["discount"]) < 0) or \

@@ -243,9 +243,10 @@ def edits(orders, actions):
         for f in EDIT_FIELDS:
             if e.get(f) is not None:
                 new[f] = e[f]
-        total = new["subtotal"] + new["tax"] + new["delivery_fee"] - new["discount"]
+        z = {f: new[f] if new[f] is not None else Decimal(0) for f in ("subtotal", "tax", "delivery_fee", "discount")}
+        total = z["subtotal"] + z["tax"] + z["delivery_fee"] - z["discount"]
         bad = e.get("order_status") is not None and e["order_status"] not in STATUSES
-        if bad or new["discount"] < 0 or total < 0:
+        if bad or z["discount"] < 0 or total < 0:
             continue
         new["total_amount"] = total
         new["edits_applied"] = o["edits_applied"] + 1

@@ -109,3 +109,46 @@ def test_delete_orders_removes_children_of_deleted_orders_only(spark):
     assert sorted(r.order_id for r in kept["delivery_orders"].collect()) == ["test-2"]
     assert sorted(r.order_item_id for r in kept["order_items"].collect()) == [3]
     assert kept["order_status_history"].count() == 0
+
+
+@pytest.fixture(scope="module", params=["mid", "odd"])
+def stored(request, spark, mid_dir, odd_dir):
+    from plateflow.sources.tables import Tables
+
+    from .intake_model import load
+    d = mid_dir if request.param == "mid" else odd_dir
+    t = Tables(spark, d)
+    actions = load(d, "order_actions")
+    for a in actions:
+        if a["edit"] is not None:
+            a["edit"] = dict(a["edit"])
+    return {"raw": (load(d, "delivery_orders"), load(d, "drivers"), load(d, "accounts"), actions),
+            "orders": t.delivery_orders, "drivers": t.drivers, "accounts": t.accounts, "actions": t.order_actions}
+
+
+def test_stored_tables_status_changes(stored):
+    test_status_changes_follow_the_state_machine(stored)
+
+
+def test_stored_tables_overrides(stored):
+    test_overrides_match_model(stored)
+
+
+def test_stored_tables_cancellations(stored):
+    test_cancellations_match_model(stored)
+
+
+def test_stored_tables_completions(stored):
+    test_completions_settle_step_by_step(stored)
+
+
+def test_stored_tables_named_assignments(stored):
+    test_named_assignments_settle_conflicts_in_request_order(stored)
+
+
+def test_stored_tables_auto_dispatch(stored):
+    test_auto_dispatch_gives_kth_request_the_kth_driver(stored)
+
+
+def test_stored_tables_edits(stored):
+    test_edits_apply_in_order_and_recompute_totals(stored)
