@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.scalars import item_customizations
+
 col = F.col
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -27,7 +29,8 @@ def order_documents(orders: DataFrame, customers: DataFrame, restaurants: DataFr
     lines = (items.join(menu_items.select("item_id", col("name").alias("_menu_name")), "item_id", "left")
              .select("order_id", "order_item_id", F.struct(
                  "item_id", F.coalesce(col("_menu_name"), F.lit("Unknown")).alias("name"), "quantity", "unit_price",
-                 (col("unit_price") * col("quantity")).alias("line_total"), "customizations").alias("line")))
+                 (col("unit_price") * col("quantity")).alias("line_total"),
+                 item_customizations(col("customizations")).alias("customizations")).alias("line")))
     per_order_lines = lines.groupBy("order_id").agg(
         F.array_sort(F.collect_list(F.struct("order_item_id", "line"))).alias("_lines"),
         F.count(F.lit(1)).alias("line_count"),

@@ -70,19 +70,25 @@ def snapshot_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: s
     with the rows written and whether the reload equals the source as a
     multiset of rows."""
     from functools import reduce
-
-    from ..operators.common import combine_rows
     rows = []
     for name, df in tables.items():
         schema = SCHEMAS.get(name, df.schema)
         path = f"{folder}/{name}"
         write_snapshot(df, path, schema)
         back = read_snapshot(spark, path, schema)
-        source = df.select(*schema.fieldNames())
-        missing = source.exceptAll(back).agg(F.count(F.lit(1)).alias("_missing"))
-        extra = back.exceptAll(source).agg(F.count(F.lit(1)).alias("_extra"))
-        written = back.agg(F.count(F.lit(1)).alias("rows_written"))
-        rows.append(combine_rows(written, missing, extra).select(
-            F.lit(name).alias("table_name"), "rows_written",
-            ((F.col("_missing") == 0) & (F.col("_extra") == 0)).alias("round_trip_equal")))
+        rows.append(compare_multisets(df.select(*schema.fieldNames()), back).select(
+            F.lit(name).alias("table_name"), "rows_written", "round_trip_equal"))
     return reduce(lambda a, b: a.unionByName(b), rows)
+
+
+def compare_multisets(source: DataFrame, back: DataFrame) -> DataFrame:
+    """One row: rows in ``back`` and whether both frames hold the same rows
+    the same number of times.  Rows are counted +1 / -1 per side and summed
+    per distinct row in one aggregation (a single shuffle); any non-zero sum
+    is a difference."""
+    cols = source.columns
+    signed = (source.withColumn("_side", F.lit(1)).unionByName(back.withColumn("_side", F.lit(-1))))
+    per_row = signed.groupBy(*cols).agg(F.sum("_side").alias("_net"),
+                                        F.sum(F.when(F.col("_side") < 0, 1).otherwise(0)).alias("_back"))
+    return per_row.agg(F.coalesce(F.sum("_back"), F.lit(0)).cast("long").alias("rows_written"),
+                       (F.coalesce(F.sum(F.abs("_net")), F.lit(0)) == 0).alias("round_trip_equal"))
