@@ -28,6 +28,8 @@ def encode_field(c: Column, dtype: T.DataType) -> Column:
         text = c
         for raw, escaped in (("\\\\", "\\\\\\\\"), ("\t", "\\\\t"), ("\n", "\\\\n"), ("\r", "\\\\r")):
             text = F.regexp_replace(text, raw, escaped)
+        # Most values hold none of the four characters; test once, replace rarely.
+        text = F.when(c.rlike(r"[\\\t\n\r]"), text).otherwise(c)
     else:
         text = c.cast("string")
     return F.when(c.isNull(), F.lit(NULL_TEXT)).otherwise(text)
@@ -41,6 +43,7 @@ def decode_field(text: Column, dtype: T.DataType) -> Column:
         for letter, raw in (("t", "\t"), ("n", "\n"), ("r", "\r")):
             value = F.regexp_replace(value, _BOUNDARY + r"\\" + letter, "$1" + raw)
         value = F.regexp_replace(value, r"\\\\", "\\\\")
+        value = F.when(F.instr(text, "\\") > 0, value).otherwise(text)
     else:
         value = text.cast(dtype)
     return F.when(text == F.lit(NULL_TEXT), F.lit(None).cast(dtype)).otherwise(value.cast(dtype))
