@@ -122,7 +122,8 @@ def _priced_items(parsed: DataFrame, menu_items: DataFrame, default_quantity: in
     return items.groupBy("request_id").agg(
         F.bool_and(ok).alias("_all_ok"),
         F.sum(col("price") * qty.cast("decimal(20,0)")).alias("_subtotal"),
-        F.collect_set("_menu_rest").alias("_rests"))
+        F.collect_set("_menu_rest").alias("_rests"),
+        F.count_if(col("_menu_rest").isNull()).alias("_no_rest"))
 
 
 def price_orders_flat_fee(parsed: DataFrame, menu_items: DataFrame) -> DataFrame:
@@ -148,7 +149,7 @@ def price_orders_always_fee(parsed: DataFrame, restaurants: DataFrame, menu_item
     rows = (parsed.filter(col("is_object") & col("items").isNotNull())
             .join(rest, "restaurant_id", "inner")
             .join(per, "request_id", "left")
-            .filter(F.coalesce(col("_all_ok"), F.lit(True))
+            .filter(F.coalesce(col("_all_ok"), F.lit(True)) & (F.coalesce(col("_no_rest"), F.lit(0)) == 0)
                     & F.coalesce(F.forall("_rests", lambda r: r == col("restaurant_id")), F.lit(True))))
     subtotal = F.coalesce(col("_subtotal"), F.lit(0)).try_cast(AMOUNT)
     fee = F.coalesce(col("_fee"), F.lit(0)).cast(MONEY)

@@ -112,3 +112,74 @@ def _one(payload, customers, rests, addrs, menu):
     if discount < 0 or total < 0:
         return ("constraint_violation",) + priced
     return (None,) + priced
+
+
+def _whole(v):
+    x = _number(v)
+    return x is not None and abs(x) < 1e15 and x == int(x) and x >= 1
+
+
+def flat_fee(tables_dir: str) -> dict[int, tuple]:
+    """Stored-procedure pricing: menu prices from any restaurant, flat fee."""
+    menu = {m["item_id"]: m for m in load(tables_dir, "menu_items")}
+    out, seen = {}, set()
+    for req in load(tables_dir, "order_requests"):
+        if req["request_id"] in seen:
+            continue
+        seen.add(req["request_id"])
+        try:
+            p = json.loads(req["payload"], parse_float=Decimal)
+        except (TypeError, ValueError):
+            continue
+        if not isinstance(p, dict) or not isinstance(p.get("items"), list):
+            continue
+        subtotal, ok = Decimal(0), True
+        for it in p["items"]:
+            m = menu.get(_text(it.get("item_id"))) if isinstance(it, dict) and "item_id" in it else None
+            if m is None or "quantity" not in it or not _whole(it["quantity"]):
+                ok = False
+                break
+            subtotal += m["price"] * int(_number(it["quantity"]))
+        if not ok:
+            continue
+        tax = (subtotal * Decimal("0.08")).quantize(CENT, rounding=ROUND_HALF_UP)
+        fee = Decimal("2.99") if p.get("delivery_type") == "delivery" else Decimal(0)
+        out[req["request_id"]] = (subtotal, tax, fee, subtotal + tax + fee)
+    return out
+
+
+def always_fee(tables_dir: str) -> dict[int, tuple]:
+    """Second service's pricing: the restaurant's items, its fee always."""
+    menu = {m["item_id"]: m for m in load(tables_dir, "menu_items")}
+    rests = {r["restaurant_id"]: r for r in load(tables_dir, "restaurants")}
+    out, seen = {}, set()
+    for req in load(tables_dir, "order_requests"):
+        if req["request_id"] in seen:
+            continue
+        seen.add(req["request_id"])
+        try:
+            p = json.loads(req["payload"], parse_float=Decimal)
+        except (TypeError, ValueError):
+            continue
+        if not isinstance(p, dict) or not isinstance(p.get("items"), list):
+            continue
+        rest = rests.get(_text(p.get("restaurant_id")))
+        if rest is None or rest["is_open"] is not True or rest["is_active"] is not True:
+            continue
+        subtotal, ok = Decimal(0), True
+        for it in p["items"]:
+            m = menu.get(_text(it.get("item_id"))) if isinstance(it, dict) and "item_id" in it else None
+            if m is None or m["restaurant_id"] != rest["restaurant_id"]:
+                ok = False
+                break
+            if "quantity" in it and not _whole(it["quantity"]):
+                ok = False
+                break
+            q = int(_number(it["quantity"])) if "quantity" in it else 1
+            subtotal += m["price"] * q
+        if not ok:
+            continue
+        tax = (subtotal * Decimal("0.08")).quantize(CENT, rounding=ROUND_HALF_UP)
+        fee = rest["delivery_fee"] or Decimal(0)
+        out[req["request_id"]] = (subtotal, tax, fee, subtotal + tax + fee)
+    return out

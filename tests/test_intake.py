@@ -87,3 +87,17 @@ def test_payload_parsing_edge_cases(spark):
 def intake_model_schema():
     from plateflow.sources.schemas import SCHEMAS
     return SCHEMAS["order_requests"]
+
+
+def test_flat_fee_pricing_matches_model(spark, tables_dir):
+    want = intake_model.flat_fee(tables_dir)
+    got = {r.request_id: (r.subtotal, r.tax, r.delivery_fee, r.total_amount)
+           for r in intake_jobs.price_orders_flat_fee(spark, tables_dir).collect()}
+    assert got == want
+
+
+def test_always_fee_pricing_matches_model(spark, tables_dir):
+    want = intake_model.always_fee(tables_dir)
+    got = {r.request_id: (r.subtotal, r.tax, r.delivery_fee, r.total_amount)
+           for r in intake_jobs.price_orders_always_fee(spark, tables_dir).collect()}
+    assert got == want
