@@ -173,3 +173,57 @@ def test_save_menu_items_trims_and_rejects(spark):
     assert got["B"].reason == "missing_name" and got["C"].reason == "invalid_price"
     assert got["D"].reason == "restaurant_not_found" and got["D"].name == "Tea"
     assert outcome.filter(F.col("accepted")).count() == 1
+
+
+def test_record_logins_takes_latest_success_of_active_accounts(spark):
+    t0 = dt.datetime(2025, 1, 1)
+    accounts = spark.createDataFrame(
+        [(1, None, "a", "a@x.io", "user", True, None, None, t0, None, None),
+         (2, None, "b", "b@x.io", "user", False, None, None, None, None, None),
+         (3, None, "c", "c@x.io", "user", True, None, None, t0 + dt.timedelta(days=9), None, None)],
+        SCHEMAS["accounts"])
+    logins = spark.createDataFrame(
+        [(1, t0 + dt.timedelta(days=1), True), (1, t0 + dt.timedelta(days=3), False),
+         (2, t0 + dt.timedelta(days=2), True), (3, t0 + dt.timedelta(days=5), True)],
+        "user_id long, logged_in_at timestamp_ntz, success boolean")
+    _, nxt = master_data.record_logins(accounts, logins)
+    got = {r.user_id: r.last_login for r in nxt.collect()}
+    assert got == {1: t0 + dt.timedelta(days=1), 2: None, 3: t0 + dt.timedelta(days=9)}
+
+
+def test_update_accounts_applies_last_non_null_field(spark):
+    t0 = dt.datetime(2025, 1, 1)
+    accounts = spark.createDataFrame([(1, None, "old", "o@x.io", "driver", True, None, None, None, None, None)],
+                                     SCHEMAS["accounts"])
+    drivers = spark.createDataFrame([tuple([7, 1] + [None] * 21)], SCHEMAS["drivers"])
+    edits = spark.createDataFrame(
+        [(1, t0, 1, "new", None, "car"), (1, t0 + dt.timedelta(hours=1), 2, None, "n@x.io", None),
+         (1, t0 + dt.timedelta(hours=1), 3, "newer", None, None)],
+        "user_id long, requested_at timestamp_ntz, request_id long, username string, email string, vehicle_type string")
+    out = master_data.update_accounts(accounts, drivers, edits)
+    acc = out["accounts"].first()
+    assert (acc.username, acc.email) == ("newer", "n@x.io")
+    assert out["drivers"].first().vehicle_type == "car"
+    assert out["result"].first().edits == 3
+
+
+def test_update_where_with_lookup_stamps_matched_rows(spark):
+    from decimal import Decimal
+    menu = spark.createDataFrame([("A", "R1", "a", None, Decimal("1.00"), "x", True, None, None, None),
+                                  ("B", "R2", "b", None, Decimal("1.00"), "x", True, None, None, None)],
+                                 SCHEMAS["menu_items"])
+    rests = spark.createDataFrame([("R1", False), ("R2", True)], "restaurant_id string, _active boolean")
+    nxt, hit = master_data.update_where(menu, ~F.col("_active"), {"is_available": F.lit(False)},
+                                        "2026-01-01 00:00:00", rests, "restaurant_id")
+    got = {r.item_id: (r.is_available, r.updated_at) for r in nxt.collect()}
+    assert got["A"] == (False, dt.datetime(2026, 1, 1)) and got["B"] == (True, None)
+    assert [r.item_id for r in hit.collect()] == ["A"]
+
+
+def test_upsert_overwrites_listed_columns_with_nulls(spark):
+    target = spark.createDataFrame([(1, "a", "x", None), (2, "b", "y", None)],
+                                   "k int, v string, w string, updated_at timestamp_ntz")
+    rows = spark.createDataFrame([(1, None), (3, "c")], "k int, v string")
+    got = {r.k: (r.v, r.w, r.updated_at is not None) for r in
+           master_data.upsert(target, rows, "k", ["v"], "2026-01-01 00:00:00").collect()}
+    assert got == {1: (None, "x", True), 2: ("b", "y", False), 3: ("c", None, True)}
