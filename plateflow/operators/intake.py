@@ -45,17 +45,21 @@ def assess_orders(parsed: DataFrame, customers: DataFrame, restaurants: DataFram
                   addresses: DataFrame, menu_items: DataFrame) -> DataFrame:
     """Every request with its first failing rule (``reason``, NULL when it
     passes) and its standard price."""
-    items = explode_items(parsed).join(parsed.select("request_id", col("restaurant_id").alias("_req_rest")),
-                                       "request_id")
+    # The payload is parsed once: item rows carry the request's fields, and
+    # one aggregation per request folds the item checks back in.
+    request_cols = [c for c in parsed.columns if c not in ("request_id", "payload", "items")] + ["_n_items"]
+    items = explode_items(parsed.withColumn("_n_items", F.size("items")), request_cols, keep_empty=True)
     menu = menu_items.select("item_id", col("restaurant_id").alias("_menu_rest"), "price", "is_available")
     items = items.join(menu, "item_id", "left")
-    item_reason = (F.when(~(col("has_item_id") & col("has_quantity")), F.lit("item_missing_fields"))
-                   .when(col("_menu_rest").isNull() | (col("_menu_rest") != col("_req_rest")) | col("_req_rest").isNull(),
-                         F.lit("item_not_found"))
+    item_reason = (F.when(col("pos").isNull(), F.lit(None).cast("string"))
+                   .when(~(col("has_item_id") & col("has_quantity")), F.lit("item_missing_fields"))
+                   .when(col("_menu_rest").isNull() | (col("_menu_rest") != col("restaurant_id"))
+                         | col("restaurant_id").isNull(), F.lit("item_not_found"))
                    .when(~F.coalesce(col("is_available"), F.lit(False)), F.lit("item_unavailable"))
                    .when(col("quantity").isNull() | (col("quantity") < 1), F.lit("invalid_quantity")))
     per_request = (items.withColumn("_reason", item_reason)
                    .groupBy("request_id").agg(
+                       *[F.first(c).alias(c) for c in request_cols],
                        F.min(F.when(col("_reason").isNotNull(), F.struct("pos", "_reason"))).alias("_first"),
                        F.sum(col("price") * col("quantity").cast("decimal(20,0)")).alias("_subtotal")))
     rest = restaurants.select("restaurant_id", col("is_open").alias("_open"), col("is_active").alias("_active"),
@@ -63,10 +67,9 @@ def assess_orders(parsed: DataFrame, customers: DataFrame, restaurants: DataFram
                               F.lit(True).alias("_rest_found"))
     cust = customers.select("customer_id", F.lit(True).alias("_cust_found"))
     addr = addresses.select("address_id", col("customer_id").alias("_addr_cust"), F.lit(True).alias("_addr_found"))
-    joined = (parsed.join(cust, "customer_id", "left").join(rest, "restaurant_id", "left")
-              .join(addr, (parsed["address_id"] == addr["address_id"])
-                    & (parsed["customer_id"] == addr["_addr_cust"]), "left").drop(addr["address_id"])
-              .join(per_request, "request_id", "left"))
+    joined = (per_request.join(cust, "customer_id", "left").join(rest, "restaurant_id", "left")
+              .join(addr, (per_request["address_id"] == addr["address_id"])
+                    & (per_request["customer_id"] == addr["_addr_cust"]), "left").drop(addr["address_id"]))
     dtype = col("delivery_type")
     addr_given = col("address_text").isNotNull() & ~F.coalesce(col("address_text").try_cast("double") == 0,
                                                                 F.lit(False))
@@ -83,12 +86,12 @@ def assess_orders(parsed: DataFrame, customers: DataFrame, restaurants: DataFram
               .when(~F.coalesce(dtype.isin("delivery", "pickup"), F.lit(False)), F.lit("invalid_delivery_type"))
               .when((dtype == "delivery") & ~addr_given, F.lit("address_required"))
               .when(addr_given & col("_addr_found").isNull(), F.lit("address_not_found"))
-              .when(col("items").isNull() | (F.size("items") == 0), F.lit("no_items"))
+              .when(col("_n_items").isNull() | (col("_n_items") <= 0), F.lit("no_items"))
               .when(col("_first").isNotNull(), col("_first._reason"))
               .when(subtotal < F.coalesce(col("_min"), F.lit(0)), F.lit("below_minimum"))
               .when((col("discount") < 0) | (total < 0), F.lit("constraint_violation")))
     return joined.select("request_id", "requested_at", "customer_id", "restaurant_id", "delivery_type",
-                         "address_id", "payment_method", "special_instructions", "items",
+                         "address_id", "payment_method", "special_instructions",
                          reason.alias("reason"), subtotal.alias("subtotal"), tax.alias("tax"),
                          fee.alias("delivery_fee"), col("discount").cast(MONEY).alias("discount"),
                          total.alias("total_amount"))

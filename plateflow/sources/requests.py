@@ -59,14 +59,18 @@ def parse_order_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def explode_items(parsed: DataFrame) -> DataFrame:
+def explode_items(parsed: DataFrame, carry: list[str] | None = None, keep_empty: bool = False) -> DataFrame:
     """One row per payload item with its position (0-based) and fields.
 
     ``quantity_number`` is the quantity as a number (a numeric string counts),
     ``quantity`` its value truncated toward zero, ``is_whole`` whether it has
-    no fraction.  An item that is not a JSON object has no keys.
+    no fraction.  An item that is not a JSON object has no keys.  ``carry``
+    names request columns to keep on every item row; with ``keep_empty`` a
+    request without items keeps one row whose ``pos`` is NULL.
     """
-    items = parsed.select("request_id", F.posexplode("items").alias("pos", "_raw"))
+    carry = [c for c in (carry or []) if c != "request_id"]
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    items = parsed.select("request_id", *carry, explode("items").alias("pos", "_raw"))
     im = F.from_json(col("_raw"), "map<string,string>")
     items = items.withColumn("_im", im)
     imc = col("_im")
@@ -74,7 +78,7 @@ def explode_items(parsed: DataFrame) -> DataFrame:
     qty_num = qty_text.try_cast("double")
     finite = qty_num.isNotNull() & ~F.isnan(qty_num) & (F.abs(qty_num) < F.lit(1e15))
     return items.select(
-        "request_id", "pos",
+        "request_id", *carry, "pos",
         _has(imc, "item_id").alias("has_item_id"),
         _has(imc, "quantity").alias("has_quantity"),
         _get(imc, "item_id").alias("item_id"),
