@@ -605,3 +605,40 @@ def approx_restaurant_reach(orders: DataFrame, rsd: float = REACH_RSD) -> DataFr
     return grouped.select("restaurant_id", "month", "order_count",
                           F.least(F.greatest(col("_approx"), F.lit(1)), col("order_count")).cast("long")
                           .alias("approx_customers"))
+
+
+# ---------------------------------------------------------------- on-time deliveries
+def on_time_rate(orders: DataFrame) -> DataFrame:
+    """Per restaurant and month of delivery: delivered orders that have both
+    an estimate and a delivery time, how many arrived by the estimate, the
+    share in percent (half up, 2 places) and the mean minutes late of the
+    late ones."""
+    done = orders.filter((col("order_status") == "delivered") & col("delivered_at").isNotNull()
+                         & col("estimated_delivery").isNotNull() & col("restaurant_id").isNotNull())
+    late_min = (F.unix_micros(col("delivered_at").cast("timestamp"))
+                - F.unix_micros(col("estimated_delivery").cast("timestamp"))) / F.lit(60_000_000.0)
+    on_time = col("delivered_at") <= col("estimated_delivery")
+    grouped = done.groupBy("restaurant_id", F.trunc("delivered_at", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        count_if(on_time).alias("on_time_orders"),
+        F.avg(F.when(~on_time, late_min)).alias("avg_minutes_late"))
+    return grouped.select("restaurant_id", "month", "delivered_orders", "on_time_orders",
+                          F.round(col("on_time_orders").cast("decimal(20,0)") * 100
+                                  / col("delivered_orders").cast("decimal(20,0)"), 2).cast("decimal(5,2)")
+                          .alias("on_time_pct"),
+                          "avg_minutes_late")
+
+
+ON_TIME_RATE_SQL = """
+SELECT restaurant_id, CAST(date_trunc('month', delivered_at) AS DATE) AS month,
+       count(*)::BIGINT AS delivered_orders,
+       count(*) FILTER (WHERE delivered_at <= estimated_delivery)::BIGINT AS on_time_orders,
+       CAST(round(CAST(count(*) FILTER (WHERE delivered_at <= estimated_delivery) AS DECIMAL(20,0)) * 100
+                  / count(*), 2) AS DECIMAL(5,2)) AS on_time_pct,
+       avg(CASE WHEN delivered_at > estimated_delivery
+                THEN (epoch_us(delivered_at) - epoch_us(estimated_delivery)) / 60000000.0 END) AS avg_minutes_late
+FROM delivery_orders
+WHERE order_status = 'delivered' AND delivered_at IS NOT NULL AND estimated_delivery IS NOT NULL
+  AND restaurant_id IS NOT NULL
+GROUP BY 1, 2
+"""

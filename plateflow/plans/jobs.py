@@ -276,3 +276,7 @@ def status_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_restaurant_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_restaurant_reach(Tables(spark, tables_dir).delivery_orders)
+
+
+def on_time_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.on_time_rate(Tables(spark, tables_dir).delivery_orders)

@@ -33,6 +33,7 @@ CASES = [
     ("sales_comparison", reports.SALES_COMPARISON_SQL),
     ("user_role_stats", reports.USER_ROLE_STATS_SQL),
     ("tagged_order_stats", reports.TAGGED_ORDER_STATS_SQL),
+    ("on_time_rate", reports.ON_TIME_RATE_SQL),
 ]
 
 
