@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -30,10 +30,9 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     """
     n = num_partitions or _partitions(df)
     checkpoint_dir(df.sparkSession)
-    tagged = (df.repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("_pf_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    tagged = materialize(df.repartitionByRange(n, *order)
+                         .sortWithinPartitions(*order)
+                         .withColumn("_pf_mid", F.monotonically_increasing_id()))
     tagged = (tagged.withColumn("_pf_pid", F.shiftright("_pf_mid", _ROW_BITS))
               .withColumn("_pf_idx", F.col("_pf_mid").bitwiseAND((1 << _ROW_BITS) - 1)))
     # One count per partition (at most n values) comes back to the driver,

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.fold import fold_in_order
+from ..session import materialize
 from ..sources.schemas import ORDER_STATUSES
 from .common import dedupe_requests
 
@@ -388,7 +389,7 @@ def assign_drivers(actions: DataFrame, orders: DataFrame, drivers: DataFrame, ma
               .when(col("_drv_found").isNull(), F.lit("driver_not_found"))
               .when(~F.coalesce(col("_avail"), F.lit(False)), F.lit("driver_unavailable"))
               .when(~F.coalesce(col("_shift"), F.lit(False)), F.lit("driver_off_shift")))
-    reqs = reqs.withColumn("_static", static).checkpoint(eager=True)
+    reqs = materialize(reqs.withColumn("_static", static))
     # Only a request that passes every static check can take its keys.
     passing = reqs.filter(col("_static").isNull()).select("request_id", "order_id", "driver_id", "requested_at")
     accepted = _settle_two_key_conflicts(passing, "order_id", "driver_id", max_rounds)
@@ -416,7 +417,7 @@ def _settle_two_key_conflicts(cands: DataFrame, key_a: str, key_b: str, max_roun
     unused by earlier accepted candidates."""
     spark = cands.sparkSession
     accepted = None
-    remaining = cands.checkpoint(eager=True)
+    remaining = materialize(cands)
     order = [col("requested_at").asc(), col("request_id").asc()]
     for _ in range(max_rounds):
         if remaining.isEmpty():
@@ -424,8 +425,8 @@ def _settle_two_key_conflicts(cands: DataFrame, key_a: str, key_b: str, max_roun
         first_a = F.row_number().over(Window.partitionBy(key_a).orderBy(*order)) == 1
         first_b = F.row_number().over(Window.partitionBy(key_b).orderBy(*order)) == 1
         marked = remaining.withColumn("_fa", first_a).withColumn("_fb", first_b)
-        won = marked.filter(col("_fa") & col("_fb")).drop("_fa", "_fb").checkpoint(eager=True)
-        accepted = won if accepted is None else accepted.unionByName(won).checkpoint(eager=True)
+        won = materialize(marked.filter(col("_fa") & col("_fb")).drop("_fa", "_fb"))
+        accepted = won if accepted is None else materialize(accepted.unionByName(won))
         # A winner's key is used from its request on: later candidates of that key lose.
         wa = won.select(col(key_a), col("requested_at").alias("_wa_at"), col("request_id").alias("_wa_id"))
         wb = won.select(col(key_b), col("requested_at").alias("_wb_at"), col("request_id").alias("_wb_id"))
@@ -433,7 +434,7 @@ def _settle_two_key_conflicts(cands: DataFrame, key_a: str, key_b: str, max_roun
                 .join(wa, key_a, "left").join(wb, key_b, "left"))
         later_a = col("_wa_id").isNotNull() & (F.struct("requested_at", "request_id") > F.struct("_wa_at", "_wa_id"))
         later_b = col("_wb_id").isNotNull() & (F.struct("requested_at", "request_id") > F.struct("_wb_at", "_wb_id"))
-        remaining = rest.filter(~later_a & ~later_b).select(*cands.columns).checkpoint(eager=True)
+        remaining = materialize(rest.filter(~later_a & ~later_b).select(*cands.columns))
     if accepted is None:
         return spark.createDataFrame([], cands.schema)
     return accepted

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.predicates import in_progress_order
 from ..functions.scalars import business_id
+from ..session import materialize
 
 col = F.col
 
@@ -92,25 +93,24 @@ def settle_first_come(cands: DataFrame, key_a: str, key_b: str, max_rounds: int
     def surrogate(k):
         return F.coalesce(col(k).cast("string"), F.concat(F.lit("\u0000"), col("_sid")))
 
-    remaining = (cands.withColumn("_sid", F.monotonically_increasing_id().cast("string"))
-                 .withColumn("_ka", surrogate(key_a)).withColumn("_kb", surrogate(key_b))
-                 .checkpoint(eager=True))
+    remaining = materialize(cands.withColumn("_sid", F.monotonically_increasing_id().cast("string"))
+                            .withColumn("_ka", surrogate(key_a)).withColumn("_kb", surrogate(key_b)))
     accepted = None
     for _ in range(max_rounds):
         if remaining.isEmpty():
             break
         first_a = F.row_number().over(Window.partitionBy("_ka").orderBy("_ord")) == 1
         first_b = F.row_number().over(Window.partitionBy("_kb").orderBy("_ord")) == 1
-        won = (remaining.withColumn("_fa", first_a).withColumn("_fb", first_b)
-               .filter(col("_fa") & col("_fb")).drop("_fa", "_fb").checkpoint(eager=True))
-        accepted = won if accepted is None else accepted.unionByName(won).checkpoint(eager=True)
+        won = materialize(remaining.withColumn("_fa", first_a).withColumn("_fb", first_b)
+                          .filter(col("_fa") & col("_fb")).drop("_fa", "_fb"))
+        accepted = won if accepted is None else materialize(accepted.unionByName(won))
         taken_a = won.select("_ka", col("_ord").alias("_ta"))
         taken_b = won.select("_kb", col("_ord").alias("_tb"))
-        remaining = (remaining.join(won.select("_sid"), "_sid", "left_anti")
-                     .join(taken_a, "_ka", "left").join(taken_b, "_kb", "left")
-                     .filter(~F.coalesce(col("_ord") > col("_ta"), F.lit(False))
-                             & ~F.coalesce(col("_ord") > col("_tb"), F.lit(False)))
-                     .drop("_ta", "_tb").checkpoint(eager=True))
+        remaining = materialize(remaining.join(won.select("_sid"), "_sid", "left_anti")
+                                .join(taken_a, "_ka", "left").join(taken_b, "_kb", "left")
+                                .filter(~F.coalesce(col("_ord") > col("_ta"), F.lit(False))
+                                        & ~F.coalesce(col("_ord") > col("_tb"), F.lit(False)))
+                                .drop("_ta", "_tb"))
     if accepted is None:
         return cands.limit(0)
     return accepted.select(*cands.columns)
@@ -152,8 +152,8 @@ def register_customers(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     regs = from_customers.unionByName(from_accounts)
     missing = (col("name").isNull() | (strip_ws(col("name")) == "")
                | col("phone_number").isNull() | (strip_ws(col("phone_number")) == ""))
-    regs = (regs.withColumn("_missing", missing)
-            .withColumn("_ord", _arrival(col("created_at"), col("request_key"))).checkpoint(eager=True))
+    regs = materialize(regs.withColumn("_missing", missing)
+                       .withColumn("_ord", _arrival(col("created_at"), col("request_key"))))
     cands = regs.filter(~col("_missing")).select("request_key", "phone_number", "email", "_ord")
     accepted = settle_first_come(cands, "phone_number", "email")
     out = first_come_outcome(regs, accepted, "request_key", [("phone_number", "phone_in_use"),
@@ -191,8 +191,8 @@ def register_accounts(customers: DataFrame, accounts: DataFrame) -> DataFrame:
               .when(~good_email, F.lit("invalid_email"))
               .when(col("_u_taken").isNotNull(), F.lit("username_in_use"))
               .when(col("_e_taken").isNotNull(), F.lit("email_in_use")))
-    reqs = (reqs.withColumn("_static_r", static)
-            .withColumn("_ord", _arrival(col("created_at"), col("customer_id"))).checkpoint(eager=True))
+    reqs = materialize(reqs.withColumn("_static_r", static)
+                       .withColumn("_ord", _arrival(col("created_at"), col("customer_id"))))
     cands = reqs.filter(col("_static_r").isNull()).select("customer_id", "username", "email", "_ord")
     accepted = settle_first_come(cands, "username", "email")
     out = first_come_outcome(reqs, accepted, "customer_id",

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.periods import ts_lit
+from ..session import materialize
 from .views import status_timeline
 
 col = F.col
@@ -108,7 +109,7 @@ def predict_time_in_status(history: DataFrame, orders: DataFrame, cutoff="2025-1
     cut-off, from a model trained on the labelled rows of earlier orders."""
     from ..functions.periods import to_datetime
     cut = to_datetime(cutoff)
-    rows = labelled_rows(history, orders).filter(col("label").isNotNull()).checkpoint(eager=True)
+    rows = materialize(labelled_rows(history, orders).filter(col("label").isNotNull()))
     train = rows.filter(col("order_created_at") < ts_lit(cut))
     test = rows.filter(col("order_created_at") >= ts_lit(cut))
     levels = choose_levels(train, cut)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ids, intake
-from ..session import new_run_dir
+from ..session import materialize, new_run_dir
 from ..sources import versions
 from ..sources.tables import Tables
 
@@ -61,7 +61,7 @@ def place_orders_batch(spark: SparkSession, tables_dir: str, output_dir: str | N
     t = Tables(spark, tables_dir)
     parsed, assessed = _assessed(t)
     # The assessment feeds five outputs; materialise it once so they agree.
-    assessed = assessed.checkpoint(eager=True)
+    assessed = materialize(assessed)
     out = intake.place_orders(assessed, parsed, t.menu_items, t.delivery_orders)
     lines = ids.assign_ids(out["order_items"], [col("request_id").asc(), col("pos").asc()],
                            ids.next_id(t.order_items, "order_item_id"), "order_item_id")

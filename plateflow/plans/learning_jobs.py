@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import prediction
-from ..session import new_run_dir
+from ..session import materialize, new_run_dir
 from ..sources import versions
 from ..sources.schemas import SCHEMAS
 from ..sources.tables import Tables
@@ -22,7 +22,7 @@ def predict_time_in_status(spark: SparkSession, tables_dir: str, cutoff=CUTOFF,
     from the cut-off on, and write the next version of the history."""
     t = Tables(spark, tables_dir)
     predicted = prediction.predict_time_in_status(t.order_status_history, t.delivery_orders, cutoff)
-    predicted = predicted.checkpoint(eager=True)
+    predicted = materialize(predicted)
     history = (t.order_status_history.join(predicted.select("history_id", col("predicted_minutes").alias("_p")),
                                            "history_id", "left")
                .withColumn("predicted_time_in_status",

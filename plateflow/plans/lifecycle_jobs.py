@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import ids, lifecycle
 from ..operators.common import combine_rows
-from ..session import new_run_dir
+from ..session import materialize, new_run_dir
 from ..sources import versions
 from ..sources.schemas import SCHEMAS
 from ..sources.tables import Tables
@@ -42,7 +42,7 @@ def _rejects(outcomes: DataFrame) -> DataFrame:
 
 def apply_status_changes(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    out = lifecycle.apply_status_changes(t.order_actions, t.delivery_orders).checkpoint(eager=True)
+    out = materialize(lifecycle.apply_status_changes(t.order_actions, t.delivery_orders))
     acc = out.filter(col("accepted")).join(
         lifecycle.requests_of(t.order_actions, "status").select("request_id", "changed_by", "reason_code", "notes"),
         "request_id")
@@ -55,7 +55,7 @@ def apply_status_changes(spark: SparkSession, tables_dir: str, output_dir: str |
 
 def override_status(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    out = lifecycle.override_status(t.order_actions, t.delivery_orders, t.drivers).checkpoint(eager=True)
+    out = materialize(lifecycle.override_status(t.order_actions, t.delivery_orders, t.drivers))
     acc = out.filter(col("accepted"))
     orders = lifecycle.orders_after_status_changes(t.delivery_orders, out)
     assigned = acc.filter(col("assigned_driver_id").isNotNull()).select(
@@ -77,7 +77,7 @@ def override_status(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 def cancel_orders(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    out = lifecycle.cancel_orders(t.order_actions, t.delivery_orders).checkpoint(eager=True)
+    out = materialize(lifecycle.cancel_orders(t.order_actions, t.delivery_orders))
     acc = out.filter(col("accepted"))
     last = acc.groupBy("order_id").agg(
         F.max_by("payment_status", F.struct("requested_at", "request_id")).alias("_pay"),
@@ -104,7 +104,7 @@ def cancel_orders(spark: SparkSession, tables_dir: str, output_dir: str | None =
 
 def edit_orders(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    out = lifecycle.edit_orders(t.order_actions, t.delivery_orders).checkpoint(eager=True)
+    out = materialize(lifecycle.edit_orders(t.order_actions, t.delivery_orders))
     final = lifecycle.edited_orders(out)
     last_at = out.filter(col("accepted")).groupBy("order_id").agg(F.max("requested_at").alias("_at"))
     fields = lifecycle.EDIT_FIELDS + ["total_amount"]
@@ -120,7 +120,7 @@ def edit_orders(spark: SparkSession, tables_dir: str, output_dir: str | None = N
 
 def complete_deliveries(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    out = lifecycle.complete_deliveries(t.order_actions, t.delivery_orders, t.drivers).checkpoint(eager=True)
+    out = materialize(lifecycle.complete_deliveries(t.order_actions, t.delivery_orders, t.drivers))
     acc = out.filter(col("accepted"))
     ratings = lifecycle.requests_of(t.order_actions, "complete").select("request_id", "driver_rating")
     done = acc.join(ratings, "request_id").select("order_id", col("requested_at").alias("_at"),
@@ -143,7 +143,7 @@ def complete_deliveries(spark: SparkSession, tables_dir: str, output_dir: str |
 
 def assign_drivers(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    out = lifecycle.assign_drivers(t.order_actions, t.delivery_orders, t.drivers).checkpoint(eager=True)
+    out = materialize(lifecycle.assign_drivers(t.order_actions, t.delivery_orders, t.drivers))
     acc = out.filter(col("accepted"))
     hist = acc.select("order_id", "old_status", F.lit("out_for_delivery").alias("new_status"), "driver_id",
                       "requested_at")
@@ -157,7 +157,7 @@ def assign_drivers(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 def auto_dispatch(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    out = lifecycle.auto_dispatch(t.order_actions, t.delivery_orders, t.drivers, t.accounts).checkpoint(eager=True)
+    out = materialize(lifecycle.auto_dispatch(t.order_actions, t.delivery_orders, t.drivers, t.accounts))
     acc = out.filter(col("accepted"))
     hist = acc.select("order_id", "old_status", F.lit("out_for_delivery").alias("new_status"), "driver_id",
                       "requested_at")

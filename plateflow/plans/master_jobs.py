@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.periods import date_lit, to_date
 from ..operators import ids, master_data, views
 from ..operators.common import combine_rows
-from ..session import new_run_dir
+from ..session import materialize, new_run_dir
 from ..sources import versions
 from ..sources.schemas import SCHEMAS
 from ..sources.tables import Tables
@@ -39,7 +39,7 @@ def append_request_log(spark: SparkSession, feed: DataFrame, log_root: str, key:
     log = (versions.read_output(spark, current, "log") if current
            else spark.createDataFrame([], feed.schema))
     inserted, nxt = master_data.insert_ignore(log, feed, key, list(order))
-    nxt = nxt.checkpoint(eager=True)
+    nxt = materialize(nxt)
     folder = versions.write_version(spark, log_root, {"log": nxt})
     return versions.read_output(spark, folder, "log").join(log.select(key), key, "left_anti")
 
@@ -64,7 +64,7 @@ def register_customers(spark: SparkSession, tables_dir: str, output_dir: str | N
     """Rebuild the customer registry from customer rows and user accounts in
     arrival order; accepted registrations get new customer ids."""
     t = Tables(spark, tables_dir)
-    out = master_data.register_customers(t.customers, t.accounts).checkpoint(eager=True)
+    out = materialize(master_data.register_customers(t.customers, t.accounts))
     registry = master_data.new_customer_ids(out.filter(col("accepted"))).select(
         *[col(f.name).cast(f.dataType) for f in SCHEMAS["customers"].fields])
     folder = _write(spark, "register_customers", output_dir, {
@@ -76,7 +76,7 @@ def register_customers(spark: SparkSession, tables_dir: str, output_dir: str | N
 def register_accounts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Create 'user' accounts for guest customers and link them."""
     t = Tables(spark, tables_dir)
-    out = master_data.register_accounts(t.customers, t.accounts).checkpoint(eager=True)
+    out = materialize(master_data.register_accounts(t.customers, t.accounts))
     acc = ids.assign_ids(out.filter(col("accepted")), [col("created_at").asc_nulls_last(), col("customer_id").asc()],
                          ids.next_id(t.accounts, "user_id"), "user_id")
     new_accounts = acc.select(
@@ -84,7 +84,7 @@ def register_accounts(spark: SparkSession, tables_dir: str, output_dir: str | No
         F.lit(True).alias("is_active"), F.lit(None).cast("string").alias("restaurant_id"),
         F.lit(None).cast("string").alias("phone_number"), F.lit(None).cast("timestamp_ntz").alias("last_login"),
         col("created_at"), col("created_at").alias("updated_at"))
-    new_accounts = new_accounts.checkpoint(eager=True)
+    new_accounts = materialize(new_accounts)
     links = new_accounts.join(acc.select("user_id", "customer_id"), "user_id").select(
         "customer_id", col("user_id").alias("_new_user"))
     customers = (t.customers.join(links, "customer_id", "left")
@@ -153,7 +153,7 @@ def update_driver_locations(spark: SparkSession, tables_dir: str, output_dir: st
     of unknown drivers are rejected."""
     t = Tables(spark, tables_dir)
     updated, rejects = views.latest_driver_locations(t.driver_pings, t.drivers)
-    updated = updated.checkpoint(eager=True)
+    updated = materialize(updated)
     drivers = (t.drivers.join(updated.select("driver_id", col("current_location").alias("_loc"),
                                              "location_updated_at"), "driver_id", "left")
                .withColumn("current_location", col("_loc"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import listings, reports, views
-from ..session import new_run_dir
+from ..session import materialize, new_run_dir
 from ..sources import versions
 from ..sources.tables import Tables
 from .jobs import REPORT_CLOCK, REPORT_PERIOD
@@ -29,7 +29,7 @@ def sales_report(spark: SparkSession, tables_dir: str, period=REPORT_PERIOD, as_
     """Summary, ledger, top restaurants and peak hours of a period, from one
     read of the period's orders (checkpointed and shared by the four)."""
     t = Tables(spark, tables_dir)
-    period_orders = reports.period_orders(t.delivery_orders, period, as_of).checkpoint(eager=True)
+    period_orders = materialize(reports.period_orders(t.delivery_orders, period, as_of))
     return write_page(spark, "sales_report", {
         "summary": reports.sales_summary(period_orders),
         "ledger": views.sales_ledger(period_orders, t.customers, t.restaurants),

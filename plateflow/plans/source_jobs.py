@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.periods import to_datetime
 from ..operators.common import combine_rows
-from ..session import new_run_dir
+from ..session import materialize, new_run_dir
 from ..sources import documents, loader, snapshot, versions
 from ..sources.schemas import DOMAIN_TABLES, STORED_TABLES, not_null_columns
 from ..sources.tables import Tables, read_table, table_path
@@ -49,7 +49,7 @@ def snapshot_tables(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_CLOCK,
     root = output_dir or new_run_dir(spark, "snapshot_tables")
     folder = f"{root}/snapshot_{to_datetime(as_of).strftime('%Y%m%d_%H%M%S')}"
     out = snapshot.snapshot_tables(spark, {name: t[name] for name in STORED_TABLES}, folder)
-    out = out.checkpoint(eager=True)
+    out = materialize(out)
     return out
 
 

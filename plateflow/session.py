@@ -80,3 +80,20 @@ def output_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job."""
     return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and return the frame
+    read from it, cutting the lineage.
+
+    The frame is persisted while the checkpoint is written, so the eager
+    count and the checkpoint write share one computation instead of running
+    the plan twice; the persisted blocks are released afterwards.
+    """
+    from pyspark import StorageLevel
+    checkpoint_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

@@ -19,6 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators import ids, intake, lifecycle
 from ..operators.master_data import first_per_key
+from ..session import materialize
 from ..sources.requests import parse_order_requests
 from ..sources.schemas import SCHEMAS
 from .sinks import batch_path, batch_writer, latest_per_key, read_batches, run_available
@@ -140,11 +141,11 @@ def _intake_batch(spark: SparkSession, tables: dict[str, DataFrame], output_root
         log = read_batches(spark, f"{output_root}/log")
         earlier = (log.filter(col("batch_id") < batch_id).select("request_id") if log is not None
                    else spark.createDataFrame([], "request_id long"))
-        new = (first_per_key(df, "request_id", ["received_at"])
-               .join(earlier, "request_id", "left_anti").checkpoint(eager=True))
+        new = materialize(first_per_key(df, "request_id", ["received_at"])
+                          .join(earlier, "request_id", "left_anti"))
         parsed = parse_order_requests(new)
-        assessed = intake.assess_orders(parsed, tables["customers"], tables["restaurants"], tables["addresses"],
-                                        tables["menu_items"]).checkpoint(eager=True)
+        assessed = materialize(intake.assess_orders(parsed, tables["customers"], tables["restaurants"],
+                                                    tables["addresses"], tables["menu_items"]))
         out = intake.place_orders(assessed, parsed, tables["menu_items"], tables["delivery_orders"])
         prev_lines = read_batches(spark, f"{output_root}/order_items")
         prev_hist = read_batches(spark, f"{output_root}/order_status_history")
