@@ -253,3 +253,89 @@ SELECT o.order_id,
 FROM delivery_orders o LEFT JOIN customers c ON o.customer_id = c.customer_id
 LEFT JOIN restaurants r ON o.restaurant_id = r.restaurant_id
 """
+
+
+_ASSESS_CTES = """
+WITH req AS (
+  SELECT DISTINCT ON (request_id) request_id, payload FROM order_requests ORDER BY request_id),
+p AS (
+  SELECT request_id, payload,
+         coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false) AS is_object
+  FROM req),
+ok AS (SELECT request_id, CAST(payload AS JSON) AS j FROM p WHERE is_object),
+f AS (
+  SELECT request_id, true AS is_object,
+         json_exists(j, '$.customer_id') AND json_exists(j, '$.restaurant_id')
+              AND json_exists(j, '$.items') AND json_exists(j, '$.delivery_type') AS has_required,
+         j->>'$.customer_id' AS customer_id,
+         j->>'$.restaurant_id' AS restaurant_id,
+         j->>'$.delivery_type' AS delivery_type,
+         j->>'$.address_id' AS address_text,
+         coalesce(TRY_CAST(j->>'$.discount' AS DECIMAL(10,2)), 0) AS discount,
+         CASE WHEN json_type(j, '$.items') = 'ARRAY' THEN json_extract(j, '$.items') END AS items
+  FROM ok),
+it AS (
+  SELECT f.request_id, i AS pos, json_extract(f.items, '$[' || i || ']') AS item
+  FROM f, range(0, CAST(coalesce(json_array_length(f.items), 0) AS BIGINT)) t(i)),
+itf AS (
+  SELECT it.request_id, it.pos,
+         coalesce(json_type(item) = 'OBJECT' AND json_exists(item, '$.item_id') AND json_exists(item, '$.quantity'),
+                  false) AS has_fields,
+         item->>'$.item_id' AS item_id,
+         TRY_CAST(item->>'$.quantity' AS DOUBLE) AS qn
+  FROM it),
+itr AS (
+  SELECT itf.request_id, itf.pos, m.price,
+         CASE WHEN isfinite(qn) AND abs(qn) < 1e15 THEN CAST(trunc(qn) AS BIGINT) END AS q,
+         CASE WHEN NOT has_fields THEN 'item_missing_fields'
+              WHEN m.item_id IS NULL OR m.restaurant_id IS NULL OR f.restaurant_id IS NULL
+                   OR m.restaurant_id <> f.restaurant_id THEN 'item_not_found'
+              WHEN m.is_available IS NOT TRUE THEN 'item_unavailable'
+              WHEN NOT (isfinite(qn) AND abs(qn) < 1e15) OR qn IS NULL OR trunc(qn) < 1 THEN 'invalid_quantity' END AS reason
+  FROM itf JOIN f USING (request_id) LEFT JOIN menu_items m ON m.item_id = itf.item_id),
+per AS (
+  SELECT request_id, arg_min(reason, pos) FILTER (WHERE reason IS NOT NULL) AS item_reason,
+         coalesce(sum(price * q), 0) AS subtotal
+  FROM itr GROUP BY request_id),
+a AS (
+  SELECT f.*, per.item_reason, coalesce(per.subtotal, 0) AS subtotal,
+         c.customer_id IS NOT NULL AS cust_found, r.restaurant_id IS NOT NULL AS rest_found,
+         r.is_open, r.is_active, r.min_order_amount, r.delivery_fee AS rest_fee,
+         ad.address_id IS NOT NULL AS addr_found,
+         f.address_text IS NOT NULL AND coalesce(TRY_CAST(f.address_text AS DOUBLE) <> 0, true) AS addr_given
+  FROM f LEFT JOIN per USING (request_id)
+  LEFT JOIN customers c ON c.customer_id = f.customer_id
+  LEFT JOIN restaurants r ON r.restaurant_id = f.restaurant_id
+  LEFT JOIN addresses ad ON ad.customer_id = f.customer_id
+        AND TRY_CAST(f.address_text AS DOUBLE) = ad.address_id),
+scored AS (
+  SELECT a.*, round(subtotal * 0.08, 2) AS tax,
+         CASE WHEN delivery_type = 'delivery' THEN coalesce(rest_fee, 0) ELSE 0 END AS fee,
+  CASE WHEN NOT has_required THEN 'missing_fields'
+       WHEN NOT cust_found THEN 'customer_not_found'
+       WHEN NOT rest_found THEN 'restaurant_not_found'
+       WHEN NOT (coalesce(is_open, false) AND coalesce(is_active, false)) THEN 'restaurant_closed'
+       WHEN delivery_type IS NULL OR delivery_type NOT IN ('delivery', 'pickup') THEN 'invalid_delivery_type'
+       WHEN delivery_type = 'delivery' AND NOT addr_given THEN 'address_required'
+       WHEN addr_given AND NOT addr_found THEN 'address_not_found'
+       WHEN items IS NULL OR json_array_length(items) = 0 THEN 'no_items'
+       WHEN item_reason IS NOT NULL THEN item_reason
+       WHEN subtotal < coalesce(min_order_amount, 0) THEN 'below_minimum'
+       WHEN discount < 0 OR subtotal + round(subtotal * 0.08, 2)
+            + CASE WHEN delivery_type = 'delivery' THEN coalesce(rest_fee, 0) ELSE 0 END - discount < 0
+            THEN 'constraint_violation' END AS reason
+  FROM a)
+"""
+
+VALIDATE_ORDERS_SQL = _ASSESS_CTES + """
+SELECT request_id, reason FROM scored
+UNION ALL
+SELECT request_id, 'malformed' FROM p WHERE NOT is_object
+"""
+
+PRICE_ORDERS_SQL = _ASSESS_CTES + """
+SELECT request_id, subtotal, tax, fee AS delivery_fee, discount,
+       subtotal + tax + fee - discount AS total_amount
+FROM scored
+WHERE reason IS NULL OR reason IN ('below_minimum', 'constraint_violation')
+"""

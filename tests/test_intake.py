@@ -101,3 +101,13 @@ def test_always_fee_pricing_matches_model(spark, tables_dir):
     got = {r.request_id: (r.subtotal, r.tax, r.delivery_fee, r.total_amount)
            for r in intake_jobs.price_orders_always_fee(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_validation_matches_sql(spark, tables_dir):
+    from .oracle import assert_same
+    assert_same(intake_jobs.validate_orders(spark, tables_dir), tables_dir, intake.VALIDATE_ORDERS_SQL)
+
+
+def test_pricing_matches_sql(spark, tables_dir):
+    from .oracle import assert_same
+    assert_same(intake_jobs.price_orders(spark, tables_dir), tables_dir, intake.PRICE_ORDERS_SQL)
