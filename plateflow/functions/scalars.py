@@ -67,12 +67,6 @@ def success_rate(completed, total) -> Column:
     return F.when(t.isNull() | (t == 0), F.lit(None)).otherwise(F.round(ratio, 2)).cast("decimal(7,2)")
 
 
-def minutes_between(start, end) -> Column:
-    """Signed minutes from start to end as a decimal of exact microseconds."""
-    micros = F.unix_micros(_c(end).cast("timestamp")) - F.unix_micros(_c(start).cast("timestamp"))
-    return micros.cast("decimal(30,6)") / F.lit(60_000_000)
-
-
 def whole_minutes_truncated(start, end) -> Column:
     """Whole minutes from start to end, truncated toward zero."""
     micros = F.unix_micros(_c(end).cast("timestamp")) - F.unix_micros(_c(start).cast("timestamp"))

@@ -31,10 +31,6 @@ def _tax(subtotal):
     return F.round(subtotal * F.lit(TAX_RATE).cast("decimal(3,2)"), 2)
 
 
-def _amount(c):
-    return c.try_cast(AMOUNT)
-
-
 def parsed_requests(order_requests: DataFrame) -> DataFrame:
     """Distinct requests (a redelivered row counts once), parsed."""
     return parse_order_requests(dedupe_requests(order_requests))

@@ -11,7 +11,6 @@ effects, next table versions — is joins and aggregates.
 
 from __future__ import annotations
 
-import datetime as dt
 from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -510,8 +509,4 @@ def delete_orders(orders: DataFrame, items: DataFrame, history: DataFrame, order
         "order_items": items.join(doomed, "order_id", "left_anti"),
         "order_status_history": history.join(doomed, "order_id", "left_anti"),
         "deleted": doomed,
-    }
-
-
-def eta_after(minutes: int = ETA_MINUTES) -> dt.timedelta:
-    return dt.timedelta(minutes=minutes)
+    }
\ No newline at end of file

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ordering import global_position, position_within, top_k
-from ..functions.periods import date_lit, in_period, to_date, ts_lit
+from ..functions.periods import in_period, to_date, ts_lit
 from ..functions.predicates import driver_free_for_work
 from ..functions.scalars import ilike_contains
 from .common import money_sum

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.ordering import global_position
 from ..functions.periods import date_lit, in_period, on_date, since, to_date, ts_lit
-from ..functions.predicates import in_progress_order, is_true, open_order
+from ..functions.predicates import driver_on_duty, in_progress_order, open_order
 from .common import combine_rows, count_if, mean_double, money_sum, money_sum_or_zero, sum_if
 
 col = F.col
@@ -248,7 +248,7 @@ def driver_metrics(drivers: DataFrame) -> DataFrame:
     """All drivers; available and on shift; mean of non-NULL ratings."""
     return drivers.agg(
         F.count(F.lit(1)).alias("total_drivers"),
-        count_if(is_true(col("is_available")) & is_true(col("is_on_shift"))).alias("available_drivers"),
+        count_if(driver_on_duty(col("is_available"), col("is_on_shift"))).alias("available_drivers"),
         F.avg(col("rating").cast("double")).alias("avg_driver_rating"))
 
 
@@ -411,7 +411,7 @@ def operational_counts(orders: DataFrame, drivers: DataFrame, menu_items: DataFr
     return combine_rows(
         orders.agg(F.count(F.lit(1)).alias("total_orders"),
                    count_if(open_order(col("order_status"))).alias("open_orders")),
-        drivers.agg(count_if(is_true(col("is_available")) & is_true(col("is_on_shift"))).alias("available_drivers")),
+        drivers.agg(count_if(driver_on_duty(col("is_available"), col("is_on_shift"))).alias("available_drivers")),
         menu_items.agg(count_if(col("is_available")).alias("available_menu_items")))
 
 
