@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators import ids, intake, lifecycle
-from ..operators.master_data import first_per_key
 from ..session import materialize
 from ..sources.requests import parse_order_requests
 from ..sources.schemas import SCHEMAS
@@ -134,46 +133,56 @@ def order_status_view(spark: SparkSession, output_root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- order intake
-def _intake_batch(spark: SparkSession, tables: dict[str, DataFrame], output_root: str):
-    """foreachBatch body: requests not seen in earlier batches are validated,
-    priced and placed; every output of batch n lands in its batch n folder."""
-    def run(df: DataFrame, batch_id: int) -> None:
-        log = read_batches(spark, f"{output_root}/log")
-        earlier = (log.filter(col("batch_id") < batch_id).select("request_id") if log is not None
-                   else spark.createDataFrame([], "request_id long"))
-        new = materialize(first_per_key(df, "request_id", ["received_at"])
-                          .join(earlier, "request_id", "left_anti"))
+def _id_offsets(spark: SparkSession, output_root: str, batch_id: int) -> tuple[int, int]:
+    """Lines and history rows written by the batches before ``batch_id``,
+    from the one-row count file each finished batch leaves."""
+    counts = read_batches(spark, f"{output_root}/counts")
+    if counts is None:
+        return 0, 0
+    row = counts.filter(col("batch_id") < batch_id).agg(F.sum("lines"), F.sum("history")).first()
+    return int(row[0] or 0), int(row[1] or 0)
+
+
+def _intake_batch(spark: SparkSession, tables: dict[str, DataFrame], output_root: str,
+                  line_base: int, history_base: int):
+    """foreachBatch body: the batch's new requests are validated, priced and
+    placed; every output of batch n lands in its batch n folder, and the
+    count file is written last, marking the batch finished."""
+    def run(new: DataFrame, batch_id: int) -> None:
+        new = materialize(new)
         parsed = parse_order_requests(new)
         assessed = materialize(intake.assess_orders(parsed, tables["customers"], tables["restaurants"],
                                                     tables["addresses"], tables["menu_items"]))
         out = intake.place_orders(assessed, parsed, tables["menu_items"], tables["delivery_orders"])
-        prev_lines = read_batches(spark, f"{output_root}/order_items")
-        prev_hist = read_batches(spark, f"{output_root}/order_status_history")
-        line_start = max(ids.next_id(tables["order_items"], "order_item_id"),
-                         ids.next_id(prev_lines.filter(col("batch_id") < batch_id), "order_item_id")
-                         if prev_lines is not None else 1)
-        hist_start = max(ids.next_id(tables["order_status_history"], "history_id"),
-                         ids.next_id(prev_hist.filter(col("batch_id") < batch_id), "history_id")
-                         if prev_hist is not None else 1)
-        lines = ids.assign_ids(out["order_items"], [col("request_id").asc(), col("pos").asc()], line_start,
-                               "order_item_id").drop("request_id", "pos")
-        hist = ids.assign_ids(out["order_status_history"], [col("changed_at").asc(), col("order_id").asc()],
-                              hist_start, "history_id")
+        lines_before, history_before = _id_offsets(spark, output_root, batch_id)
+        lines = materialize(ids.assign_ids(out["order_items"], [col("request_id").asc(), col("pos").asc()],
+                                           line_base + lines_before, "order_item_id").drop("request_id", "pos"))
+        hist = materialize(ids.assign_ids(out["order_status_history"],
+                                          [col("changed_at").asc(), col("order_id").asc()],
+                                          history_base + history_before, "history_id"))
         for name, frame in (("result", out["result"]), ("delivery_orders", out["orders"]), ("order_items", lines),
                             ("order_status_history", hist), ("rejects", out["rejects"])):
             frame.write.mode("overwrite").parquet(batch_path(f"{output_root}/{name}", batch_id))
-        # The log entry is written last: a batch whose log is present finished.
-        new.select("request_id").write.mode("overwrite").parquet(batch_path(f"{output_root}/log", batch_id))
+        spark.createDataFrame([(lines.count(), hist.count())], "lines long, history long") \
+            .write.mode("overwrite").parquet(batch_path(f"{output_root}/counts", batch_id))
     return run
 
 
 def stream_order_intake(spark: SparkSession, source: str, tables: dict[str, DataFrame], output_root: str,
                         max_files_per_trigger: int | None = None) -> None:
     """The order intake job over the request feed: each distinct request is
-    handled exactly once, however late or often it is redelivered."""
-    feed = read_feed(spark, source, "order_requests", max_files_per_trigger)
-    run_available(feed, f"{output_root}/_checkpoint", _intake_batch(spark, tables, output_root),
-                  output_mode="append")
+    handled exactly once, however late or often it is redelivered.
+
+    Redelivered copies are dropped by the stream's own state store
+    (``dropDuplicates`` on request_id, kept without a watermark because a
+    copy may arrive at any age); the state is versioned with the batches, so
+    a replayed batch sees exactly the requests it saw the first time.
+    """
+    feed = read_feed(spark, source, "order_requests", max_files_per_trigger).dropDuplicates(["request_id"])
+    line_base = ids.next_id(tables["order_items"], "order_item_id")
+    history_base = ids.next_id(tables["order_status_history"], "history_id")
+    run_available(feed, f"{output_root}/_checkpoint",
+                  _intake_batch(spark, tables, output_root, line_base, history_base), output_mode="append")
 
 
 def order_intake_view(spark: SparkSession, output_root: str) -> DataFrame:

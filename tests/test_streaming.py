@@ -115,3 +115,10 @@ def test_intake_stream_equals_batch(spark, mid_dir, tmp_path):
             "total_amount"]
     assert got.count() == got.select("request_id").distinct().count()
     assert rows(got, cols) == rows(want, cols)
+    from plateflow.streaming.sinks import read_batches
+    lines = read_batches(spark, f"{out}/order_items")
+    hist = read_batches(spark, f"{out}/order_status_history")
+    assert lines.select("order_item_id").distinct().count() == lines.count()
+    assert hist.select("history_id").distinct().count() == hist.count()
+    stored_max = t.order_items.agg(F.max("order_item_id")).first()[0]
+    assert lines.agg(F.min("order_item_id")).first()[0] > stored_max
