@@ -77,3 +77,23 @@ def test_documents_carry_lines_and_history(spark, mid_dir, tmp_path):
         assert d.history_count == len(theirs)
         assert doc["order"]["order_id"] == d.order_id
     assert docs.count() == len(load(mid_dir, "delivery_orders"))
+
+
+def test_stopped_run_is_never_read(spark, mid_dir, tmp_path):
+    from plateflow.sources import versions
+    root = str(tmp_path / "typed")
+    # A run that stopped half-way: one table written, no completion marker.
+    half = f"{root}/v99990101T000000000000-stopped"
+    spark.range(5).write.parquet(f"{half}/restaurants")
+    assert versions.latest_version(spark, root) is None
+    out = {r.table_name: r for r in source_jobs.load_domain_tables(spark, mid_dir, root).collect()}
+    folder = versions.latest_version(spark, root)
+    assert folder is not None and folder != half
+    for name in ("restaurants", "delivery_orders"):
+        assert versions.read_output(spark, folder, name).count() == out[name].rows_written
+    again = {r.table_name: r for r in source_jobs.load_domain_tables(spark, mid_dir, root).collect()}
+    newest = versions.latest_version(spark, root)
+    assert newest != folder
+    for name in out:
+        assert again[name].rows_written == out[name].rows_written
+        assert versions.read_output(spark, newest, name).count() == out[name].rows_written
