@@ -71,3 +71,28 @@ def test_search_treats_backslash_literally(spark):
     assert got == {"C-1"}
     got = {r.customer_id for r in listings.search_customers(df, "a%b").collect()}
     assert got == {"C-1", "C-2", "C-3"}
+
+
+@pytest.mark.parametrize("seed,parts", [(1, 1), (2, 3), (3, 8), (4, 13)])
+def test_global_position_matches_python_sort(spark, seed, parts):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from plateflow.functions.ordering import global_position, top_k
+    rnd = random.Random(seed)
+    rows = [(i, rnd.choice([None, 1, 2, 2, 3]), rnd.choice([None, "a", "b", "b", ""])) for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, x int, s string")
+    order = [F.col("x").desc_nulls_first(), F.col("s").asc_nulls_last(), F.col("id").asc()]
+    ranked = global_position(df, order, num_partitions=parts).collect()
+
+    def key(r):
+        x, s = r[1], r[2]
+        return (x is not None, -(x or 0), s is None, s or "", r[0])
+
+    want = [r[0] for r in sorted(rows, key=key)]
+    got = [r.id for r in sorted(ranked, key=lambda r: r.position)]
+    assert got == want
+    assert sorted(r.position for r in ranked) == list(range(1, len(rows) + 1))
+    best = [r.id for r in sorted(top_k(df, order, 7).collect(), key=lambda r: r["rank"])]
+    assert best == want[:7]
