@@ -29,7 +29,7 @@ def load_domain_tables(spark: SparkSession, tables_dir: str, output_dir: str | N
         if name == "order_status_history":
             typed = loader.lift_legacy_history(typed)
         good, bad = loader.split_quarantine(typed, name)
-        outputs[name] = good
+        outputs[name] = loader.clustered(good, name)
         outputs[f"quarantine_{name}"] = bad
     folder = versions.write_version(spark, output_dir or new_run_dir(spark, "load_domain_tables"), outputs)
     for name in DOMAIN_TABLES:

@@ -51,3 +51,27 @@ def split_quarantine(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     good = tagged.filter(F.size("broken_columns") == 0).drop("broken_columns")
     bad = tagged.filter(F.size("broken_columns") > 0)
     return good, bad
+
+
+# Time column that report filters use on each large table; typed tables are
+# written clustered by it so Parquet min/max statistics can skip files and
+# row groups outside a period.
+CLUSTER_BY = {
+    "delivery_orders": "created_at",
+    "order_status_history": "changed_at",
+    "order_items": "created_at",
+    "order_requests": "requested_at",
+    "order_actions": "requested_at",
+    "driver_pings": "pinged_at",
+}
+
+
+def clustered(df: DataFrame, table: str) -> DataFrame:
+    """Range-partition a table on its time column (ties broken by its key)
+    and sort inside each file; tables without one are left as they are."""
+    time_col = CLUSTER_BY.get(table)
+    if time_col is None:
+        return df
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [col(time_col).asc_nulls_last(), col(SCHEMAS[table].fields[0].name).asc()]
+    return df.repartitionByRange(n, *order).sortWithinPartitions(*order)

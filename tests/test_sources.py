@@ -97,3 +97,25 @@ def test_stopped_run_is_never_read(spark, mid_dir, tmp_path):
     for name in out:
         assert again[name].rows_written == out[name].rows_written
         assert versions.read_output(spark, newest, name).count() == out[name].rows_written
+
+
+def test_typed_orders_are_clustered_by_time(spark, mid_dir, tmp_path):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from plateflow.sources import versions
+    root = str(tmp_path / "typed")
+    source_jobs.load_domain_tables(spark, mid_dir, root).collect()
+    folder = versions.latest_version(spark, root)
+    ranges = []
+    for path in sorted(glob.glob(f"{folder}/delivery_orders/*.parquet")):
+        meta = pq.ParquetFile(path).metadata
+        if meta.num_rows == 0:
+            continue
+        idx = meta.schema.to_arrow_schema().get_field_index("created_at")
+        stats = [meta.row_group(i).column(idx).statistics for i in range(meta.num_row_groups)]
+        ranges.append((min(s.min for s in stats), max(s.max for s in stats)))
+    assert len(ranges) > 1
+    ranges.sort()
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
