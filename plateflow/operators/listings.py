@@ -290,6 +290,7 @@ FROM accounts
 
 # ---------------------------------------------------------------- top-k
 def recent_orders(orders: DataFrame, k: int = 10, prefix: str | None = None) -> DataFrame:
+    """The k newest orders, optionally only ids with a prefix."""
     rows = orders if prefix is None else orders.filter(col("order_id").startswith(prefix))
     best = top_k(rows.select("order_id", "created_at", "order_status", "total_amount"),
                  [col("created_at").desc_nulls_first(), col("order_id").asc()], k)
@@ -304,6 +305,7 @@ FROM delivery_orders ORDER BY created_at DESC NULLS FIRST, order_id LIMIT 10
 
 
 def recent_customers(customers: DataFrame, k: int = 5) -> DataFrame:
+    """The k most recently created customers."""
     best = top_k(customers.select("customer_id", "name", "created_at"),
                  [col("created_at").desc_nulls_first(), col("customer_id").asc()], k)
     return best.select("customer_id", col("rank").cast("int"), "name", "created_at")
@@ -317,6 +319,7 @@ FROM customers ORDER BY created_at DESC NULLS FIRST, customer_id LIMIT 5
 
 
 def top_drivers(drivers: DataFrame, k: int = 5) -> DataFrame:
+    """The k best drivers by rating, then completed deliveries."""
     best = top_k(drivers.select("driver_id", "rating", "completed_deliveries"),
                  [col("rating").desc_nulls_first(), col("completed_deliveries").desc_nulls_first(),
                   col("driver_id").asc()], k)

@@ -318,6 +318,7 @@ def menu_by_category(menu_items: DataFrame, category: str | None = None,
 
 
 def menu_stats(menu_items: DataFrame) -> DataFrame:
+    """Menu items in total and available."""
     return menu_items.agg(F.count(F.lit(1)).alias("total_items"),
                           count_if(col("is_available")).alias("available_items"))
 
@@ -408,6 +409,7 @@ FROM delivery_orders WHERE created_at >= TIMESTAMP '2025-12-10 15:30:00' GROUP B
 
 
 def operational_counts(orders: DataFrame, drivers: DataFrame, menu_items: DataFrame) -> DataFrame:
+    """Health counters: orders, open orders, drivers available and on shift, available items."""
     return combine_rows(
         orders.agg(F.count(F.lit(1)).alias("total_orders"),
                    count_if(open_order(col("order_status"))).alias("open_orders")),
@@ -425,6 +427,7 @@ SELECT (SELECT count(*) FROM delivery_orders)::BIGINT AS total_orders,
 
 # ---------------------------------------------------------------- analytics page
 def business_overview(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """All-time orders, revenue, customers and mean order value (0 without orders)."""
     o = orders.agg(F.count(F.lit(1)).alias("total_orders"),
                    money_sum_or_zero(col("total_amount")).alias("total_revenue"))
     c = customers.agg(F.count(F.lit(1)).alias("total_customers"))
@@ -443,6 +446,7 @@ SELECT (SELECT count(*) FROM delivery_orders)::BIGINT AS total_orders,
 
 
 def orders_by_status(orders: DataFrame) -> DataFrame:
+    """Order count per stored status value (NULL is its own group)."""
     return orders.groupBy("order_status").agg(F.count(F.lit(1)).alias("order_count"))
 
 
@@ -452,6 +456,7 @@ SELECT order_status, count(*)::BIGINT AS order_count FROM delivery_orders GROUP
 
 
 def revenue_by_payment_method(orders: DataFrame) -> DataFrame:
+    """Order count and revenue per non-NULL payment method as stored."""
     return (orders.filter(col("payment_method").isNotNull()).groupBy("payment_method")
             .agg(F.count(F.lit(1)).alias("order_count"), money_sum(col("total_amount")).alias("revenue")))
 
@@ -541,6 +546,7 @@ FROM delivery_orders
 
 
 def user_role_stats(accounts: DataFrame) -> DataFrame:
+    """Accounts in total and per role (exact role text)."""
     role = col("role")
     return accounts.agg(F.count(F.lit(1)).alias("total_users"),
                         count_if(role == "user").alias("total_customers"),

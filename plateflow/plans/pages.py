@@ -38,6 +38,7 @@ def sales_report(spark: SparkSession, tables_dir: str, period=REPORT_PERIOD, as_
 
 
 def admin_dashboard(spark: SparkSession, tables_dir: str, as_of=REPORT_CLOCK, output_dir: str | None = None) -> DataFrame:
+    """Dashboard counters, ten recent orders and five top drivers, written together."""
     t = Tables(spark, tables_dir)
     return write_page(spark, "admin_dashboard", {
         "stats": reports.dashboard_stats(t.accounts, t.restaurants, t.drivers, t.delivery_orders, as_of),
@@ -46,6 +47,7 @@ def admin_dashboard(spark: SparkSession, tables_dir: str, as_of=REPORT_CLOCK, ou
 
 
 def analytics_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Business overview, orders by status and revenue by payment method, written together."""
     t = Tables(spark, tables_dir)
     return write_page(spark, "analytics_report", {
         "overview": reports.business_overview(t.delivery_orders, t.customers),
@@ -54,6 +56,7 @@ def analytics_report(spark: SparkSession, tables_dir: str, output_dir: str | Non
 
 
 def revenue_report(spark: SparkSession, tables_dir: str, as_of=REPORT_CLOCK, output_dir: str | None = None) -> DataFrame:
+    """Monthly revenue of the last 180 days and the ten top restaurants, written together."""
     t = Tables(spark, tables_dir)
     return write_page(spark, "revenue_report", {
         "monthly": reports.monthly_revenue(t.delivery_orders, as_of, 180),
@@ -61,6 +64,7 @@ def revenue_report(spark: SparkSession, tables_dir: str, as_of=REPORT_CLOCK, out
 
 
 def driver_management_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Driver roster with duty labels and stars, and driver counters, written together."""
     t = Tables(spark, tables_dir)
     return write_page(spark, "driver_management_report", {
         "roster": views.driver_roster(t.drivers, t.accounts, False),
@@ -69,6 +73,7 @@ def driver_management_report(spark: SparkSession, tables_dir: str, output_dir: s
 
 def customer_management_report(spark: SparkSession, tables_dir: str, search="kalo",
                                output_dir: str | None = None) -> DataFrame:
+    """Customer search results, customer counters and recent customers, written together."""
     t = Tables(spark, tables_dir)
     return write_page(spark, "customer_management_report", {
         "results": listings.search_customers(t.customers, search),

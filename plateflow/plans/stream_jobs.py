@@ -12,6 +12,7 @@ from ..streaming import jobs as streams
 
 
 def place_orders_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The order intake stream over the request feed, consumed to the end."""
     t = Tables(spark, tables_dir)
     root = output_dir or new_run_dir(spark, "place_orders_stream")
     tables = {n: t[n] for n in ("customers", "restaurants", "addresses", "menu_items", "delivery_orders",
@@ -21,6 +22,7 @@ def place_orders_stream(spark: SparkSession, tables_dir: str, output_dir: str |
 
 
 def stream_order_status(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Current status per order from the status-change feed, consumed to the end."""
     t = Tables(spark, tables_dir)
     root = output_dir or new_run_dir(spark, "stream_order_status")
     streams.stream_order_status(spark, table_path(tables_dir, "order_actions"), t.delivery_orders, root)
@@ -28,6 +30,7 @@ def stream_order_status(spark: SparkSession, tables_dir: str, output_dir: str |
 
 
 def stream_driver_locations(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Latest location per known driver from the ping feed, consumed to the end."""
     t = Tables(spark, tables_dir)
     root = output_dir or new_run_dir(spark, "stream_driver_locations")
     streams.stream_driver_locations(spark, table_path(tables_dir, "driver_pings"), t.drivers, root)
@@ -35,6 +38,7 @@ def stream_driver_locations(spark: SparkSession, tables_dir: str, output_dir: st
 
 
 def stream_daily_revenue(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Running order count and revenue per day from the order stream, consumed to the end."""
     root = output_dir or new_run_dir(spark, "stream_daily_revenue")
     streams.stream_daily_revenue(spark, table_path(tables_dir, "delivery_orders"), root)
     return streams.daily_revenue_view(spark, root)
