@@ -33,7 +33,10 @@ def parse_order_requests(requests: DataFrame) -> DataFrame:
     and ``items``: the item array as JSON texts, NULL when ``items`` is not
     an array.
     """
-    m = F.from_json(col("payload"), "map<string,string>")
+    # Parsed inside a one-element array, so the parser must meet ']' right
+    # after the object: trailing text after it makes the payload malformed.
+    wrapped = F.from_json(F.concat(F.lit("["), col("payload"), F.lit("]")), "array<map<string,string>>")
+    m = F.when(F.size(wrapped) == 1, F.element_at(wrapped, 1))
     parsed = requests.withColumn("_m", m)
     mc = col("_m")
     has_all = F.lit(True)

@@ -111,3 +111,12 @@ def test_validation_matches_sql(spark, tables_dir):
 def test_pricing_matches_sql(spark, tables_dir):
     from .oracle import assert_same
     assert_same(intake_jobs.price_orders(spark, tables_dir), tables_dir, intake.PRICE_ORDERS_SQL)
+
+
+def test_payload_with_trailing_text_is_malformed(spark):
+    # Payloads made up for the test.
+    rows = [(1, '{"a": 1} trailing'), (2, '{"a": 1} {"b": 2}'), (3, '{"a": 1}, {"b": 2}'), (4, '  {"a": 1}  '),
+            (5, "null"), (6, '{"a": [1, 2}'), (7, None)]
+    df = spark.createDataFrame([(i, None, None, None, p) for i, p in rows], intake_model_schema())
+    got = {r.request_id: r.is_object for r in intake.parsed_requests(df).collect()}
+    assert got == {1: False, 2: False, 3: False, 4: True, 5: False, 6: False, 7: False}
