@@ -1,7 +1,7 @@
 """Sales, revenue, customer, driver and menu reports.
 
 Every report pre-aggregates the large order tables before joining the
-small reference tables, so the only shuffles carry one partial aggregate per
+small dimension tables, so the only shuffles carry one partial aggregate per
 (partition, key).  Counters over several tables are single-row aggregates
 merged with ``combine_rows``.  The ``*_SQL`` constants state each report's
 result for DuckDB over the same tables.
