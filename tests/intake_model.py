@@ -25,12 +25,14 @@ def _text(v):
         return "true" if v else "false"
     if isinstance(v, (int, float)):
         return json.dumps(v)
+    if isinstance(v, Decimal):
+        return str(v)
     return json.dumps(v, separators=(",", ":"))
 
 
 def _number(v):
     try:
-        x = float(v) if isinstance(v, (int, float, str)) and not isinstance(v, bool) else None
+        x = float(v) if isinstance(v, (int, float, str, Decimal)) and not isinstance(v, bool) else None
     except ValueError:
         return None
     if x is None or math.isnan(x) or math.isinf(x):

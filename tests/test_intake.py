@@ -12,9 +12,12 @@ from plateflow.plans import intake_jobs
 from . import intake_model
 
 
-@pytest.fixture(scope="module", params=["mid", "odd"])
+@pytest.fixture(scope="module", params=["mid", "odd", "big"])
 def tables_dir(request, mid_dir, odd_dir):
-    return mid_dir if request.param == "mid" else odd_dir
+    import os
+
+    from .conftest import data_root
+    return {"mid": mid_dir, "odd": odd_dir, "big": os.path.join(data_root(), "sf0.1")}[request.param]
 
 
 def test_validation_matches_model(spark, tables_dir):
