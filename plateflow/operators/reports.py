@@ -659,3 +659,44 @@ WHERE order_status = 'delivered' AND delivered_at IS NOT NULL AND estimated_deli
   AND restaurant_id IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------- retention cohorts
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """Monthly retention: customers grouped by the month of their first
+    order (cohort); for each later month offset, how many of them ordered
+    in that month, and the share of the cohort in percent.
+
+    Orders are reduced to distinct (customer, month) pairs first, keyed by
+    the pair, so a customer with a large share of the orders adds at most one
+    row per month to the later joins.
+    """
+    pairs = (orders.filter(col("customer_id").isNotNull() & col("created_at").isNotNull())
+             .select("customer_id", F.trunc("created_at", "month").alias("month")).distinct())
+    firsts = pairs.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    active = (pairs.join(firsts, "customer_id")
+              .withColumn("month_offset", F.months_between("month", "cohort_month").cast("int"))
+              .groupBy("cohort_month", "month_offset").agg(F.count(F.lit(1)).alias("active_customers")))
+    sizes = active.filter(col("month_offset") == 0).select("cohort_month", col("active_customers").alias("cohort_size"))
+    return (active.join(sizes, "cohort_month")
+            .select("cohort_month", "month_offset", col("cohort_size").cast("long"),
+                    col("active_customers").cast("long"),
+                    F.round(col("active_customers").cast("decimal(20,0)") * 100
+                            / col("cohort_size").cast("decimal(20,0)"), 2).cast("decimal(5,2)")
+                    .alias("retention_pct")))
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', created_at) AS DATE) AS month
+  FROM delivery_orders WHERE customer_id IS NOT NULL AND created_at IS NOT NULL),
+firsts AS (SELECT customer_id, min(month) AS cohort_month FROM pairs GROUP BY customer_id),
+active AS (
+  SELECT f.cohort_month, CAST(date_diff('month', f.cohort_month, p.month) AS INTEGER) AS month_offset,
+         count(*) AS active_customers
+  FROM pairs p JOIN firsts f USING (customer_id) GROUP BY 1, 2)
+SELECT a.cohort_month, a.month_offset, s.active_customers::BIGINT AS cohort_size,
+       a.active_customers::BIGINT AS active_customers,
+       CAST(round(CAST(a.active_customers AS DECIMAL(20,0)) * 100 / s.active_customers, 2) AS DECIMAL(5,2)) AS retention_pct
+FROM active a JOIN active s ON a.cohort_month = s.cohort_month AND s.month_offset = 0
+"""

@@ -280,3 +280,7 @@ def approx_restaurant_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def on_time_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.on_time_rate(Tables(spark, tables_dir).delivery_orders)
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.customer_retention(Tables(spark, tables_dir).delivery_orders)

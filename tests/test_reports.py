@@ -34,6 +34,7 @@ CASES = [
     ("user_role_stats", reports.USER_ROLE_STATS_SQL),
     ("tagged_order_stats", reports.TAGGED_ORDER_STATS_SQL),
     ("on_time_rate", reports.ON_TIME_RATE_SQL),
+    ("customer_retention", reports.CUSTOMER_RETENTION_SQL),
 ]
 
 
