@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.fold import fold_in_order
+from .master_data import settle_first_come
 from ..session import materialize
 from ..sources.schemas import ORDER_STATUSES
 from .common import dedupe_requests
@@ -366,7 +367,7 @@ def drivers_after_completion(drivers: DataFrame, outcomes: DataFrame) -> DataFra
 
 
 # ---------------------------------------------------------------- named assignments
-def assign_drivers(actions: DataFrame, orders: DataFrame, drivers: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def assign_drivers(actions: DataFrame, orders: DataFrame, drivers: DataFrame) -> DataFrame:
     """Outcome per 'assign' request naming a driver, in request order.
 
     A request passes its static checks against the stored tables, then is
@@ -391,7 +392,8 @@ def assign_drivers(actions: DataFrame, orders: DataFrame, drivers: DataFrame, ma
     reqs = materialize(reqs.withColumn("_static", static))
     # Only a request that passes every static check can take its keys.
     passing = reqs.filter(col("_static").isNull()).select("request_id", "order_id", "driver_id", "requested_at")
-    accepted = _settle_two_key_conflicts(passing, "order_id", "driver_id", max_rounds)
+    accepted = settle_first_come(passing.withColumn("_ord", F.struct("requested_at", "request_id")),
+                                 "order_id", "driver_id")
     acc_keys = accepted.select("request_id", F.lit(True).alias("_acc"))
     first_order = accepted.select("order_id", col("requested_at").alias("_o_at"), col("request_id").alias("_o_id"))
     first_driver = accepted.select("driver_id", col("requested_at").alias("_d_at"), col("request_id").alias("_d_id"))
@@ -411,34 +413,6 @@ def assign_drivers(actions: DataFrame, orders: DataFrame, drivers: DataFrame, ma
                       reason.alias("reason"), "requested_at", col("_status").alias("old_status"))
 
 
-def _settle_two_key_conflicts(cands: DataFrame, key_a: str, key_b: str, max_rounds: int) -> DataFrame:
-    """Greedy acceptance in request order where a candidate needs both keys
-    unused by earlier accepted candidates."""
-    spark = cands.sparkSession
-    accepted = None
-    remaining = materialize(cands)
-    order = [col("requested_at").asc(), col("request_id").asc()]
-    for _ in range(max_rounds):
-        if remaining.isEmpty():
-            break
-        first_a = F.row_number().over(Window.partitionBy(key_a).orderBy(*order)) == 1
-        first_b = F.row_number().over(Window.partitionBy(key_b).orderBy(*order)) == 1
-        marked = remaining.withColumn("_fa", first_a).withColumn("_fb", first_b)
-        won = materialize(marked.filter(col("_fa") & col("_fb")).drop("_fa", "_fb"))
-        accepted = won if accepted is None else materialize(accepted.unionByName(won))
-        # A winner's key is used from its request on: later candidates of that key lose.
-        wa = won.select(col(key_a), col("requested_at").alias("_wa_at"), col("request_id").alias("_wa_id"))
-        wb = won.select(col(key_b), col("requested_at").alias("_wb_at"), col("request_id").alias("_wb_id"))
-        rest = (remaining.join(won.select("request_id"), "request_id", "left_anti")
-                .join(wa, key_a, "left").join(wb, key_b, "left"))
-        later_a = col("_wa_id").isNotNull() & (F.struct("requested_at", "request_id") > F.struct("_wa_at", "_wa_id"))
-        later_b = col("_wb_id").isNotNull() & (F.struct("requested_at", "request_id") > F.struct("_wb_at", "_wb_id"))
-        remaining = materialize(rest.filter(~later_a & ~later_b).select(*cands.columns))
-    if accepted is None:
-        return spark.createDataFrame([], cands.schema)
-    return accepted
-
-
 # ---------------------------------------------------------------- automatic dispatch
 def auto_dispatch(actions: DataFrame, orders: DataFrame, drivers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Outcome per 'assign' request without a driver: the k-th eligible

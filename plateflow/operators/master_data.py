@@ -7,6 +7,8 @@ the next version of what it changes plus one outcome row per request.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,7 +81,7 @@ def update_where(table: DataFrame, predicate: Column, assignments: dict[str, Col
 
 
 # ---------------------------------------------------------------- first-come conflicts on two keys
-def settle_first_come(cands: DataFrame, key_a: str, key_b: str, max_rounds: int = 10_000) -> DataFrame:
+def settle_first_come(cands: DataFrame, key_a: str, key_b: str) -> DataFrame:
     """Accept, in ``_ord`` order (a sortable struct column of ``cands``), every
     candidate whose two keys were not taken by an earlier accepted candidate;
     a NULL key never conflicts.
@@ -95,15 +97,17 @@ def settle_first_come(cands: DataFrame, key_a: str, key_b: str, max_rounds: int
 
     remaining = materialize(cands.withColumn("_sid", F.monotonically_increasing_id().cast("string"))
                             .withColumn("_ka", surrogate(key_a)).withColumn("_kb", surrogate(key_b)))
-    accepted = None
-    for _ in range(max_rounds):
-        if remaining.isEmpty():
-            break
+    winners: list[DataFrame] = []
+    # Every round accepts at least the earliest candidate left, so the loop
+    # ends after at most as many rounds as the longest chain of conflicts.
+    while not remaining.isEmpty():
         first_a = F.row_number().over(Window.partitionBy("_ka").orderBy("_ord")) == 1
         first_b = F.row_number().over(Window.partitionBy("_kb").orderBy("_ord")) == 1
         won = materialize(remaining.withColumn("_fa", first_a).withColumn("_fb", first_b)
                           .filter(col("_fa") & col("_fb")).drop("_fa", "_fb"))
-        accepted = won if accepted is None else materialize(accepted.unionByName(won))
+        winners.append(won)
+        if len(winners) >= 64:  # keep the final union's plan small
+            winners = [materialize(reduce(lambda a, b: a.unionByName(b), winners))]
         taken_a = won.select("_ka", col("_ord").alias("_ta"))
         taken_b = won.select("_kb", col("_ord").alias("_tb"))
         remaining = materialize(remaining.join(won.select("_sid"), "_sid", "left_anti")
@@ -111,9 +115,9 @@ def settle_first_come(cands: DataFrame, key_a: str, key_b: str, max_rounds: int
                                 .filter(~F.coalesce(col("_ord") > col("_ta"), F.lit(False))
                                         & ~F.coalesce(col("_ord") > col("_tb"), F.lit(False)))
                                 .drop("_ta", "_tb"))
-    if accepted is None:
+    if not winners:
         return cands.limit(0)
-    return accepted.select(*cands.columns)
+    return reduce(lambda a, b: a.unionByName(b), winners).select(*cands.columns)
 
 
 def first_come_outcome(reqs: DataFrame, accepted: DataFrame, id_col: str, keys: list[tuple[str, str]],
