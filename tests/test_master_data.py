@@ -227,3 +227,22 @@ def test_upsert_overwrites_listed_columns_with_nulls(spark):
     got = {r.k: (r.v, r.w, r.updated_at is not None) for r in
            master_data.upsert(target, rows, "k", ["v"], "2026-01-01 00:00:00").collect()}
     assert got == {1: (None, "x", True), 2: ("b", "y", False), 3: ("c", None, True)}
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_first_come_settlement_matches_greedy(spark, seed):
+    rnd = random.Random(seed)
+    rows = [(i, rnd.choice(["a", "b", "c", "d", None]), rnd.choice(["x", "y", "z", None]), rnd.randint(0, 30))
+            for i in range(150)]
+    df = (spark.createDataFrame(rows, "id long, ka string, kb string, t int")
+          .withColumn("_ord", F.struct("t", "id")))
+    got = {r.id for r in master_data.settle_first_come(df, "ka", "kb").collect()}
+    used_a, used_b, want = set(), set(), set()
+    for i, ka, kb, t in sorted(rows, key=lambda r: (r[3], r[0])):
+        if (ka is None or ka not in used_a) and (kb is None or kb not in used_b):
+            want.add(i)
+            if ka is not None:
+                used_a.add(ka)
+            if kb is not None:
+                used_b.add(kb)
+    assert got == want
