@@ -20,18 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def clean(value: Any) -> Any:
-    """pandas missing values (NaN, NaT, None) as None."""
-    if value is None:
-        return None
-    try:
-        if pd.isna(value):
-            return None
-    except (TypeError, ValueError):
-        return value
-    return value
-
-
 def fold_in_order(df: DataFrame, key: list[str], order: list[Column], init: Callable[[dict], Any],
                   step: Callable[[Any, dict], tuple[Any, dict]], schema: str,
                   num_partitions: int | None = None) -> DataFrame:
@@ -49,8 +37,9 @@ def fold_in_order(df: DataFrame, key: list[str], order: list[Column], init: Call
         state: Any = None
         for pdf in batches:
             rows = []
-            for rec in pdf.to_dict("records"):
-                rec = {k: clean(v) for k, v in rec.items()}
+            # One vectorised pass turns NaN / NaT into None for the batch.
+            plain = pdf.astype(object).where(pdf.notna(), None)
+            for rec in plain.to_dict("records"):
                 k = tuple(rec[c] for c in key)
                 if k != current:
                     current, state = k, init(rec)
