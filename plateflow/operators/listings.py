@@ -251,13 +251,22 @@ WHERE created_at >= TIMESTAMP '2025-12-01 00:00:00' AND created_at <= TIMESTAMP
 """
 
 
-def lookup_keys(keys: DataFrame, orders: DataFrame, key: str = "order_id") -> DataFrame:
-    """Distinct non-NULL keys with a found flag and the stored values."""
+def lookup(keys: DataFrame, table: DataFrame, key: str, values: list[str]) -> DataFrame:
+    """Distinct non-NULL ``key`` values of ``keys`` with a ``found`` flag and
+    the ``values`` of the matching ``table`` row (NULL when not found).
+
+    One left join replaces a lookup per key; ``table`` must be unique on
+    ``key``."""
     distinct = keys.select(key).filter(col(key).isNotNull()).distinct()
-    found = orders.select(key, "order_status", "restaurant_id", "total_amount").withColumn("found", F.lit(True))
+    found = table.select(key, *values).withColumn("found", F.lit(True))
     return (distinct.join(found, key, "left")
-            .select(key, F.coalesce(col("found"), F.lit(False)).alias("found"),
-                    "order_status", "restaurant_id", "total_amount"))
+            .select(key, F.coalesce(col("found"), F.lit(False)).alias("found"), *values))
+
+
+def lookup_keys(keys: DataFrame, orders: DataFrame, key: str = "order_id") -> DataFrame:
+    """Orders named by incoming requests, with the stored status, restaurant
+    and total, flagging ids that do not exist."""
+    return lookup(keys, orders, key, ["order_status", "restaurant_id", "total_amount"])
 
 
 LOOKUP_KEYS_SQL = """
