@@ -60,30 +60,40 @@ REFERENCES = [
 ]
 
 
-def _range_rules(table: str) -> list[tuple[str, Column]]:
-    """(rule, violation) for range checks; a NULL value passes."""
+def _range_rules(table: str) -> list[tuple[str, object]]:
+    """(rule, builder of the violation) for range checks; a NULL value passes."""
     if table == "drivers":
-        return [("rating_range", (col("rating") < 0) | (col("rating") > 5))]
+        return [("rating_range", lambda: (col("rating") < 0) | (col("rating") > 5))]
     if table == "delivery_orders":
-        rules = [("driver_rating_range", (col("driver_rating") < 1) | (col("driver_rating") > 5))]
-        return rules + [(f"{c}_range", col(c) < 0) for c in MONEY_COLUMNS]
+        rules = [("driver_rating_range", lambda: (col("driver_rating") < 1) | (col("driver_rating") > 5))]
+        return rules + [(f"{c}_range", lambda c=c: col(c) < 0) for c in MONEY_COLUMNS]
     if table == "order_items":
-        return [("quantity_range", col("quantity") <= 0), ("unit_price_range", col("unit_price") < 0)]
+        return [("quantity_range", lambda: col("quantity") <= 0), ("unit_price_range", lambda: col("unit_price") < 0)]
     return []
 
 
-def constraint_rules(table: str) -> list[tuple[str, Column]]:
-    """Every (rule name, violation predicate) declared for ``table``."""
+def _rule_specs(table: str) -> list[tuple[str, object]]:
+    """(rule name, builder of its violation predicate) for ``table``."""
     names = SCHEMAS[table].fieldNames()
-    rules = [(f"{c}_not_null", col(c).isNull()) for c in not_null_columns(table)]
-    rules += [(f"{c}_length", F.length(col(c)) > limit) for c, limit in ID_LENGTHS.items() if c in names]
-    rules += [(f"{c}_enum", ~col(c).isin(*values)) for c, values in ENUMS.get(table, {}).items()]
+    rules = [(f"{c}_not_null", lambda c=c: col(c).isNull()) for c in not_null_columns(table)]
+    rules += [(f"{c}_length", lambda c=c, n=limit: F.length(col(c)) > n)
+              for c, limit in ID_LENGTHS.items() if c in names]
+    rules += [(f"{c}_enum", lambda c=c, v=values: ~col(c).isin(*v)) for c, values in ENUMS.get(table, {}).items()]
     rules += _range_rules(table)
     if table == "order_status_history":
-        rules.append(("status_unchanged", col("old_status") == col("new_status")))
+        rules.append(("status_unchanged", lambda: col("old_status") == col("new_status")))
     return rules
 
 
+def constraint_rule_names(table: str) -> list[str]:
+    return [name for name, _ in _rule_specs(table)]
+
+
+def constraint_rules(table: str) -> list[tuple[str, Column]]:
+    """Every (rule name, violation predicate) declared for ``table``."""
+    return [(name, build()) for name, build in _rule_specs(table)]
+
+
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, key_value, rule) for each broken rule of each row."""
     parts = []
@@ -128,7 +138,7 @@ def rule_catalog(spark) -> DataFrame:
     """Every rule of the three checks as (table_name, check_kind, rule)."""
     rows = []
     for table in STORED_TABLES:
-        rows += [(table, "constraint", r) for r, _ in constraint_rules(table)]
+        rows += [(table, "constraint", r) for r in constraint_rule_names(table)]
         rows += [(table, "unique", c) for c in [key_column(table)] + UNIQUE.get(table, [])]
     rows += [(child, "reference", ccol) for child, ccol, _, _ in REFERENCES]
     return spark.createDataFrame(rows, "table_name string, check_kind string, rule string")
@@ -192,3 +202,27 @@ def _constraint_sql() -> str:
 
 
 CHECK_CONSTRAINTS_SQL = _constraint_sql()
+
+
+def _audit_sql() -> str:
+    """The per-rule audit summary as DuckDB SQL: every rule of the catalog,
+    with the violations found by the three checks (0 when none)."""
+    catalog = []
+    for table in STORED_TABLES:
+        catalog += [(table, "constraint", r) for r in constraint_rule_names(table)]
+        catalog += [(table, "unique", c) for c in [key_column(table)] + UNIQUE.get(table, [])]
+    catalog += [(child, "reference", ccol) for child, ccol, _, _ in REFERENCES]
+    values = ",\n".join(f"('{t}', '{k}', '{r}')" for t, k, r in catalog)
+    return f"""
+WITH catalog(table_name, check_kind, rule) AS (VALUES
+{values}),
+c AS (SELECT table_name, 'constraint' AS check_kind, rule, count(*) AS n FROM ({CHECK_CONSTRAINTS_SQL}) GROUP BY 1, 3),
+u AS (SELECT table_name, 'unique' AS check_kind, column_name AS rule, sum(occurrences) AS n FROM ({CHECK_UNIQUE_SQL}) GROUP BY 1, 3),
+r AS (SELECT table_name, 'reference' AS check_kind, column_name AS rule, sum(rows) AS n FROM ({CHECK_REFERENCES_SQL}) GROUP BY 1, 3),
+allc AS (SELECT * FROM c UNION ALL SELECT * FROM u UNION ALL SELECT * FROM r)
+SELECT k.table_name, k.check_kind, k.rule, coalesce(a.n, 0)::BIGINT AS violations
+FROM catalog k LEFT JOIN allc a ON k.table_name = a.table_name AND k.check_kind = a.check_kind AND k.rule = a.rule
+"""
+
+
+INTEGRITY_AUDIT_SQL = _audit_sql()

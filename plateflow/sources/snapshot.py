@@ -95,3 +95,12 @@ def compare_multisets(source: DataFrame, back: DataFrame) -> DataFrame:
                                         F.sum(F.when(F.col("_side") < 0, 1).otherwise(0)).alias("_back"))
     return per_row.agg(F.coalesce(F.sum("_back"), F.lit(0)).cast("long").alias("rows_written"),
                        (F.coalesce(F.sum(F.abs("_net")), F.lit(0)) == 0).alias("round_trip_equal"))
+
+
+def _snapshot_sql() -> str:
+    from .schemas import STORED_TABLES
+    return "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, count(*)::BIGINT AS rows_written, true AS round_trip_equal "
+                                f"FROM {t}" for t in STORED_TABLES)
+
+
+SNAPSHOT_TABLES_SQL = _snapshot_sql()

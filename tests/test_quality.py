@@ -37,3 +37,8 @@ def test_audit_lists_every_rule_and_counts_details(spark, odd_dir, tmp_path):
     dups = quality_jobs.check_unique(spark, odd_dir).groupBy("table_name", "column_name").sum("occurrences")
     for row in dups.collect():
         assert summary[(row.table_name, "unique", row.column_name)] == row[2]
+
+
+def test_audit_matches_sql(spark, odd_dir, tmp_path):
+    assert_same(quality_jobs.integrity_audit(spark, odd_dir, str(tmp_path / "audit")), odd_dir,
+                quality.INTEGRITY_AUDIT_SQL)

@@ -119,3 +119,9 @@ def test_typed_orders_are_clustered_by_time(spark, mid_dir, tmp_path):
     assert len(ranges) > 1
     ranges.sort()
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_snapshot_summary_matches_sql(spark, mid_dir, tmp_path):
+    from .oracle import assert_same
+    assert_same(source_jobs.snapshot_tables(spark, mid_dir, output_dir=str(tmp_path / "s")), mid_dir,
+                snapshot.SNAPSHOT_TABLES_SQL)
