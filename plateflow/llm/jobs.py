@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import packing, quality_rules, sharding, simhash, token_counts, url_filter
+from . import decontamination, packing, quality_classifier, quality_rules, sharding, simhash, token_counts, url_filter
 from .common import read_table
 
 SHARDS = 24
@@ -50,3 +50,15 @@ def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_training_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document's tokens in windows of 2048."""
     return packing.pack_documents(read_table(spark, tables_dir, "documents"), with_ids=False)
+
+
+def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learnt quality score of every document."""
+    return quality_classifier.score_documents(read_table(spark, tables_dir, "documents"),
+                                              read_table(spark, tables_dir, "labels"))
+
+
+def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item."""
+    return decontamination.benchmark_leaks(read_table(spark, tables_dir, "documents"),
+                                           read_table(spark, tables_dir, "benchmark"))

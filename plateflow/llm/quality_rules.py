@@ -26,7 +26,7 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 # Shares held to the group's range, each with the least spread it is judged
 # by: a group in which nearly all documents agree still allows this much.
-SHARES = {"symbols": 0.02, "repeated": 0.03, "repeated_lines": 0.05, "word_length": 1.0}
+SHARES = {"symbols": 0.02, "repeated": 0.07, "repeated_lines": 0.05, "word_length": 1.0}
 SPREADS = 4.0  # distance from the middle half of the group, in spreads
 
 
