@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import decontamination, packing, quality_classifier, quality_rules, sharding, simhash, token_counts, url_filter
+from . import (decontamination, html_extraction, packing, quality_classifier, quality_rules, sharding, simhash,
+               substring_dedup, token_counts, url_filter)
 from .common import read_table
 
 SHARDS = 24
@@ -62,3 +63,13 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item."""
     return decontamination.benchmark_leaks(read_table(spark, tables_dir, "documents"),
                                            read_table(spark, tables_dir, "benchmark"))
+
+
+def summarise_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document loses when passages of earlier documents go."""
+    return substring_dedup.summarise_repeats(read_table(spark, tables_dir, "documents"))
+
+
+def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return html_extraction.extract_main_text(read_table(spark, tables_dir, "pages"))
