@@ -168,9 +168,11 @@ def train_labeller(words: list[str], seed: int = 1) -> BlockLabeller:
 
 
 def page_words(pages: DataFrame) -> list[str]:
-    """Words of at most ``SAMPLE_PAGES`` pages, chosen by a hash of the page."""
-    rows = (pages.select(F.xxhash64("html").alias("h"), F.substring("html", 1, 10_000).alias("html"))
-            .where("html is not null").orderBy("h", "html").limit(SAMPLE_PAGES).collect())
+    """Words of at most ``SAMPLE_PAGES`` different pages, chosen by a hash of the page."""
+    hashed = pages.where(F.col("html").isNotNull()).select(F.xxhash64("html").alias("h"), "html")
+    last = hashed.select("h").distinct().orderBy("h").limit(SAMPLE_PAGES).agg(F.max("h")).first()[0]
+    rows = (hashed.where(F.col("h") <= last).groupBy("h").agg(F.first(F.substring("html", 1, 10_000)).alias("html"))
+            .orderBy("h").collect()) if last is not None else []
     words = [w for r in rows for b in read_blocks(r.html) for w in b.text.split(" ")]
     return words[:SAMPLE_WORDS] or ["text"]
 
