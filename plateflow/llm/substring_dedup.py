@@ -27,8 +27,8 @@ from .suffix_array import common_prefixes, suffix_array, words_at
 LENGTH = 50
 GRAM = 12
 PIECE_STARTS = 128  # strings in one piece, at most
-SHARD_BYTES = 16 << 20  # document text per shard, on average
-BATCH_BYTES = 24 << 20  # text a task cuts into pieces at a time
+SHARD_BYTES = 8 << 20  # document text per shard, on average
+BATCH_BYTES = 16 << 20  # text a task cuts into pieces at a time
 CUT_BYTES = 1 << 18
 ARRAY_BYTES = 2 << 20  # text per suffix array, unless one gram has more
 
