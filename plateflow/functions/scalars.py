@@ -90,6 +90,11 @@ def format_money(x) -> Column:
     return F.concat(F.lit("$"), _c(x).cast("decimal(20,2)").cast("string"))
 
 
+def zero_padded(text: Column, width: int) -> Column:
+    """``text`` with zeros in front up to ``width``; longer texts stay whole."""
+    return F.when(F.length(text) >= width, text).otherwise(F.lpad(text, width, "0"))
+
+
 def business_id(prefix: str, ts, key, digits: int = 8, date_format: str = "yyyyMMddHHmmss") -> Column:
     """``PREFIX-<time>-<hex>`` with hex digits taken from the md5 of ``key``."""
     return F.concat(F.lit(prefix + "-"), F.date_format(_c(ts), date_format), F.lit("-"),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ordering import global_position
+from ..functions.scalars import zero_padded
 
 col = F.col
 
@@ -33,7 +34,7 @@ def request_labels(requests: DataFrame, start: int = 1, prefix: str = "REQ-", wi
     distinct = requests.select("request_id", "requested_at").dropDuplicates(["request_id"])
     numbered = assign_ids(distinct, [col("requested_at").asc(), col("request_id").asc()], start)
     return numbered.select("request_id", "new_id",
-                           F.concat(F.lit(prefix), F.lpad(col("new_id").cast("string"), width, "0")).alias("label"))
+                           F.concat(F.lit(prefix), zero_padded(col("new_id").cast("string"), width)).alias("label"))
 
 
 ASSIGN_IDS_SQL = """

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.scalars import business_id
+from ..functions.scalars import zero_padded
 from ..sources.requests import explode_items, parse_order_requests
 from .common import dedupe_requests
 
@@ -57,7 +57,7 @@ def assess_orders(parsed: DataFrame, customers: DataFrame, restaurants: DataFram
                    .groupBy("request_id").agg(
                        *[F.first(c).alias(c) for c in request_cols],
                        F.min(F.when(col("_reason").isNotNull(), F.struct("pos", "_reason"))).alias("_first"),
-                       F.sum(col("price") * col("quantity").cast("decimal(20,0)")).alias("_subtotal")))
+                       F.try_sum(F.try_multiply(col("price"), col("quantity"))).alias("_subtotal")))
     rest = restaurants.select("restaurant_id", col("is_open").alias("_open"), col("is_active").alias("_active"),
                               col("min_order_amount").alias("_min"), col("delivery_fee").alias("_fee"),
                               F.lit(True).alias("_rest_found"))
@@ -69,7 +69,7 @@ def assess_orders(parsed: DataFrame, customers: DataFrame, restaurants: DataFram
     dtype = col("delivery_type")
     addr_given = col("address_text").isNotNull() & ~F.coalesce(col("address_text").try_cast("double") == 0,
                                                                 F.lit(False))
-    subtotal = F.coalesce(col("_subtotal"), F.lit(0)).try_cast(AMOUNT)
+    subtotal = F.when(F.coalesce(col("_n_items"), F.lit(0)) > 0, col("_subtotal")).otherwise(F.lit(0)).try_cast(AMOUNT)
     tax = _tax(subtotal).try_cast(AMOUNT)
     fee = F.when(dtype == "delivery", F.coalesce(col("_fee"), F.lit(0))).otherwise(F.lit(0)).cast(MONEY)
     total = (subtotal + tax + fee - col("discount")).try_cast(AMOUNT)
@@ -85,11 +85,12 @@ def assess_orders(parsed: DataFrame, customers: DataFrame, restaurants: DataFram
               .when(col("_n_items").isNull() | (col("_n_items") <= 0), F.lit("no_items"))
               .when(col("_first").isNotNull(), col("_first._reason"))
               .when(subtotal < F.coalesce(col("_min"), F.lit(0)), F.lit("below_minimum"))
-              .when((col("discount") < 0) | (total < 0), F.lit("constraint_violation")))
+              # An amount too large for its column comes out as NULL.
+              .when((col("discount") < 0) | F.coalesce(total < 0, F.lit(True)), F.lit("constraint_violation")))
     return joined.select("request_id", "requested_at", "customer_id", "restaurant_id", "delivery_type",
                          "address_id", "payment_method", "special_instructions",
                          reason.alias("reason"), subtotal.alias("subtotal"), tax.alias("tax"),
-                         fee.alias("delivery_fee"), col("discount").cast(MONEY).alias("discount"),
+                         fee.alias("delivery_fee"), col("discount").try_cast(MONEY).alias("discount"),
                          total.alias("total_amount"))
 
 
@@ -120,7 +121,7 @@ def _priced_items(parsed: DataFrame, menu_items: DataFrame, default_quantity: in
     ok = col("has_item_id") & col("price").isNotNull() & qty_ok
     return items.groupBy("request_id").agg(
         F.bool_and(ok).alias("_all_ok"),
-        F.sum(col("price") * qty.cast("decimal(20,0)")).alias("_subtotal"),
+        F.try_sum(F.try_multiply(col("price"), qty)).alias("_subtotal"),
         F.collect_set("_menu_rest").alias("_rests"),
         F.count_if(col("_menu_rest").isNull()).alias("_no_rest"))
 
@@ -179,15 +180,15 @@ def split_order_totals(orders: DataFrame, customers: DataFrame, restaurants: Dat
 
 # ---------------------------------------------------------------- placement
 def new_order_ids(accepted: DataFrame, existing_orders: DataFrame) -> DataFrame:
-    """``ORD-<requested_at>-<10 hex digits of the request id>``.
+    """``ORD-<requested_at>-<request id in hex, 10 digits or more>``.
 
     Distinct request ids give distinct ids.  Stored ids use 8 hex digits; any
-    candidate that still meets a stored id takes a suffix from the md5 of the
-    request id instead.
+    candidate that still meets a stored id takes the request id in 17 digits
+    instead, which is longer than any candidate.
     """
     candidate = F.concat(F.lit("ORD-"), F.date_format("requested_at", "yyyyMMddHHmmss"), F.lit("-"),
-                         F.lpad(F.hex(col("request_id")), 10, "0"))
-    fallback = business_id("ORD", col("requested_at"), F.concat(F.lit("order:"), col("request_id")), 10)
+                         zero_padded(F.hex(col("request_id")), 10))
+    fallback = F.concat(F.substring(candidate, 1, 19), F.lit("F"), F.lpad(F.hex(col("request_id")), 16, "0"))
     with_id = accepted.withColumn("order_id", candidate)
     taken = existing_orders.select(col("order_id").alias("_taken"))
     return (with_id.join(taken, with_id["order_id"] == taken["_taken"], "left")
@@ -206,8 +207,8 @@ def place_orders(assessed: DataFrame, parsed: DataFrame, menu_items: DataFrame,
         "order_id", "customer_id", "restaurant_id",
         F.when(col("delivery_type") == "delivery", col("address_id")).alias("address_id"),
         F.lit("pending").alias("order_status"), "delivery_type", "special_instructions",
-        col("subtotal").cast(MONEY).alias("subtotal"), col("tax").cast(MONEY).alias("tax"),
-        "delivery_fee", "discount", col("total_amount").cast(MONEY).alias("total_amount"),
+        "subtotal", "tax",
+        "delivery_fee", "discount", "total_amount",
         F.coalesce(col("payment_method"), F.lit("cash")).alias("payment_method"),
         F.lit("pending").alias("payment_status"), F.lit(None).cast("string").alias("transaction_id"),
         F.lit(None).cast("long").alias("driver_id"), F.lit(None).cast("int").alias("driver_rating"),
@@ -216,7 +217,7 @@ def place_orders(assessed: DataFrame, parsed: DataFrame, menu_items: DataFrame,
     lines = (explode_items(parsed.join(accepted.select("request_id"), "request_id", "left_semi"))
              .join(accepted.select("request_id", "order_id", "requested_at"), "request_id")
              .join(menu_items.select("item_id", "price"), "item_id", "left")
-             .select(col("request_id"), col("pos"), "order_id", "item_id", col("quantity").cast("int").alias("quantity"),
+             .select(col("request_id"), col("pos"), "order_id", "item_id", col("quantity").try_cast("long").alias("quantity"),
                      col("price").alias("unit_price"), col("customizations"),
                      col("requested_at").alias("created_at")))
     history = accepted.select(
@@ -282,12 +283,12 @@ itf AS (
   FROM it),
 itr AS (
   SELECT itf.request_id, itf.pos, m.price,
-         CASE WHEN isfinite(qn) AND abs(qn) < 1e15 THEN CAST(trunc(qn) AS BIGINT) END AS q,
+         CASE WHEN isfinite(qn) THEN CAST(greatest(least(trunc(qn), 9e18), -9e18) AS BIGINT) END AS q,
          CASE WHEN NOT has_fields THEN 'item_missing_fields'
               WHEN m.item_id IS NULL OR m.restaurant_id IS NULL OR f.restaurant_id IS NULL
                    OR m.restaurant_id <> f.restaurant_id THEN 'item_not_found'
               WHEN m.is_available IS NOT TRUE THEN 'item_unavailable'
-              WHEN NOT (isfinite(qn) AND abs(qn) < 1e15) OR qn IS NULL OR trunc(qn) < 1 THEN 'invalid_quantity' END AS reason
+              WHEN NOT isfinite(qn) OR qn IS NULL OR trunc(qn) < 1 THEN 'invalid_quantity' END AS reason
   FROM itf JOIN f USING (request_id) LEFT JOIN menu_items m ON m.item_id = itf.item_id),
 per AS (
   SELECT request_id, arg_min(reason, pos) FILTER (WHERE reason IS NOT NULL) AS item_reason,

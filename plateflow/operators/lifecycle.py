@@ -109,9 +109,10 @@ def orders_after_status_changes(orders: DataFrame, outcomes: DataFrame) -> DataF
 
 
 def history_rows(accepted: DataFrame, actor_type: str = "system") -> DataFrame:
-    """History rows (without ids) for accepted changes: old → new status."""
+    """History rows (without ids) for accepted changes: old → new status.
+    ``request_id`` gives changes at the same time their order."""
     return accepted.select(
-        "order_id", "old_status", "new_status",
+        "request_id", "order_id", "old_status", "new_status",
         (col("changed_by") if "changed_by" in accepted.columns else F.lit(None)).cast("long").alias("changed_by"),
         F.lit(actor_type).alias("actor_type"),
         (col("driver_id") if "driver_id" in accepted.columns else F.lit(None)).cast("long").alias("driver_id"),

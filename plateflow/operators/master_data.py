@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.predicates import in_progress_order
-from ..functions.scalars import business_id
+from ..functions.scalars import zero_padded
 from ..session import materialize
+from .ids import assign_ids
 
 col = F.col
 
@@ -168,10 +169,12 @@ def register_customers(customers: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def new_customer_ids(accepted: DataFrame) -> DataFrame:
-    """``CUST-yyyyMMdd-`` plus 8 hex digits of the md5 of the request key."""
-    return accepted.withColumn("customer_id", business_id(
-        "CUST", F.coalesce(col("created_at"), F.lit("1970-01-01").cast("timestamp_ntz")), col("request_key"),
-        8, "yyyyMMdd"))
+    """``CUST-yyyyMMdd-`` plus the registration's number in hex (8 digits or
+    more), so that no two are alike."""
+    numbered = assign_ids(accepted, [col("created_at").asc_nulls_last(), col("request_key").asc()], id_col="_number")
+    day = F.date_format(F.coalesce(col("created_at"), F.lit("1970-01-01").cast("timestamp_ntz")), "yyyyMMdd")
+    return numbered.withColumn("customer_id", F.concat(
+        F.lit("CUST-"), day, F.lit("-"), zero_padded(F.hex("_number"), 8))).drop("_number")
 
 
 def register_accounts(customers: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -184,8 +187,8 @@ def register_accounts(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     reqs = customers.filter(col("user_id").isNull()).select(
         "customer_id", F.regexp_replace(col("name"), r"(?U)\s+", "").alias("username"), "email", "created_at")
     ulen = F.length("username")
-    good_email = F.coalesce(col("email").rlike(r"^[^@\s]+@[^@\s]+$")
-                            & F.split(col("email"), "@").getItem(1).rlike(r"^[^\s]+[.][^\s]+$"), F.lit(False))
+    good_email = F.coalesce(col("email").rlike(r"(?U)\A[^@\s]+@[^@\s]+\z")
+                            & F.split(col("email"), "@").getItem(1).rlike(r"(?U)\A\S+[.]\S+\z"), F.lit(False))
     taken_user = accounts.select(col("username").alias("_u")).distinct().withColumn("_u_taken", F.lit(True))
     taken_mail = (accounts.select(col("email").alias("_e")).filter(col("_e").isNotNull()).distinct()
                   .withColumn("_e_taken", F.lit(True)))

@@ -30,24 +30,6 @@ from .views import status_timeline
 
 col = F.col
 
-LEVELS = {
-    "status_restaurant_type": ["new_status", "restaurant_id", "delivery_type"],
-    "status_restaurant": ["new_status", "restaurant_id"],
-    "status_type": ["new_status", "delivery_type"],
-    "status_hour": ["new_status", "hour"],
-    "status": ["new_status"],
-}
-CANDIDATES = [
-    ["status"],
-    ["status_type", "status"],
-    ["status_hour", "status"],
-    ["status_restaurant", "status"],
-    ["status_restaurant_type", "status_restaurant", "status_type", "status"],
-]
-MIN_GROUP = 20          # training rows a group needs before its median is trusted
-MARGIN = 0.02           # relative error gain a richer model needs on the validation month
-
-
 def labelled_rows(history: DataFrame, orders: DataFrame) -> DataFrame:
     """History rows with their label (minutes until the order's next row)
     and features known at the row's own time."""
@@ -61,27 +43,17 @@ def labelled_rows(history: DataFrame, orders: DataFrame) -> DataFrame:
                     "order_created_at", col("label").cast("double")))
 
 
-def fit(train: DataFrame, levels: list[str]) -> dict[str, DataFrame]:
-    """One table of (group keys, median, n) per level."""
-    model = {}
-    for name in levels:
-        keys = LEVELS[name]
-        model[name] = (train.groupBy(*keys).agg(F.percentile("label", 0.5).alias("_m_" + name),
-                                                 F.count(F.lit(1)).alias("_n_" + name))
-                       .filter(col("_n_" + name) >= (MIN_GROUP if name != "status" else 1))
-                       .drop("_n_" + name))
-    return model
+def fit(train: DataFrame) -> DataFrame:
+    """Median minutes per status: of all constant guesses the one with the
+    smallest mean absolute error."""
+    return train.groupBy("new_status").agg(F.percentile("label", 0.5).alias("_median"))
 
 
-def predict(model: dict[str, DataFrame], rows: DataFrame, levels: list[str]) -> DataFrame:
-    """``predicted_minutes``: the first level whose group has a median,
-    never below 0 (0 when even the status is unseen)."""
-    out = rows
-    for name in levels:
-        out = out.join(model[name], LEVELS[name], "left")
-    guess: Column = F.coalesce(*[col("_m_" + n) for n in levels], F.lit(0.0))
-    return out.withColumn("predicted_minutes", F.greatest(guess.cast("double"), F.lit(0.0))) \
-        .drop(*["_m_" + n for n in levels])
+def predict(model: DataFrame, rows: DataFrame) -> DataFrame:
+    """``predicted_minutes``: the status's median, never below 0 (0 for a status
+    never seen)."""
+    guess = F.greatest(F.coalesce(col("_median"), F.lit(0.0)).cast("double"), F.lit(0.0))
+    return rows.join(model, "new_status", "left").withColumn("predicted_minutes", guess).drop("_median")
 
 
 def mae(predicted: DataFrame) -> float:
@@ -89,21 +61,6 @@ def mae(predicted: DataFrame) -> float:
     return float("inf") if value is None else float(value)
 
 
-def choose_levels(train: DataFrame, cutoff: dt.datetime, days: int = 30) -> list[str]:
-    """The candidate level list with the lowest error on the last ``days``
-    of training, fitted on the rest."""
-    valid_from = ts_lit(cutoff - dt.timedelta(days=days))
-    early = train.filter(col("order_created_at") < valid_from)
-    late = train.filter(col("order_created_at") >= valid_from)
-    best = CANDIDATES[0]
-    best_err = mae(predict(fit(early, best), late, best))
-    for levels in CANDIDATES[1:]:
-        err = mae(predict(fit(early, levels), late, levels))
-        if err < best_err * (1 - MARGIN):
-            best, best_err = levels, err
-    return best
-
-
 def predict_time_in_status(history: DataFrame, orders: DataFrame, cutoff="2025-11-01 00:00:00") -> DataFrame:
     """Predictions for every labelled row of orders created on or after the
     cut-off, from a model trained on the labelled rows of earlier orders."""
@@ -112,8 +69,7 @@ def predict_time_in_status(history: DataFrame, orders: DataFrame, cutoff="2025-1
     rows = materialize(labelled_rows(history, orders).filter(col("label").isNotNull()))
     train = rows.filter(col("order_created_at") < ts_lit(cut))
     test = rows.filter(col("order_created_at") >= ts_lit(cut))
-    levels = choose_levels(train, cut)
-    predicted = predict(fit(train, levels), test, levels)
+    predicted = predict(fit(train), test)
     return predicted.select("history_id", "order_id", "new_status", "predicted_minutes", "label")
 
 

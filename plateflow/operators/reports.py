@@ -591,37 +591,24 @@ def period_orders(orders: DataFrame, period: str, as_of, start_date=None, end_da
 
 
 # ---------------------------------------------------------------- approximate reach
-REACH_RSD = 0.01       # relative standard deviation of the distinct-customer sketch
-EXACT_UP_TO = 2000     # groups the sketch puts at or below this many customers are counted exactly
+REACH_LG_K = 14  # 2^14 registers: a standard error of 0.65%
 
 
-def approx_restaurant_reach(orders: DataFrame, rsd: float = REACH_RSD, exact_up_to: int = EXACT_UP_TO) -> DataFrame:
+def approx_restaurant_reach(orders: DataFrame, lg_k: int = REACH_LG_K) -> DataFrame:
     """Orders and approximate distinct customers per restaurant and month.
 
-    Every (restaurant, month) keeps a fixed-size HyperLogLog++ sketch merged
-    map-side, so a restaurant with a large share of the orders costs no more
-    memory than any other.  A sketch can lose a customer to a register
-    collision, which on a handful of customers is a large relative error;
-    groups the sketch puts at or below ``exact_up_to`` are therefore counted
-    exactly from their distinct (group, customer) pairs, whose shuffle is
-    keyed by the pair and so never skewed.  Above that size the sketch's
-    error (about ``rsd``) is far inside 5%.  The result is clamped into
-    [1, order_count], which only moves it toward the exact value.
+    Every (restaurant, month) keeps one mergeable sketch of bounded size.  It
+    lists the hashes of the first customers one by one and turns to registers
+    as they grow in number, so small groups are not blurred.  The result is
+    clamped into [1, order_count], which only moves it toward the exact value.
     """
-    kept = (orders.filter(col("customer_id").isNotNull() & col("restaurant_id").isNotNull()
-                          & col("created_at").isNotNull()
-                          & F.coalesce(col("order_status") != F.lit("cancelled"), F.lit(False)))
-            .select("restaurant_id", F.trunc("created_at", "month").alias("month"), "customer_id"))
-    keys = ["restaurant_id", "month"]
-    sketch = kept.groupBy(*keys).agg(F.count(F.lit(1)).alias("order_count"),
-                                     F.approx_count_distinct("customer_id", rsd).alias("_approx"))
-    small = sketch.filter(col("_approx") <= exact_up_to).select(*keys)
-    exact = (kept.join(small, keys, "left_semi").select(*keys, "customer_id").distinct()
-             .groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact")))
-    return (sketch.join(exact, keys, "left")
-            .select(*keys, "order_count",
-                    F.least(F.greatest(F.coalesce(col("_exact"), col("_approx")), F.lit(1)), col("order_count"))
-                    .cast("long").alias("approx_customers")))
+    kept = orders.filter(col("customer_id").isNotNull() & col("restaurant_id").isNotNull()
+                         & col("created_at").isNotNull()
+                         & F.coalesce(col("order_status") != F.lit("cancelled"), F.lit(False)))
+    sketch = (kept.groupBy("restaurant_id", F.trunc("created_at", "month").alias("month"))
+              .agg(F.count(F.lit(1)).alias("order_count"), F.hll_sketch_agg("customer_id", F.lit(lg_k)).alias("_sketch")))
+    return sketch.select("restaurant_id", "month", "order_count", F.least(
+        F.greatest(F.hll_sketch_estimate("_sketch"), F.lit(1)), col("order_count")).cast("long").alias("approx_customers"))
 
 
 # ---------------------------------------------------------------- on-time deliveries

@@ -23,7 +23,7 @@ col = F.col
 
 def _history(t: Tables, rows: DataFrame) -> DataFrame:
     """Full history rows with new consecutive ids after the stored ones."""
-    numbered = ids.assign_ids(rows, [col("changed_at").asc(), col("order_id").asc(), col("new_status").asc()],
+    numbered = ids.assign_ids(rows, [col("changed_at").asc(), col("request_id").asc()],
                               ids.next_id(t.order_status_history, "history_id"), "history_id")
     return numbered.select([(col(f.name) if f.name in numbered.columns else F.lit(None)).cast(f.dataType).alias(f.name)
                             for f in SCHEMAS["order_status_history"].fields])

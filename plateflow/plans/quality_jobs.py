@@ -35,9 +35,10 @@ def integrity_audit(spark: SparkSession, tables_dir: str, output_dir: str | None
     details = {"constraint_violations": quality.check_constraints(tables),
                "duplicate_keys": quality.check_unique(tables),
                "orphan_references": quality.check_references(tables)}
-    folder = versions.write_version(spark, output_dir or new_run_dir(spark, "integrity_audit"), details)
-    written = {k: versions.read_output(spark, folder, k) for k in details}
-    summary = quality.integrity_summary(quality.rule_catalog(spark), written["constraint_violations"],
-                                        written["duplicate_keys"], written["orphan_references"])
-    summary.write.mode("overwrite").parquet(f"{folder}/summary")
+
+    def summarise(folder: str) -> None:
+        written = [versions.read_output(spark, folder, name) for name in details]
+        quality.integrity_summary(quality.rule_catalog(spark), *written).write.parquet(f"{folder}/summary")
+
+    folder = versions.write_version(spark, output_dir or new_run_dir(spark, "integrity_audit"), details, finish=summarise)
     return versions.read_output(spark, folder, "summary")

@@ -60,10 +60,9 @@ def export_order_documents(spark: SparkSession, tables_dir: str, output_dir: str
     docs = documents.order_documents(t.delivery_orders, t.customers, t.restaurants, t.drivers, t.addresses,
                                      t.order_items, t.menu_items, t.order_status_history)
     root = output_dir or new_run_dir(spark, "export_order_documents")
-    folder = versions.write_version(spark, root, {"documents_table": docs})
-    written = versions.read_output(spark, folder, "documents_table")
-    documents.write_documents(written, f"{folder}/documents")
-    return written
+    folder = versions.write_version(spark, root, {"documents_table": docs}, finish=lambda f: documents.write_documents(
+        versions.read_output(spark, f, "documents_table"), f"{f}/documents"))
+    return versions.read_output(spark, folder, "documents_table")
 
 
 LOAD_DOMAIN_TABLES_SQL = "\nUNION ALL\n".join(

@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoints go when nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Stream state (request ids, orders, drivers, days) lives in RocksDB on
     # the executors' disks rather than on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
@@ -88,16 +90,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 def materialize(df):
     """Write ``df`` once to the shared checkpoint folder and return the frame
-    read from it, cutting the lineage.
-
-    The frame is persisted while the checkpoint is written, so the eager
-    count and the checkpoint write share one computation instead of running
-    the plan twice; the persisted blocks are released afterwards.
-    """
-    from pyspark import StorageLevel
+    read from it, cutting the lineage."""
     checkpoint_dir(df.sparkSession)
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    return df.checkpoint(eager=True)

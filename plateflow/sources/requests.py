@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 col = F.col
 
+# Strict JSON: texts in single quotes are not JSON.
+STRICT = {"allowSingleQuotes": "false"}
+
 REQUIRED_KEYS = ["customer_id", "restaurant_id", "items", "delivery_type"]
 
 
@@ -35,7 +38,7 @@ def parse_order_requests(requests: DataFrame) -> DataFrame:
     """
     # Parsed inside a one-element array, so the parser must meet ']' right
     # after the object: trailing text after it makes the payload malformed.
-    wrapped = F.from_json(F.concat(F.lit("["), col("payload"), F.lit("]")), "array<map<string,string>>")
+    wrapped = F.from_json(F.concat(F.lit("["), col("payload"), F.lit("]")), "array<map<string,string>>", STRICT)
     m = F.when(F.size(wrapped) == 1, F.element_at(wrapped, 1))
     parsed = requests.withColumn("_m", m)
     mc = col("_m")
@@ -55,10 +58,11 @@ def parse_order_requests(requests: DataFrame) -> DataFrame:
         address_text.alias("address_text"),
         F.when(address_num == F.floor(address_num), address_num.cast("long")).alias("address_id"),
         _get(mc, "payment_method").alias("payment_method"),
-        F.coalesce(discount_text.try_cast("decimal(10,2)"), F.lit(0).cast("decimal(10,2)")).alias("discount"),
+        F.coalesce(discount_text.try_cast("decimal(30,2)"), F.lit(0).cast("decimal(30,2)")).alias("discount"),
         _get(mc, "special_instructions").alias("special_instructions"),
         _has(mc, "items").alias("has_items_key"),
-        F.from_json(_get(mc, "items"), "array<string>").alias("items"),
+        # Read from the payload itself: a text that holds an array is not an array.
+        F.when(mc.isNotNull(), F.from_json(col("payload"), "items array<string>", STRICT)["items"]).alias("items"),
     )
 
 
@@ -74,21 +78,19 @@ def explode_items(parsed: DataFrame, carry: list[str] | None = None, keep_empty:
     carry = [c for c in (carry or []) if c != "request_id"]
     explode = F.posexplode_outer if keep_empty else F.posexplode
     items = parsed.select("request_id", *carry, explode("items").alias("pos", "_raw"))
-    im = F.from_json(col("_raw"), "map<string,string>")
+    im = F.from_json(col("_raw"), "map<string,string>", STRICT)
     items = items.withColumn("_im", im)
     imc = col("_im")
     qty_text = _get(imc, "quantity")
-    qty_num = qty_text.try_cast("double")
-    finite = qty_num.isNotNull() & ~F.isnan(qty_num) & (F.abs(qty_num) < F.lit(1e15))
+    qty_num = qty_text.try_cast("decimal(38,10)")
     return items.select(
         "request_id", *carry, "pos",
         _has(imc, "item_id").alias("has_item_id"),
         _has(imc, "quantity").alias("has_quantity"),
         _get(imc, "item_id").alias("item_id"),
         qty_text.alias("quantity_text"),
-        F.when(finite, qty_num).alias("quantity_number"),
-        F.when(finite, F.when(qty_num >= 0, F.floor(qty_num)).otherwise(F.ceil(qty_num)).cast("long"))
-        .alias("quantity"),
-        F.when(finite, qty_num == F.floor(qty_num)).alias("is_whole"),
+        qty_num.alias("quantity_number"),
+        F.when(qty_num >= 0, F.floor(qty_num)).otherwise(F.ceil(qty_num)).alias("quantity"),
+        (qty_num == F.floor(qty_num)).alias("is_whole"),
         _get(imc, "customizations").alias("customizations"),
     )

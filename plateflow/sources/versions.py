@@ -12,6 +12,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_COMPLETE"
@@ -41,13 +43,17 @@ def new_version_name() -> str:
 
 
 def write_version(spark: SparkSession, root: str, outputs: dict[str, DataFrame],
-                  version: str | None = None, fmt: str = "parquet") -> str:
+                  version: str | None = None, fmt: str = "parquet",
+                  finish: Callable[[str], None] | None = None) -> str:
     """Write each output to ``root/<version>/<name>`` and mark the version
-    complete last.  Returns the version folder."""
+    complete last.  ``finish(folder)`` writes what is made from these outputs,
+    before the mark.  Returns the version folder."""
     version = version or new_version_name()
     folder = f"{root.rstrip('/')}/{version}"
     for name, df in outputs.items():
         df.write.mode("overwrite").format(fmt).save(f"{folder}/{name}")
+    if finish:
+        finish(folder)
     spark.createDataFrame([(version, len(outputs))], "version string, outputs int") \
         .coalesce(1).write.mode("overwrite").json(f"{folder}/{MARKER}")
     return folder

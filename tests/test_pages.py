@@ -65,7 +65,7 @@ def test_reach_sketch_path_on_large_groups(spark):
     for i in range(12000):
         month = (t0 + dt.timedelta(minutes=i)).replace(day=1, hour=0, minute=0).date()
         exact.setdefault(("R1" if i % 3 else "R2", month), set()).add(i % 7000)
-    got = reports.approx_restaurant_reach(orders, exact_up_to=10).collect()
+    got = reports.approx_restaurant_reach(orders).collect()
     assert len(got) == len(exact)
     for r in got:
         e = len(exact[(r.restaurant_id, r.month)])
