@@ -64,8 +64,9 @@ def override_status(spark: SparkSession, tables_dir: str, output_dir: str | None
         F.max_by("driver_id", F.struct("requested_at", "request_id")).alias("_drv"))
     orders = (orders.join(last_driver, "order_id", "left")
               .withColumn("driver_id", F.coalesce(col("_drv"), col("driver_id"))).drop("_drv"))
-    hist = acc.select("order_id", "old_status", "new_status", col("assigned_driver_id").alias("driver_id"),
-                      "requested_at")
+    asked = lifecycle.requests_of(t.order_actions, "admin_status").select("request_id", "changed_by", "reason_code", "notes")
+    hist = acc.select("request_id", "order_id", "old_status", "new_status", col("assigned_driver_id").alias("driver_id"),
+                      "requested_at").join(asked, "request_id")
     return _write(spark, "override_status", output_dir, {
         "delivery_orders": orders,
         "drivers": lifecycle.drivers_after_dispatch(t.drivers, assigned, count_delivery=True),
@@ -131,7 +132,7 @@ def complete_deliveries(spark: SparkSession, tables_dir: str, output_dir: str |
               .withColumn("driver_rating", F.when(col("_at").isNotNull(), F.coalesce(col("_rating"), col("driver_rating")))
                           .otherwise(col("driver_rating")))
               .withColumn("updated_at", F.coalesce(col("_at"), col("updated_at"))).drop("_at", "_rating"))
-    hist = acc.select("order_id", F.lit("out_for_delivery").alias("old_status"),
+    hist = acc.select("request_id", "order_id", F.lit("out_for_delivery").alias("old_status"),
                       F.lit("delivered").alias("new_status"), "driver_id", "requested_at")
     return _write(spark, "complete_deliveries", output_dir, {
         "delivery_orders": orders, "drivers": lifecycle.drivers_after_completion(t.drivers, out),
@@ -145,7 +146,7 @@ def assign_drivers(spark: SparkSession, tables_dir: str, output_dir: str | None
     t = Tables(spark, tables_dir)
     out = materialize(lifecycle.assign_drivers(t.order_actions, t.delivery_orders, t.drivers))
     acc = out.filter(col("accepted"))
-    hist = acc.select("order_id", "old_status", F.lit("out_for_delivery").alias("new_status"), "driver_id",
+    hist = acc.select("request_id", "order_id", "old_status", F.lit("out_for_delivery").alias("new_status"), "driver_id",
                       "requested_at")
     return _write(spark, "assign_drivers", output_dir, {
         "delivery_orders": lifecycle.orders_after_dispatch(t.delivery_orders, out, set_eta=True),
@@ -159,7 +160,7 @@ def auto_dispatch(spark: SparkSession, tables_dir: str, output_dir: str | None =
     t = Tables(spark, tables_dir)
     out = materialize(lifecycle.auto_dispatch(t.order_actions, t.delivery_orders, t.drivers, t.accounts))
     acc = out.filter(col("accepted"))
-    hist = acc.select("order_id", "old_status", F.lit("out_for_delivery").alias("new_status"), "driver_id",
+    hist = acc.select("request_id", "order_id", "old_status", F.lit("out_for_delivery").alias("new_status"), "driver_id",
                       "requested_at")
     return _write(spark, "auto_dispatch", output_dir, {
         "delivery_orders": lifecycle.orders_after_dispatch(t.delivery_orders, out, set_eta=False),
