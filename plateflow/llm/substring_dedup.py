@@ -100,7 +100,7 @@ def gather(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarra
 
 def _pack(columns: list[np.ndarray]) -> bytes:
     raw = [c.tobytes() for c in columns]
-    return zstandard.ZstdCompressor(level=1).compress(struct.pack(f"<{len(raw)}q", *map(len, raw)) + b"".join(raw))
+    return zstandard.ZstdCompressor(level=5).compress(struct.pack(f"<{len(raw)}q", *map(len, raw)) + b"".join(raw))
 
 
 def _unpack(blob: bytes, kinds: list[str]) -> list[np.ndarray]:
