@@ -89,13 +89,41 @@ def seed_words(items: DataFrame, similarity: float) -> list[str] | None:
     return None if None in found or len(found) > MOST_SEEDS else found
 
 
+def alignments(similarity: float) -> Column:
+    """Ways to lay an item over a document, each with the item's windows found.
+
+    A window may occur in several places, so each way starts from one of them
+    and takes the place of every other window that fits it best: only those
+    that fit exactly, those up to an item's length off, or all.  As a match
+    misses few windows, it has one of the few that occur least often."""
+    may_miss = F.floor(F.lit(1 - similarity) * F.col("total") + F.lit(1e-9)).cast("int")
+    shifts = F.transform("windows", lambda w: F.transform(w["places"], lambda p: p["position"] - w["position"]))
+    rarest = F.slice(F.array_sort(F.transform(shifts, lambda s: F.struct(F.size(s).alias("n"), s.alias("shifts")))), 1, may_miss + 1)
+    starts = F.array_distinct(F.flatten(F.transform(rarest, lambda r: r["shifts"])))
+
+    def nearest(start: Column) -> Column:
+        return F.transform("windows", lambda w: F.struct(w["words"].alias("theirs"), F.array_min(F.transform(
+            w["places"], lambda p: F.struct(F.abs(p["position"] - w["position"] - start).alias("off"), p["words"].alias("ours")))).alias("at")))
+
+    laid = F.transform(starts, nearest)
+    within = lambda most: F.transform(laid, lambda way: F.filter(way, lambda w: w["at"]["off"] <= most))
+    return F.array_distinct(F.concat(within(F.lit(0)), within(F.col("total") + WINDOW), laid))
+
+
+def _slots(window: Column) -> Column:
+    """What stands in the placeholders of a window, in the item and the document."""
+    return F.filter(F.arrays_zip(window["theirs"].alias("theirs"), window["at"]["ours"].alias("ours")),
+                    lambda pair: _is_slot(pair["theirs"]))
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Documents that hold a benchmark item: doc_id, item_id, ``share`` of the
     item's windows found, ``n_slots`` distinct placeholder values compared and
     ``reworded`` (some of them differ).
 
     An item is found if at least ``similarity`` of its windows occur in the
-    document and its placeholder values map to the document's one to one.
+    document and its placeholder values map to the document's one to one, for
+    some choice of places (see ``alignments``); the fullest one is reported.
     An item under ``WINDOW`` words is found only in a document of just these
     words.  NULL and empty texts match nothing; rows with the same doc_id
     count as one document; repeated benchmark rows count once.
@@ -104,7 +132,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
     items = items.groupBy("item_id", "window").agg(F.min(F.struct("position", F.slice("_words", F.col("position") + 1, WINDOW)
                                                                  .alias("words"))).alias("item"))
     totals = items.groupBy("item_id").agg(F.count("*").alias("total"))
-    wanted = items.groupBy("window").agg(F.collect_list(F.struct("item_id", F.col("item.words").alias("words"))).alias("items"))
+    wanted = items.groupBy("window").agg(F.collect_list(F.struct("item_id", "item.position", "item.words")).alias("items"))
     n_windows = wanted.count()
     if n_windows <= BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
@@ -115,21 +143,23 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
     reach = items.agg(F.max("item.position")).first()[0] or 0
     found = (windows(docs, "doc_id", seeds, reach + WINDOW).join(wanted, "window")
              .select("doc_id", "window", "position", F.slice("_words", F.col("position") + 1, WINDOW).alias("words"), "items"))
-    # The first place of each window in a document stands for all of them.
-    first = (found.groupBy("doc_id", "window").agg(F.min(F.struct("position", "words", "items")).alias("at"))
-             .select("doc_id", F.explode("at.items").alias("item"), F.col("at.words").alias("words")))
-    slots = F.filter(F.arrays_zip(F.col("item.words").alias("theirs"), F.col("words").alias("ours")),
-                     lambda pair: _is_slot(pair["theirs"]))
-    pairs = (first.select("doc_id", F.col("item.item_id").alias("item_id"), slots.alias("slots"))
-             .groupBy("doc_id", "item_id")
-             .agg(F.count("*").alias("matched"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")))
+    found = found.groupBy("doc_id", "window").agg(F.collect_list(F.struct("position", "words")).alias("places"),
+                                                  F.first("items").alias("items"))
+    pairs = (found.select("doc_id", F.explode("items").alias("item"), "places")
+             .groupBy("doc_id", F.col("item.item_id").alias("item_id"))
+             .agg(F.collect_list(F.struct("item.position", "item.words", "places")).alias("windows"))
+             .join(F.broadcast(totals) if n_windows <= BROADCAST_WINDOWS else totals, "item_id")
+             .where(F.size("windows") / F.col("total") >= similarity))
     theirs = F.size(F.array_distinct(F.transform("slots", lambda p: p["theirs"])))
     ours = F.size(F.array_distinct(F.transform("slots", lambda p: p["ours"])))
-    return (pairs.join(F.broadcast(totals) if n_windows <= BROADCAST_WINDOWS else totals, "item_id")
-            .withColumn("share", F.col("matched") / F.col("total"))
-            .where((F.col("share") >= similarity) & (F.size("slots") == theirs) & (theirs == ours))
-            .select("doc_id", "item_id", "share", F.size("slots").alias("n_slots"),
-                    F.exists("slots", lambda p: p["theirs"] != p["ours"]).alias("reworded")))
+    passed = (pairs.select("doc_id", "item_id", "total", F.explode(alignments(similarity)).alias("matched"))
+              .withColumn("share", F.size("matched") / F.col("total")).where(F.col("share") >= similarity)
+              .withColumn("slots", F.array_distinct(F.flatten(F.transform("matched", _slots))))
+              .where((F.size("slots") == theirs) & (theirs == ours)))
+    best = F.max(F.struct("share", F.size("slots").alias("n_slots"),
+                          (~F.exists("slots", lambda p: p["theirs"] != p["ours"])).alias("verbatim")))
+    return (passed.groupBy("doc_id", "item_id").agg(best.alias("best"))
+            .select("doc_id", "item_id", "best.share", "best.n_slots", (~F.col("best.verbatim")).alias("reworded")))
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

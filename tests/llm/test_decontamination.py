@@ -31,3 +31,15 @@ def test_short_items_and_empty_tables(spark):
     assert [(r.doc_id, r.item_id) for r in benchmark_leaks(docs(spark), bench).collect()] == [(10, 1)]
     assert benchmark_leaks(docs(spark).limit(0), bench).count() == 0
     assert benchmark_leaks(docs(spark), bench.limit(0)).count() == 0
+
+
+def test_an_earlier_likeness_does_not_hide_an_item(spark):
+    # Made-up sentences with the item's templates and other values around it.
+    before = "On Monday we heard that then Tom drove 80 km to the harbour with Karl and slept. "
+    after = " Later on Berta walked 7 miles along the windy shore before lunch."
+    edited = ITEM.replace("Anna drove", "Anna " + "as nobody had expected " * 12 + "drove")
+    texts = [before + ITEM, ITEM + after, before + FILL * 9 + ITEM + after, before + after, before * 30 + ITEM, edited]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in benchmark_leaks(df, spark.createDataFrame([(1, ITEM)], "item_id long, text string")).collect()}
+    assert set(got) == {0, 1, 2, 4, 5}
+    assert not any(r.reworded for r in got.values())
