@@ -21,24 +21,25 @@ BROADCAST_WINDOWS = 1_000_000
 # Words a document is searched for before its windows are made.
 MOST_SEEDS = 10_000
 
-WORD_BREAK = "[^\\p{L}\\p{N}\x01\x02]+"
+WORD_BREAK = "[^\\p{L}\\p{N}\x01\x02\x03]+"
 SLOT = "[\x01\x02]|\\p{N}"
 
-# Marks in front of a word that fills a placeholder.
-_NAME, _UNIT = "\x01", "\x02"
+# Marks in front of a word that fills a placeholder, or may.
+_NAME, _UNIT, _OPENER = "\x01", "\x02", "\x03"
 UNITS = ("km|m|cm|mm|miles?|feet|inch(?:es)?|kg|g|mg|tons?|pounds?|litres?|liters?|l|ml|hours?|h|minutes?|min|seconds?|s|"
          "days?|weeks?|months?|years?|percent|dollars?|euros?|cents?|usd|eur|mph|kmh|degrees?")
 
 
 def marked_text(text: Column) -> Column:
-    """A text in lower case with a mark before every name and unit.
+    """A text in lower case with a mark before every name, unit and opener.
 
-    A name is a capitalised word that does not begin a sentence; a unit
-    follows a number."""
-    text = F.replace(F.replace(F.coalesce(text, F.lit("")), F.lit(_NAME), F.lit(" ")), F.lit(_UNIT), F.lit(" "))
+    A name is a capitalised word that does not begin a sentence or line; one
+    that does is an opener, a name or not.  A unit follows a number."""
+    text = F.translate(F.coalesce(text, F.lit("")), _NAME + _UNIT + _OPENER, "   ")
     units = F.regexp_replace(text, rf"(?<=\p{{N}})\s?(?i:({UNITS}))(?![\p{{L}}\p{{N}}])", f" {_UNIT}$1")
     text = F.when(text.rlike(r"\p{N}"), units).otherwise(text)
-    return F.lower(F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},;:] )(?=\p{Lu}\p{Ll})", _NAME))
+    text = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},;:] )(?=\p{Lu}\p{Ll})", _NAME)
+    return F.lower(F.regexp_replace(text, rf"(?<![\p{{L}}\p{{N}}{_NAME}{_UNIT}])(?=\p{{Lu}}\p{{Ll}})", _OPENER))
 
 
 def _is_slot(word: Column) -> Column:
@@ -46,30 +47,41 @@ def _is_slot(word: Column) -> Column:
 
 
 def template(word: Column) -> Column:
-    """A marked word, or the placeholder it fills."""
-    return F.when(word.startswith(_NAME), F.lit("<name>")).when(word.startswith(_UNIT), F.lit("<unit>")).otherwise(
+    """A marked word, or the placeholder it fills; an opener stays a word."""
+    return F.when(word.startswith(_OPENER), F.substring(word, 2, 1 << 30)).when(word.startswith(_NAME), F.lit("<name>")).when(word.startswith(_UNIT), F.lit("<unit>")).otherwise(
         F.regexp_replace(word, r"\p{N}+", "<number>"))
 
 
 def windows(texts: DataFrame, key: str, seeds: list[str] | None = None, reach: int = 0) -> DataFrame:
     """One row (key, words, position, window hash) for each run of ``WINDOW``
     template words; a shorter text is one run, a text without words has none.
+    ``as_names`` is the hash with openers taken for names, NULL without openers.
     With ``seeds``, only the runs within ``reach`` words of one of them."""
     words = texts.select(key, marked_text(F.col("text")).alias("_text"))
     words = words.select(key, F.array_remove(F.split("_text", WORD_BREAK), "").alias("_words"), "_text")
-    t = F.when(F.col("_text").rlike(SLOT), F.transform("_words", template)).otherwise(F.col("_words"))
+    t = F.when(F.col("_text").rlike(f"{SLOT}|{_OPENER}"), F.transform("_words", template)).otherwise(F.col("_words"))
     words = words.where(F.size("_words") > 0).select(key, "_words", t.alias("_template"))
+    words = words.withColumn("_named", F.transform("_words", lambda w, i: F.when(w.startswith(_OPENER), F.lit("<name>"))
+                                                   .otherwise(F.get("_template", i))))
     t, last = F.col("_template"), F.greatest(F.size("_template") - WINDOW, F.lit(0))
     starts = F.sequence(F.lit(0), last)
     if seeds is not None:
-        near = F.filter(F.transform("_words", lambda w, i: F.when(w.isin(seeds), i)), lambda i: i.isNotNull())
+        marked = seeds + [_OPENER + seed for seed in seeds]
+        near = F.filter(F.transform("_words", lambda w, i: F.when(w.isin(marked), i)), lambda i: i.isNotNull())
         starts = F.array_distinct(F.flatten(F.transform(near, lambda i: F.sequence(
             F.least(F.greatest(i - reach, F.lit(0)), last), F.least(i + reach, last)))))
-    run = lambda i: F.xxhash64(*[F.get(t, i + k) for k in range(WINDOW)])
-    runs = F.transform(starts, lambda i: F.struct(i.alias("position"), run(i).alias("window")))
+    run = lambda of, i: F.xxhash64(*[F.get(of, i + k) for k in range(WINDOW)])
+    runs = F.transform(starts, lambda i: F.struct(i.alias("position"), run(t, i).alias("window"),
+                                               F.nullif(run(F.col("_named"), i), run(t, i)).alias("as_names")))
     return words.select(key, "_words", F.inline(runs))
 
 
+def either_way(runs: DataFrame) -> DataFrame:
+    """Runs under their hash and, with an opener, also under that of a name."""
+    both = F.array_compact(F.array("window", "as_names"))
+    return runs.withColumn("window", F.explode(both)).drop("as_names")
+
+
 def seed_words(items: DataFrame, similarity: float) -> list[str] | None:
     """Words of which every document that holds an item has at least one.
 
@@ -111,9 +123,13 @@ def alignments(similarity: float) -> Column:
 
 
 def _slots(window: Column) -> Column:
-    """What stands in the placeholders of a window, in the item and the document."""
-    return F.filter(F.arrays_zip(window["theirs"].alias("theirs"), window["at"]["ours"].alias("ours")),
-                    lambda pair: _is_slot(pair["theirs"]))
+    """What stands in the placeholders of a window, in the item and the document.
+    An item's openers are left out: most are no names and may change freely."""
+    plain = lambda words: F.transform(words, lambda w: F.ltrim(w, F.lit(_NAME + _UNIT + _OPENER)))
+    pairs = F.arrays_zip(window["theirs"].alias("marked"), plain(window["theirs"]).alias("theirs"),
+                         plain(window["at"]["ours"]).alias("ours"))
+    return F.transform(F.filter(pairs, lambda p: _is_slot(p["marked"])),
+                       lambda p: F.struct(p["theirs"].alias("theirs"), p["ours"].alias("ours")))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -130,9 +146,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
     """
     items = windows(benchmark.select("item_id", "text").distinct(), "item_id")
     items = items.groupBy("item_id", "window").agg(F.min(F.struct("position", F.slice("_words", F.col("position") + 1, WINDOW)
-                                                                 .alias("words"))).alias("item"))
+                                                                 .alias("words"), "as_names")).alias("item"))
     totals = items.groupBy("item_id").agg(F.count("*").alias("total"))
-    wanted = items.groupBy("window").agg(F.collect_list(F.struct("item_id", "item.position", "item.words")).alias("items"))
+    wanted = either_way(items.withColumn("as_names", F.col("item.as_names"))).groupBy("window").agg(F.collect_list(F.struct("item_id", "item.position", "item.words")).alias("items"))
     n_windows = wanted.count()
     if n_windows <= BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
@@ -141,11 +157,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
         words = F.split(F.lower("text"), r"[^\p{L}\p{N}]+")
         docs = docs.where(F.exists(words, lambda w: w.isin(seeds)))
     reach = items.agg(F.max("item.position")).first()[0] or 0
-    found = (windows(docs, "doc_id", seeds, reach + WINDOW).join(wanted, "window")
+    found = (either_way(windows(docs, "doc_id", seeds, reach + WINDOW)).join(wanted, "window")
              .select("doc_id", "window", "position", F.slice("_words", F.col("position") + 1, WINDOW).alias("words"), "items"))
     found = found.groupBy("doc_id", "window").agg(F.collect_list(F.struct("position", "words")).alias("places"),
                                                   F.first("items").alias("items"))
     pairs = (found.select("doc_id", F.explode("items").alias("item"), "places")
+             .groupBy("doc_id", "item").agg(F.flatten(F.collect_list("places")).alias("places"))
              .groupBy("doc_id", F.col("item.item_id").alias("item_id"))
              .agg(F.collect_list(F.struct("item.position", "item.words", "places")).alias("windows"))
              .join(F.broadcast(totals) if n_windows <= BROADCAST_WINDOWS else totals, "item_id")

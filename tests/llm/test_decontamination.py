@@ -43,3 +43,13 @@ def test_an_earlier_likeness_does_not_hide_an_item(spark):
     got = {r.doc_id: r for r in benchmark_leaks(df, spark.createDataFrame([(1, ITEM)], "item_id long, text string")).collect()}
     assert set(got) == {0, 1, 2, 4, 5}
     assert not any(r.reworded for r in got.values())
+
+
+def test_names_that_open_sentences_may_change(spark):
+    # A made-up question with other people, and the same in other letters.
+    item = "Two friends share fruit. Tom gives Anna 3 apples. Mary takes 5 pears from the basket. How many pieces are left?"
+    other = item.replace("Tom", "Karl").replace("Anna", "Berta").replace("Mary", "Lena")
+    texts = [FILL + other, other.replace("fruit. Karl", "fruit, Karl"), item.replace("Tom", "tom").replace("Mary", "mary"), FILL]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert sorted(r.doc_id for r in benchmark_leaks(df, bench).collect()) == [0, 1, 2]
