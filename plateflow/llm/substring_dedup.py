@@ -195,6 +195,9 @@ def repeated_ranges(blobs: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndar
     side = (LENGTH - GRAM + 1) // 2
     shared = _is_shared(_hash_bytes(text, gram, GRAM + side), ids, size - offset >= GRAM + side)
     shared |= _is_shared(_hash_bytes(text, gram - side, GRAM + side), ids, offset >= side)
+    # Where a gram recurs, some strings of a piece hold only a later place of it
+    # than the one judged above, so all pieces with that gram stay.
+    shared |= np.isin(key, key[count - 1 > offset])
     order = np.flatnonzero(shared)
     order = order[np.argsort(key[order], kind="stable")]
     lengths = np.diff(np.flatnonzero(np.diff(key[order], prepend=~key[order[:1]])), append=len(order))

@@ -72,3 +72,21 @@ def test_cleaned_documents_and_empty_tables(spark):
     assert got == {1: line + "one", 2: "two é", 4: None, None: line}
     assert substring_dedup.remove_repeats(docs).columns == docs.columns
     assert substring_dedup.summarise_repeats(docs.limit(0)).count() == 0
+
+
+def found_in_one_shard(docs):
+    """Bytes (document, position) that go, without Spark."""
+    rows = [r for b in substring_dedup._deal([d for d, _ in docs], [t.encode() for _, t in docs], 1) for r in b.to_pylist()]
+    ranges = zip(*(c.tolist() for c in substring_dedup.repeated_ranges([r["pieces"] for r in rows])))
+    return {(d, i) for d, a, b in ranges for i in range(a, b)}
+
+
+def test_phrases_repeated_at_short_distance():
+    rng = random.Random(3)
+    word = lambda n: "".join(rng.choice("abcdefghij") for _ in range(n))
+    for _ in range(300):
+        phrase, end = " for the " + word(rng.randrange(4, 9)) + ",", word(rng.randrange(15, 50))
+        docs = [(1, word(40) + phrase * rng.randrange(1, 5) + end), (2, word(40) + phrase * rng.randrange(1, 5) + end + word(20))]
+        earlier = {docs[0][1][i:i + 50] for i in range(len(docs[0][1]) - 49)}
+        text = docs[1][1]
+        assert found_in_one_shard(docs) == {(2, j) for i in range(len(text) - 49) if text[i:i + 50] in earlier for j in range(i, i + 50)}
