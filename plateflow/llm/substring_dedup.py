@@ -6,6 +6,10 @@ shard of text.  Which strings meet in a shard is decided by their contents:
 a string belongs to the smallest hash among its short grams, so equal strings
 from all documents meet, and neighbouring strings mostly stay together in one
 piece of text.
+
+Grams that many documents have decide only where a string has no other, so
+text around a common passage is spread by what differs.  What is left inside
+the passage are equal pieces, of which a task passes on the earliest only.
 """
 
 from __future__ import annotations
@@ -31,8 +35,14 @@ SHARD_BYTES = 8 << 20  # document text per shard, on average
 BATCH_BYTES = 16 << 20  # text a task cuts into pieces at a time
 CUT_BYTES = 1 << 18
 ARRAY_BYTES = 2 << 20  # text per suffix array, unless one gram has more
-
-_SHARD = pa.schema([("shard", pa.int64()), ("pieces", pa.binary())])
+SAMPLE_BYTES = 2 << 20  # text searched for common grams, or SAMPLE_SHARE of all if that is more
+SAMPLE_SHARE = 1 / 8192
+COMMON_IN = 8  # documents of the sample that have a common gram
+MOST_COMMON = 100_000
+COMMON_BITS = 20  # leading bits of a hash by which common grams are known
+SEEN_PIECES = 100_000  # pieces of common grams a task remembers
+
+_SHARD = pa.schema([("shard", pa.int64()), ("pieces", pa.binary()), ("known", pa.binary())])
 _RANGES = pa.schema([("doc_id", pa.int64()), ("from", pa.int64()), ("to", pa.int64())])
 
 
@@ -52,16 +62,19 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - width + size], values[width - size:]) if size < width else values
 
 
-def cut_pieces(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+def cut_pieces(texts: list[bytes], common: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """Pieces of all strings of ``LENGTH`` bytes in ``texts``: document number,
     start in the document, number of strings, offset of the deciding gram, its
-    hash, start in the joined text, and the joined text."""
+    hash, start in the joined text, and the joined text.  The hash has its top
+    bit set for grams in ``common`` (by their leading bits)."""
     text = np.frombuffer(b"".join(texts) + bytes(8), np.uint8)
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     begins = np.cumsum(sizes) - sizes
     if len(text) - 8 < LENGTH:
         return tuple(np.zeros(0, np.int64) for _ in range(6)) + (text,)
     hashes = gram_hashes(words_at(text))
+    if common is not None:
+        hashes = hashes >> np.uint64(1) | common[hashes >> np.uint64(64 - COMMON_BITS)].astype(np.uint64) << np.uint64(63)
     least = _sliding_min(hashes, LENGTH - GRAM + 1)[:len(text) - 8 - LENGTH + 1]
     inside = np.zeros(len(least) + 1, np.int8)
     long = sizes >= LENGTH
@@ -112,13 +125,37 @@ def _unpack(blob: bytes, kinds: list[str]) -> list[np.ndarray]:
     return columns
 
 
-def _deal(ids: list[int], texts: list[bytes], shards: int) -> Iterator[pa.RecordBatch]:
-    """Pieces of some documents, packed by shard."""
-    held, a, size = [], 0, 0
+def _is_known(owners: np.ndarray, starts: np.ndarray, sizes: np.ndarray, text: bytes, seen: dict[bytes, int]) -> np.ndarray:
+    """Whether a piece equals one of an earlier document in ``seen``, which
+    takes up the others."""
+    known = np.zeros(len(owners), bool)
+    for i, (owner, start, size) in enumerate(zip(owners.tolist(), starts.tolist(), sizes.tolist())):
+        piece = text[start:start + size]
+        known[i] = seen.get(piece, owner) < owner
+        if not known[i]:
+            if len(seen) >= SEEN_PIECES:
+                seen.clear()
+            seen[piece] = owner
+    return known
+
+
+def _deal(ids: list[int], texts: list[bytes], shards: int, common: np.ndarray | None = None,
+          seen: dict[bytes, int] | None = None) -> Iterator[pa.RecordBatch]:
+    """Pieces of some documents, packed by shard, and the ranges (doc_id, from,
+    to) that are known to go by pieces in ``seen``."""
+    held, ranges, a, size = [], [], 0, 0
     for b, text in enumerate(texts, 1):  # cut in blocks that fit the processor's cache
         size += len(text)
         if size > CUT_BYTES or b == len(texts):
-            doc, start, count, offset, key, at, joined = cut_pieces(texts[a:b])
+            doc, start, count, offset, key, at, joined = cut_pieces(texts[a:b], common)
+            if common is not None:
+                often = np.flatnonzero(key >> np.uint64(63))
+                owner, length = np.array(ids[a:b], np.int64)[doc[often]], count[often] + LENGTH - 1
+                known = _is_known(owner, at[often], length, joined.tobytes(), seen)
+                ranges.append((owner[known], start[often][known], (start[often] + length)[known]))
+                left = np.ones(len(doc), bool)
+                left[often[known]] = False
+                doc, start, count, offset, key, at = (c[left] for c in (doc, start, count, offset, key, at))
             order = np.argsort(key % np.uint64(shards), kind="stable")
             lengths = count[order] + LENGTH - 1
             shard = (key[order] % np.uint64(shards)).astype(np.int64)
@@ -134,7 +171,9 @@ def _deal(ids: list[int], texts: list[bytes], shards: int) -> Iterator[pa.Record
     rows = []
     for shard, pieces in groupby(held, key=lambda piece: piece[0]):
         owner, *rest = (np.concatenate(c) for c in list(zip(*pieces))[1:])
-        rows.append((shard, _pack([np.diff(owner, prepend=0), *rest])))
+        rows.append((shard, _pack([np.diff(owner, prepend=0), *rest]), None))
+    if any(len(r[0]) for r in ranges):
+        rows.append((ids[0] % shards, None, _pack([np.concatenate(c).astype(np.int64) for c in zip(*ranges)])))
     if rows:
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _SHARD)], schema=_SHARD)
 
@@ -233,13 +272,35 @@ def repeated_ranges(blobs: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndar
     return tuple(np.concatenate(c) for c in zip(*found))
 
 
+def common_grams(docs: DataFrame, size: int) -> np.ndarray:
+    """Leading bits of the hashes of grams that many documents have, as flags.
+    They come from a sample; they decide where strings meet, not what is found."""
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column(0).cast(pa.binary()).to_pylist():
+                hashes = np.unique(gram_hashes(words_at(np.frombuffer(text, np.uint8)))[:len(text) - GRAM + 1])
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["gram"])
+
+    every = int(size // max(SAMPLE_BYTES, size * SAMPLE_SHARE)) + 1
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("text")
+    counts = sample.mapInArrow(grams, "gram bigint").groupBy("gram").count().where(F.col("count") >= COMMON_IN)
+    found = counts.orderBy(F.desc("count"), "gram").limit(MOST_COMMON).select("gram").toArrow().column("gram").to_numpy()
+    common = np.zeros(1 << COMMON_BITS, bool)
+    common[found.astype(np.int64).view(np.uint64) >> np.uint64(64 - COMMON_BITS)] = True
+    return common
+
+
 def earlier_ranges(docs: DataFrame) -> DataFrame:
     """Byte ranges (doc_id, from, to) of the texts that occur in a document with
     a smaller id; ranges of one document may overlap."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = size // SHARD_BYTES + 1
+    long = docs.select(F.col("doc_id").cast("bigint"), "text").where(
+        (F.octet_length("text") >= LENGTH) & F.col("doc_id").isNotNull())
+    flags = np.packbits(common_grams(long, size))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, seen = np.unpackbits(flags).astype(bool), {}
         ids, texts, held = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
@@ -247,16 +308,16 @@ def earlier_ranges(docs: DataFrame) -> DataFrame:
                 texts.append(text.as_py())
                 held += len(texts[-1])
                 if held > BATCH_BYTES:
-                    yield from _deal(ids, texts, shards)
+                    yield from _deal(ids, texts, shards, common, seen)
                     ids, texts, held = [], [], 0
-        yield from _deal(ids, texts, shards)
+        yield from _deal(ids, texts, shards, common, seen)
 
     def search(shard: pa.Table) -> pa.Table:
-        return pa.table([pa.array(c) for c in repeated_ranges(shard.column("pieces").to_pylist())], schema=_RANGES)
+        pieces, known = (shard.column(c).drop_null().to_pylist() for c in ("pieces", "known"))
+        found = [_unpack(blob, ["<i8"] * 3) for blob in known] + ([repeated_ranges(pieces)] if pieces else [])
+        return pa.table([pa.array(np.concatenate(c)) for c in zip(*found)], schema=_RANGES)
 
-    long = docs.select(F.col("doc_id").cast("bigint"), "text").where(
-        (F.octet_length("text") >= LENGTH) & F.col("doc_id").isNotNull())
-    return (long.mapInArrow(deal, "shard bigint, pieces binary").groupBy("shard")
+    return (long.mapInArrow(deal, "shard bigint, pieces binary, known binary").groupBy("shard")
             .applyInArrow(search, "doc_id bigint, `from` bigint, `to` bigint"))
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -90,3 +91,26 @@ def test_phrases_repeated_at_short_distance():
         earlier = {docs[0][1][i:i + 50] for i in range(len(docs[0][1]) - 49)}
         text = docs[1][1]
         assert found_in_one_shard(docs) == {(2, j) for i in range(len(text) - 49) if text[i:i + 50] in earlier for j in range(i, i + 50)}
+
+
+def test_common_passages_are_spread(spark):
+    rng = random.Random(4)
+    word = lambda n: "".join(rng.choice("abcdefghij ") for _ in range(n))
+    passage, copy = word(300), word(700)
+    docs = [(i, copy if i % 3 == 0 else word(200) + passage + word(200)) for i in range(900)]
+    rng.shuffle(docs)
+    df = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    assert sorted(tuple(r) for r in substring_dedup.summarise_repeats(df).collect()) == expected(docs)
+
+    def largest(common):
+        """Pieces that meet by one gram."""
+        grams = Counter()
+        for batch in substring_dedup._deal([d for d, _ in docs], [t.encode() for _, t in docs], 1, common, {}):
+            for blob in batch.column("pieces").drop_null().to_pylist():
+                _, _, count, offset, text = substring_dedup._unpack(blob, ["<i8", "<i4", "u1", "u1", "u1"])
+                at = np.cumsum(count.astype(int) + 49) - count - 49 + offset
+                grams.update(text[a:a + 12].tobytes() for a in at.tolist())
+        return max(grams.values())
+
+    assert largest(None) >= 600
+    assert largest(substring_dedup.common_grams(df, 700 * len(docs))) < 100
