@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from . import (decontamination, html_extraction, packing, quality_classifier, quality_rules, sharding, simhash,
-               substring_dedup, token_counts, url_filter)
+from . import (decontamination, html_extraction, packing, quality_classifier, quality_rules, ranked_search, sharding,
+               simhash, substring_dedup, token_counts, url_filter, whitening)
 from .common import read_table
 
 SHARDS = 24
@@ -73,3 +74,14 @@ def summarise_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFra
 def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page."""
     return html_extraction.extract_main_text(read_table(spark, tables_dir, "pages"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings on their four main components, with equal variance on each."""
+    whitened = whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def search_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    return ranked_search.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

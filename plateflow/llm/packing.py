@@ -49,11 +49,17 @@ class TokenIds:
         self.special = {t["content"]: np.uint32(t["id"]).tobytes() for t in stored.get("added_tokens", [])}
         for content in self.special:
             ranks.pop(content.encode(), None)
+        self.ranks = ranks
         encode = tiktoken.Encoding("words", pat_str=WORD.pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.parts = Memory(lambda part: np.array(encode(part), "<u4").tobytes(), 300_000)
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") \
             if self.special else None
 
+    def bytes_by_id(self) -> dict[int, bytes]:
+        """UTF-8 bytes that each id stands for, special ones included."""
+        special = {int.from_bytes(i, "little"): content.encode() for content, i in self.special.items()}
+        return {i: token for token, i in self.ranks.items()} | special
+
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
