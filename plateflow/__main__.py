@@ -14,12 +14,12 @@ import argparse
 import inspect
 import sys
 
-from .operators import intake, lifecycle, listings, master_data, quality, reports, views
-from .plans import (intake_jobs, jobs, learning_jobs, lifecycle_jobs, master_jobs, pages, quality_jobs, source_jobs,
-                    stream_jobs)
+from .operators import books, demand, intake, lifecycle, listings, master_data, places, quality, reports, views
+from .plans import (intake_jobs, jobs, learning_jobs, lifecycle_jobs, master_jobs, pages, planning_jobs,
+                    quality_jobs, source_jobs, stream_jobs)
 
 MODULES = [jobs, intake_jobs, lifecycle_jobs, master_jobs, quality_jobs, source_jobs, stream_jobs, pages,
-           learning_jobs]
+           learning_jobs, planning_jobs]
 
 
 def available_jobs() -> dict:
@@ -35,7 +35,7 @@ def available_jobs() -> dict:
     return found
 
 
-OPERATOR_MODULES = [reports, listings, views, intake, lifecycle, master_data, quality]
+OPERATOR_MODULES = [reports, listings, views, intake, lifecycle, master_data, quality, places, demand, books]
 
 
 def describe(name: str, fn) -> str:
