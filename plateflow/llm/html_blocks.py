@@ -12,7 +12,6 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"""|<(/?)([a-z][\w:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-z][\w:-]*)([^>]*)>|([^<]+|<)""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-MAIN_MARK = "data-main"  # set on the main parts of training pages
 
 # Elements that do not end a block.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
@@ -27,9 +26,12 @@ class Block:
     linked: float  # share of its characters inside links
 
 
-def read_blocks(page: str | None) -> list[Block]:
+def read_blocks(page: str | None, mark: str | None = None) -> list[Block]:
     """Blocks of a page in order.  White space in a block is one space and
-    character references are decoded; blocks without text are left out."""
+    character references are decoded; blocks without text are left out.  With
+    ``mark``, the value of that attribute ends an element's part of the path,
+    as ``*value``; training pages carry one."""
+    marked = re.compile(rf'\b{re.escape(mark)}="([^"]*)"') if mark else None
     blocks: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
     open_count: dict[str, int] = {}
@@ -76,8 +78,8 @@ def read_blocks(page: str | None) -> list[Block]:
             attributes = m[4] or m[7] or ""
             names = [f"{tag}", *(f".{w.lower()}" for found in _NAMES.findall(attributes)
                                  for w in re.split(r"[\s_-]+", "".join(found)) if w)] if attributes else [tag]
-            if MAIN_MARK in attributes:
-                names.append("*" + attributes.split(MAIN_MARK + '="')[1][0])
+            if marked and (found := marked.search(attributes)):
+                names.append("*" + found[1])
             stack.append((tag, tuple(names)))
             open_count[tag] = open_count.get(tag, 0) + 1
     end_block()

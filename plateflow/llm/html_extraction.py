@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .html_blocks import Block, read_blocks
-from .training_pages import made_up_page
+from .training_pages import MAIN_MARK, made_up_page
 
-PATH_SIZE, WORD_SIZE, MEASURES, HIDDEN = 96, 16, 5, 16
+PATH_SIZE, WORD_SIZE, MEASURES, HIDDEN = 256, 64, 5, 16
 SIZE = PATH_SIZE + WORD_SIZE + MEASURES
 SAMPLE_PAGES = 200  # pages whose words fill the training pages, at most
 SAMPLE_WORDS = 50_000
@@ -44,8 +44,8 @@ def block_vectors(blocks: list[Block]) -> np.ndarray:
             at = paths[block.path] = [_bucket(n, PATH_SIZE) for n in block.path if n[0] != "*"]
         row[at] = 1
         words = block.text.split(" ")
-        for word in words[:8] + words[-8:]:  # how a block begins and ends says what kind it is
-            row[PATH_SIZE + _bucket(word.lower(), WORD_SIZE)] += 1 / 16
+        hashed = np.fromiter((_bucket(w, WORD_SIZE) for w in block.text.lower().split(" ")), np.int64)
+        row[PATH_SIZE:PATH_SIZE + WORD_SIZE] = np.bincount(hashed, minlength=WORD_SIZE) / (len(hashed) + 4)
         row[-MEASURES:] = (np.log1p(len(words)) / 4, block.linked, block.text[-1] in ".!?:", "©" in block.text, 1)
     return rows
 
@@ -146,7 +146,7 @@ def train_labeller(words: list[str], seed: int = 1) -> BlockLabeller:
     rng, model = random.Random(seed), BlockLabeller(seed)
     pages = []
     for _ in range(TRAINING_PAGES):
-        blocks = read_blocks(made_up_page(words, rng))
+        blocks = read_blocks(made_up_page(words, rng), MAIN_MARK)
         marks = [[n for n in b.path if n[0] == "*"] for b in blocks]
         pages.append((block_vectors(blocks), np.array([bool(m) and m[-1] == "*1" for m in marks], np.float32)))
     pages = sorted((p for p in pages if len(p[0])), key=lambda p: len(p[0]))

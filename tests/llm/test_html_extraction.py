@@ -7,7 +7,7 @@ import pytest
 
 from plateflow.llm.html_blocks import read_blocks
 from plateflow.llm.html_extraction import BlockLabeller, block_vectors, extract_main_text, train_labeller
-from plateflow.llm.training_pages import made_up_page
+from plateflow.llm.training_pages import MAIN_MARK, made_up_page
 
 WORDS = ("the quick brown fox jumps over a lazy dog. " * 20 + "und der kleine Hund läuft schnell nach Hause, wo er schläft. " * 20).split(" ")
 
@@ -52,7 +52,7 @@ def test_gradients_equal_differences():
 def test_blocks_of_unseen_pages_are_told_apart(model):
     rng, right, total = random.Random(77), 0, 0
     for _ in range(150):
-        blocks = read_blocks(made_up_page(WORDS, rng))
+        blocks = read_blocks(made_up_page(WORDS, rng), MAIN_MARK)
         want = [[n for n in b.path if n[0] == "*"][-1:] == ["*1"] for b in blocks]
         right += (model.label([block_vectors(blocks)])[0] == want).sum()
         total += len(want)
@@ -70,3 +70,34 @@ def test_page_rows(spark, model):
     assert got[0] == (1, "u", "Head Text here.", 15) and got[1] == (2, "u", "", 0) and got[2] == (3, "u", "", 0)
     assert got[3][2] == " ".join(f"Paragraph {i} tells & shows." for i in range(3000)) and len(got) == 5
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_pages_may_use_the_attributes_of_training_pages(spark, model):
+    article = "<p>First part of the story.</p><p>Second part of it, which is longer than the first.</p>"
+    pages = [f"<body><nav><a href=/>Home</a></nav><article {mark}>{article}</article><footer>&copy; site</footer></body>"
+             for mark in ('data-main-image="x.jpg"', "data-main='0'", "data-main", 'data-main="', 'data-main=""', "")]
+    df = spark.createDataFrame([(i, "u", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_main_text(df, model).collect()}
+    want = "First part of the story. Second part of it, which is longer than the first."
+    assert [got[i] for i in (0, 1, 2, 4, 5)] == [want] * 5 and len(got) == 6
+
+
+def test_every_word_of_a_block_counts():
+    middle = " ".join(["word"] * 20 + ["cookies"] * 5 + ["word"] * 20)
+    a, b = (block_vectors(read_blocks(f"<p>{t}</p>"))[0] for t in (middle, middle.replace("cookies", "word")))
+    assert (a != b).any()
+
+
+def test_hand_made_pages_give_the_expected_text(spark, model):
+    # Pages made up for the test, each with the text a reader would call the article.
+    story = "It rained for three days. Then the river rose &amp; the bridge closed."
+    cases = [
+        (f"<html><body><div class='menu'><a href=/a>Home</a> <a href=/b>News</a></div><div class='content'><h1>Flood</h1><p>{story}</p>"
+         "<ul><li>Stay inside.</li></ul></div><div id='comments'><p>Thanks for the report! Reply</p></div></body></html>",
+         "Flood It rained for three days. Then the river rose & the bridge closed. Stay inside."),
+        (f"<body><header>Town paper</header><main><h2>Flood</h2><p>{story}</p></main><aside><p>Related articles</p></aside>"
+         "<form><label>Email</label><button>Subscribe</button></form></body>",
+         "Flood It rained for three days. Then the river rose & the bridge closed."),
+    ]
+    df = spark.createDataFrame([(i, "u", page) for i, (page, _) in enumerate(cases)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_main_text(df, model).collect()} == {i: text for i, (_, text) in enumerate(cases)}
