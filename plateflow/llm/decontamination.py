@@ -18,8 +18,9 @@ SIMILARITY = 0.8
 # a few short words each); a larger benchmark is joined by a shuffle.
 BROADCAST_WINDOWS = 1_000_000
 
-# Words a document is searched for before its windows are made.
-MOST_SEEDS = 10_000
+# Words, and windows around them, that documents are searched for before all
+# their windows are made; a larger benchmark goes without that step.
+MOST_SEEDS = 20_000
 
 WORD_BREAK = "[^\\p{L}\\p{N}\x01\x02\x03]+"
 SLOT = "[\x01\x02]|\\p{N}"
@@ -52,11 +53,12 @@ def template(word: Column) -> Column:
         F.regexp_replace(word, r"\p{N}+", "<number>"))
 
 
-def windows(texts: DataFrame, key: str, seeds: list[str] | None = None, reach: int = 0) -> DataFrame:
+def windows(texts: DataFrame, key: str, seeds: list[str] | None = None, wanted: list[int] | None = None) -> DataFrame:
     """One row (key, words, position, window hash) for each run of ``WINDOW``
     template words; a shorter text is one run, a text without words has none.
     ``as_names`` is the hash with openers taken for names, NULL without openers.
-    With ``seeds``, only the runs within ``reach`` words of one of them."""
+    With ``seeds``, only of texts in which a run that holds one of these words
+    has a hash in ``wanted``."""
     words = texts.select(key, marked_text(F.col("text")).alias("_text"))
     words = words.select(key, F.array_remove(F.split("_text", WORD_BREAK), "").alias("_words"), "_text")
     t = F.when(F.col("_text").rlike(f"{SLOT}|{_OPENER}"), F.transform("_words", template)).otherwise(F.col("_words"))
@@ -64,15 +66,20 @@ def windows(texts: DataFrame, key: str, seeds: list[str] | None = None, reach: i
     words = words.withColumn("_named", F.transform("_words", lambda w, i: F.when(w.startswith(_OPENER), F.lit("<name>"))
                                                    .otherwise(F.get("_template", i))))
     t, last = F.col("_template"), F.greatest(F.size("_template") - WINDOW, F.lit(0))
-    starts = F.sequence(F.lit(0), last)
+    run = lambda of, i: F.xxhash64(*[F.get(of, i + k) for k in range(WINDOW)])
+    every = F.sequence(F.lit(0), last)
     if seeds is not None:
         marked = seeds + [_OPENER + seed for seed in seeds]
         near = F.filter(F.transform("_words", lambda w, i: F.when(w.isin(marked), i)), lambda i: i.isNotNull())
         starts = F.array_distinct(F.flatten(F.transform(near, lambda i: F.sequence(
-            F.least(F.greatest(i - reach, F.lit(0)), last), F.least(i + reach, last)))))
-    run = lambda of, i: F.xxhash64(*[F.get(of, i + k) for k in range(WINDOW)])
-    runs = F.transform(starts, lambda i: F.struct(i.alias("position"), run(t, i).alias("window"),
-                                               F.nullif(run(F.col("_named"), i), run(t, i)).alias("as_names")))
+            F.least(F.greatest(i - WINDOW + 1, F.lit(0)), last), F.least(i, last)))))
+        hashes = F.flatten(F.transform(starts, lambda i: F.array(run(t, i), run(F.col("_named"), i))))
+        listed = ",".join(f"{h}L" for h in wanted) or "NULL"
+        # No filter: it would be moved below the columns it needs and repeat their work for every word.
+        words = words.withColumn("_near", hashes)
+        every = F.when(F.expr(f"exists(_near, h -> h IN ({listed}))"), every)
+    runs = F.transform(every, lambda i: F.struct(
+        i.alias("position"), run(t, i).alias("window"), F.nullif(run(F.col("_named"), i), run(t, i)).alias("as_names")))
     return words.select(key, "_words", F.inline(runs))
 
 
@@ -83,7 +90,8 @@ def either_way(runs: DataFrame) -> DataFrame:
 
 
 def seed_words(items: DataFrame, similarity: float) -> list[str] | None:
-    """Words of which every document that holds an item has at least one.
+    """Words of which every document that holds an item has at least one, in
+    one of the item's windows.
 
     Too few windows of an item may be missing from such a document to miss all
     windows around its longest words.  So each item gives as many of its
@@ -156,8 +164,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
     if seeds is not None:
         words = F.split(F.lower("text"), r"[^\p{L}\p{N}]+")
         docs = docs.where(F.exists(words, lambda w: w.isin(seeds)))
-    reach = items.agg(F.max("item.position")).first()[0] or 0
-    found = (either_way(windows(docs, "doc_id", seeds, reach + WINDOW)).join(wanted, "window")
+    hashes = [r.window for r in wanted.select("window").limit(MOST_SEEDS + 1).collect()] if seeds is not None else []
+    if len(hashes) > MOST_SEEDS:
+        seeds = None
+    found = (either_way(windows(docs, "doc_id", seeds, hashes)).join(wanted, "window")
              .select("doc_id", "window", "position", F.slice("_words", F.col("position") + 1, WINDOW).alias("words"), "items"))
     found = found.groupBy("doc_id", "window").agg(F.collect_list(F.struct("position", "words")).alias("places"),
                                                   F.first("items").alias("items"))

@@ -1,5 +1,9 @@
 """Benchmark items in documents: whole, re-parameterised, and look-alikes."""
 
+import random
+
+import pytest
+
 from plateflow.llm.decontamination import benchmark_leaks, remove_leaks
 
 # Made-up questions and documents.
@@ -53,3 +57,40 @@ def test_names_that_open_sentences_may_change(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     bench = spark.createDataFrame([(1, item)], "item_id long, text string")
     assert sorted(r.doc_id for r in benchmark_leaks(df, bench).collect()) == [0, 1, 2]
+
+
+# A made-up item of 40 plain words, and as many others as a test asks for.
+LONG = ("quiet harbour lights guided several tired sailors towards narrow stone steps where patient relatives waited holding lanterns while "
+        "church bells announced another safe return after seven stormy weeks spent catching silver herring beyond those distant northern islands together again")
+
+
+@pytest.mark.parametrize("between", [10, 60, 200, 5000])
+def test_items_split_by_other_words_are_found(spark, between):
+    words = LONG.split(" ")
+    filler = " ".join(f"filler{chr(97 + i % 26)}" for i in range(between))
+    text = " ".join(words[:20]) + " " + filler + " " + " ".join(words[20:])
+    df = spark.createDataFrame([(1, text), (2, filler), (3, " ".join(words[:20]) + " " + filler)], "doc_id long, text string")
+    got = benchmark_leaks(df, spark.createDataFrame([(1, LONG)], "item_id long, text string")).collect()
+    assert [(r.doc_id, round(r.share, 2)) for r in got] == [(1, 0.89)]
+
+
+def test_leaks_equal_a_plain_search(spark):
+    """Without names, numbers and units, a leak is a document with 80 % of the
+    item's distinct five-word runs."""
+    rng = random.Random(9)
+    vocabulary = ["".join(rng.choice("abcdefgh") for _ in range(rng.randrange(1, 9))) for _ in range(60)]
+    vocabulary = [w for w in vocabulary if w not in ("h", "m", "g", "a")]
+    text = lambda n: [rng.choice(vocabulary) for _ in range(n)]
+    items = [text(rng.randrange(5, 50)) for _ in range(25)]
+    docs = []
+    for _ in range(150):
+        parts, item = text(rng.randrange(80)), list(rng.choice(items))
+        for _ in range(rng.randrange(4)):  # edits, some of which leave too little
+            at = rng.randrange(len(item))
+            item[at:at + rng.randrange(2)] = text(rng.choice([1, 1, 70]))
+        docs.append(parts + item + text(rng.randrange(20)))
+    runs = lambda words: {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))}
+    want = {(d, i) for d, doc in enumerate(docs) for i, item in enumerate(items) if len(runs(item) & runs(doc)) >= 0.8 * len(runs(item)) - 1e-9}
+    frame = lambda rows, key: spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(rows)], f"{key} long, text string")
+    got = {(r.doc_id, r.item_id) for r in benchmark_leaks(frame(docs, "doc_id"), frame(items, "item_id")).collect()}
+    assert 30 < len(want) < 150 and got == want
