@@ -24,7 +24,7 @@ from .components import connected_components
 SHINGLE = 3
 MAX_DISTANCE = 2
 SEED = 42
-SEGMENTS, SEGMENT_BITS = 16, 4
+SEGMENTS, SEGMENT_BITS = 32, 2  # a count of one segment fits two bits of a cell
 _BLOCK = 1 << 16  # shingle hashes added up at a time
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
@@ -62,7 +62,7 @@ def simhash(text: str | Column, shingle: int = SHINGLE) -> Column:
 def grid_cells(bits: Column) -> Column:
     """Cells within one step of the fingerprint's vector of segment counts.
 
-    A cell is the counts, packed 4 bits each.  Two vectors at most two steps
+    A cell is the counts, packed 2 bits each.  Two vectors at most two steps
     apart share a cell within one step of both, so equal cells bring all
     pairs within two steps together.
     """
@@ -70,11 +70,11 @@ def grid_cells(bits: Column) -> Column:
               for s in range(SEGMENTS)]
     own = F.lit(0).cast("long")
     for s, count in enumerate(counts):
-        own = own.bitwiseOR(F.shiftleft(count.cast("long"), 4 * s))
+        own = own.bitwiseOR(F.shiftleft(count.cast("long"), 2 * s))
     cells = [own]
     for s, count in enumerate(counts):
-        more = own.bitwiseXOR(F.shiftleft(count.bitwiseXOR(count + 1).cast("long"), 4 * s))
-        less = own.bitwiseXOR(F.shiftleft(count.bitwiseXOR(count - 1).cast("long"), 4 * s))
+        more = own.bitwiseXOR(F.shiftleft(count.bitwiseXOR(count + 1).cast("long"), 2 * s))
+        less = own.bitwiseXOR(F.shiftleft(count.bitwiseXOR(count - 1).cast("long"), 2 * s))
         cells += [F.when(count < SEGMENT_BITS, more), F.when(count > 0, less)]
     return F.array_compact(F.array(*cells))
 
@@ -91,6 +91,20 @@ def near_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
             .select("a", "b").distinct())
 
 
+def _grouped(docs: DataFrame, shingle: int, max_distance: int) -> DataFrame:
+    """doc_id, hash of the text, fingerprint and component of every row."""
+    marked = checkpointed(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), simhash("text", shingle).alias("fingerprint")))
+    prints = checkpointed(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
+    near = near_fingerprints(prints, max_distance)
+    ends = prints.select(F.col("fingerprint").alias("b"), F.col("least").alias("least_b"))
+    links = (near.join(prints.withColumnRenamed("fingerprint", "a"), "a").join(ends, "b")
+             .select(F.col("least").alias("a"), F.col("least_b").alias("b")))
+    groups = connected_components(links)
+    named = (prints.join(groups, F.col("least") == F.col("node"), "left")
+             .select("fingerprint", F.coalesce("component", "least").alias("component_id")))
+    return marked.join(named, "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Fingerprint (16 hexadecimal digits) and component of every document.
 
@@ -100,21 +114,19 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_distance: int =
     fingerprints are joined into one before pairs are searched, so copies
     make no pairs.  Repeated rows each give a row; an empty table gives none.
     """
-    marked = checkpointed(docs.select("doc_id", simhash("text", shingle).alias("fingerprint")))
-    prints = checkpointed(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
-    near = near_fingerprints(prints, max_distance)
-    ends = prints.select(F.col("fingerprint").alias("b"), F.col("least").alias("least_b"))
-    links = (near.join(prints.withColumnRenamed("fingerprint", "a"), "a").join(ends, "b")
-             .select(F.col("least").alias("a"), F.col("least_b").alias("b")))
-    groups = connected_components(links)
-    named = (prints.join(groups, F.col("least") == F.col("node"), "left")
-             .select("fingerprint", F.coalesce("component", "least").alias("component_id")))
-    return marked.join(named, "fingerprint").select(
+    return _grouped(docs, shingle, max_distance).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = SHINGLE, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """The documents with the smallest id of their component, columns unchanged."""
-    copies = (near_duplicates(docs, shingle, max_distance).where(F.col("doc_id") != F.col("component_id"))
-              .select(F.col("doc_id").alias("_copy")))
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    """One row of each component, with its smallest doc_id, columns unchanged.
+
+    Where several rows have that id, one of them stays; an id with different
+    texts may stay once for each component.  Rows without an id all stay."""
+    first = (_grouped(docs, shingle, max_distance).where(F.col("doc_id") == F.col("component_id"))
+             .groupBy("component_id").agg(F.min("text_hash").alias("text_hash")))
+    # A struct keeps the columns apart from those of the join.
+    rows = docs.where("doc_id is not null").select(F.struct("*").alias("row"))
+    kept = (rows.join(first, (F.col("row.doc_id") == F.col("component_id")) & (F.xxhash64("row.text") == F.col("text_hash")))
+            .dropDuplicates(["component_id"]).select("row.*"))
+    return kept.unionByName(docs.where("doc_id is null"))

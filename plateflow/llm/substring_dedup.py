@@ -32,9 +32,9 @@ LENGTH = 50
 GRAM = 12
 PIECE_STARTS = 128  # strings in one piece, at most
 SHARD_BYTES = 8 << 20  # document text per shard, on average
-BATCH_BYTES = 16 << 20  # text a task cuts into pieces at a time
+BATCH_BYTES = 6 << 20  # text a task cuts into pieces at a time
 CUT_BYTES = 1 << 18
-ARRAY_BYTES = 2 << 20  # text per suffix array, unless one gram has more
+ARRAY_BYTES = 1 << 20  # text per suffix array, unless one gram has more
 SAMPLE_BYTES = 2 << 20  # text searched for common grams, or SAMPLE_SHARE of all if that is more
 SAMPLE_SHARE = 1 / 8192
 COMMON_IN = 8  # documents of the sample that have a common gram
@@ -335,11 +335,23 @@ def remove_ranges(text: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, in
     return b"".join(kept), spans
 
 
+@F.arrow_udf(T.BinaryType())
+def packed(text: pa.Array) -> pa.Array:
+    """Texts compressed well, for the way through a shuffle."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    return pa.array([None if t is None else pack(t) for t in text.cast(pa.binary()).to_pylist()], pa.binary())
+
+
+def _unpacked(column: pa.Array) -> Iterator[bytes | None]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return (unpack(t.as_py()) if t.is_valid else None for t in column)
+
+
 @F.arrow_udf(T.StructType([T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType()),
                            T.StructField("kept_sha256", T.StringType())]))
 def removal_summary(text: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
     rows = []
-    for t, a, b in zip(text.cast(pa.binary()).to_pylist(), starts.to_pylist(), ends.to_pylist()):
+    for t, a, b in zip(_unpacked(text), starts.to_pylist(), ends.to_pylist()):
         kept, spans = remove_ranges(t or b"", list(zip(a or (), b or ())))
         rows.append((len(t or b"") - len(kept), spans, hashlib.sha256(kept).hexdigest()))
     columns = list(zip(*rows)) or [()] * 3
@@ -350,14 +362,16 @@ def removal_summary(text: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Arra
 @F.arrow_udf(T.StringType())
 def text_left(text: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
     """The kept text; a character that lost some of its bytes goes as a whole."""
-    return pa.array([t if not a else remove_ranges(t.encode(), list(zip(a, b)))[0].decode("utf-8", "ignore")
-                     for t, a, b in zip(text.to_pylist(), starts.to_pylist(), ends.to_pylist())], pa.string())
+    return pa.array([t and (remove_ranges(t, list(zip(a, b)))[0] if a else t).decode("utf-8", "ignore")
+                     for t, a, b in zip(_unpacked(text), starts.to_pylist(), ends.to_pylist())], pa.string())
 
 
 def _with_ranges(docs: DataFrame) -> DataFrame:
-    ranges = (earlier_ranges(docs).groupBy(F.col("doc_id").alias("_doc"))
-              .agg(F.collect_list("from").alias("_from"), F.collect_list("to").alias("_to")))
-    return docs.join(ranges, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+    """``row`` (all columns but the text), packed ``text``, and the starts and
+    ends of the ranges that go, NULL if there are none."""
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), packed("text").alias("text"))
+    ranges = earlier_ranges(docs).groupBy("doc_id").agg(F.collect_list("from").alias("starts"), F.collect_list("to").alias("ends"))
+    return rows.join(ranges, F.col("row.doc_id") == F.col("doc_id"), "left")
 
 
 def summarise_repeats(docs: DataFrame) -> DataFrame:
@@ -366,9 +380,8 @@ def summarise_repeats(docs: DataFrame) -> DataFrame:
     without an id lose nothing.  Repeated rows each give a row; rows with one
     id are one document, so what is removed from one goes from all; an empty
     table gives no rows."""
-    found = _with_ranges(docs.select("doc_id", "text"))
-    return found.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-                        removal_summary("text", "_from", "_to").alias("_found")).select("doc_id", "n_bytes", "_found.*")
+    found = _with_ranges(docs.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")))
+    return found.select("row.*", removal_summary("text", "starts", "ends").alias("found")).select("doc_id", "n_bytes", "found.*")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -377,8 +390,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Other columns stay as they are, but ``n_chars`` follows the text if there
     is one.  Documents of which nothing is left are dropped."""
     found = _with_ranges(docs)
-    left = found.withColumn("text", F.when(F.col("text").isNotNull(), text_left("text", "_from", "_to")))
+    left = found.select("row", text_left("text", "starts", "ends").alias("text"), F.col("starts").isNotNull().alias("cut"))
+    columns = {c: F.col("text") if c == "text" else F.col("row")[c] for c in docs.columns}
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        left = left.withColumn("n_chars", F.when(F.col("_from").isNull(), F.col("n_chars")).otherwise(length))
-    return left.where(F.col("_from").isNull() | (F.trim("text") != "")).select(docs.columns)
+        columns["n_chars"] = F.when(F.col("cut"), length).otherwise(columns["n_chars"])
+    return left.where(~F.col("cut") | (F.trim("text") != "")).select(*[value.alias(name) for name, value in columns.items()])

@@ -4,6 +4,7 @@ import random
 import re
 
 import xxhash
+from pyspark.sql import functions as F
 
 from plateflow.llm.components import connected_components
 from plateflow.llm.simhash import fingerprint, keep_one_of_each_group, near_duplicates, near_fingerprints
@@ -69,3 +70,12 @@ def test_components_of_long_chains_and_stars(spark):
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     want = groups({n for link in links for n in link}, links)
     assert {r.node: r.component for r in got} == {n: c for n, c in want.items() if n != c}
+
+
+def test_repeated_rows_and_ids_lose_no_text(spark):
+    a, b = "one two three four five six", "seven eight nine ten eleven twelve"
+    rows = [(1, a), (1, a), (2, a), (2, b), (3, b), (3, b), (None, b), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("component_id", F.lit(9))
+    kept = keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a, 9), (2, b, 9), (None, b, 9), (None, a, 9)], key=str)

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from plateflow.llm import substring_dedup
 from plateflow.llm.suffix_array import common_prefixes, suffix_array
@@ -68,7 +69,7 @@ def test_repeats_equal_brute_force(spark, monkeypatch, shard_bytes):
 def test_cleaned_documents_and_empty_tables(spark):
     line = "this made-up licence text is repeated in very many of the documents here, word for word. "
     docs = spark.createDataFrame([(1, line + "one", "a"), (2, "two é" + line, "a"), (3, line, "a"), (4, None, "a"), (None, line, "a")],
-                                 "doc_id long, text string, `from` string")
+                                 "doc_id long, text string, starts string").withColumns({"row": F.lit(1), "cut": F.lit(True), "ends": F.lit(2)})
     got = {r.doc_id: r.text for r in substring_dedup.remove_repeats(docs).collect()}
     assert got == {1: line + "one", 2: "two é", 4: None, None: line}
     assert substring_dedup.remove_repeats(docs).columns == docs.columns
