@@ -24,7 +24,7 @@ from .components import connected_components
 SHINGLE = 3
 MAX_DISTANCE = 2
 SEED = 42
-SEGMENTS, SEGMENT_BITS = 32, 2  # a count of one segment fits two bits of a cell
+_LOW_BITS = 0x5555555555555555  # of every segment of two bits
 _BLOCK = 1 << 16  # shingle hashes added up at a time
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
@@ -59,24 +59,31 @@ def simhash(text: str | Column, shingle: int = SHINGLE) -> Column:
     return of(text)
 
 
-def grid_cells(bits: Column) -> Column:
-    """Cells within one step of the fingerprint's vector of segment counts.
+def _segment_counts(bits: Column) -> Column:
+    """Number of bits set in every segment of two bits, in the segment's place."""
+    upper = F.shiftrightunsigned(bits, 1)
+    odd, both = bits.bitwiseXOR(upper).bitwiseAND(_LOW_BITS), bits.bitwiseAND(upper).bitwiseAND(_LOW_BITS)
+    return odd.bitwiseOR(F.shiftleft(both, 1))
 
-    A cell is the counts, packed 2 bits each.  Two vectors at most two steps
-    apart share a cell within one step of both, so equal cells bring all
-    pairs within two steps together.
+
+def _signed(n: int) -> int:
+    return n - (1 << 64) if n >> 63 else n
+
+
+def with_cells(prints: DataFrame) -> DataFrame:
+    """Each fingerprint with the cells within one step of its vector of counts.
+
+    Two vectors at most two steps apart share a cell within one step of both,
+    so equal cells bring all pairs within two steps together.
     """
-    counts = [F.bit_count(F.shiftrightunsigned(bits, SEGMENT_BITS * s).bitwiseAND(2 ** SEGMENT_BITS - 1))
-              for s in range(SEGMENTS)]
-    own = F.lit(0).cast("long")
-    for s, count in enumerate(counts):
-        own = own.bitwiseOR(F.shiftleft(count.cast("long"), 2 * s))
-    cells = [own]
-    for s, count in enumerate(counts):
-        more = own.bitwiseXOR(F.shiftleft(count.bitwiseXOR(count + 1).cast("long"), 2 * s))
-        less = own.bitwiseXOR(F.shiftleft(count.bitwiseXOR(count - 1).cast("long"), 2 * s))
-        cells += [F.when(count < SEGMENT_BITS, more), F.when(count > 0, less)]
-    return F.array_compact(F.array(*cells))
+    # Changing a count's last bit turns 0 into 1 and back; changing both turns 1 into 2 and back.
+    steps = [(_signed(1 << s), _signed(2 << s), True) for s in range(0, 64, 2)] + [(_signed(3 << s), _signed(3 << s), False) for s in range(0, 64, 2)]
+    listed = F.array(*[F.struct(F.lit(flip).cast("long").alias("flip"), F.lit(mask).cast("long").alias("mask"), F.lit(clear).alias("clear"))
+                       for flip, mask, clear in steps])
+    possible = F.filter(listed, lambda step: (F.col("_own").bitwiseAND(step["mask"]) == 0) == step["clear"])
+    cells = F.concat(F.array("_own"), F.transform(possible, lambda step: F.col("_own").bitwiseXOR(step["flip"])))
+    return (prints.select("fingerprint", _segment_counts(F.col("fingerprint")).alias("_own"))
+            .select("fingerprint", F.explode(cells).alias("cell")))
 
 
 def near_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -84,7 +91,7 @@ def near_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     ``max_distance`` bits (2 at most)."""
     if max_distance > 2:
         raise ValueError("cells within one step find distances up to 2")
-    placed = prints.select("fingerprint", F.explode(grid_cells(F.col("fingerprint"))).alias("cell"))
+    placed = with_cells(prints)
     other = placed.select(F.col("fingerprint").alias("b"), "cell")
     return (placed.withColumnRenamed("fingerprint", "a").join(other, "cell")
             .where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance))
