@@ -73,7 +73,7 @@ def count_text(text: bytes | None) -> tuple[int, int, int, int, int]:
 
 @F.arrow_udf(T.StructType([T.StructField(c, T.LongType()) for c in COUNTS]))
 def text_counts(text: pa.Array) -> pa.Array:
-    rows = [count_text(t) for t in text.cast(pa.binary()).to_pylist()]
+    rows = [count_text(t.as_py()) for t in text.cast(pa.binary())]
     columns = list(zip(*rows)) or [()] * len(COUNTS)
     return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], COUNTS)
 

@@ -53,7 +53,7 @@ def simhash(text: str | Column, shingle: int = SHINGLE) -> Column:
 
     @F.arrow_udf("bigint")
     def of(texts: pa.Array) -> pa.Array:
-        found = [fingerprint(t, shingle) for t in texts.cast(pa.binary()).to_pylist()]
+        found = [fingerprint(t.as_py(), shingle) for t in texts.cast(pa.binary())]
         return pa.array(np.array(found, np.uint64).view(np.int64))
 
     return of(text)

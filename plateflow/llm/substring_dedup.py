@@ -31,7 +31,7 @@ from .suffix_array import common_prefixes, suffix_array, words_at
 LENGTH = 50
 GRAM = 12
 PIECE_STARTS = 128  # strings in one piece, at most
-SHARD_BYTES = 8 << 20  # document text per shard, on average
+SHARD_BYTES = 4 << 20  # document text per shard, on average
 BATCH_BYTES = 6 << 20  # text a task cuts into pieces at a time
 CUT_BYTES = 1 << 18
 ARRAY_BYTES = 1 << 20  # text per suffix array, unless one gram has more
@@ -277,7 +277,8 @@ def common_grams(docs: DataFrame, size: int) -> np.ndarray:
     They come from a sample; they decide where strings meet, not what is found."""
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch.column(0).cast(pa.binary()).to_pylist():
+            for text in batch.column(0).cast(pa.binary()):
+                text = text.as_py()
                 hashes = np.unique(gram_hashes(words_at(np.frombuffer(text, np.uint8)))[:len(text) - GRAM + 1])
                 yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["gram"])
 
@@ -339,7 +340,7 @@ def remove_ranges(text: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, in
 def packed(text: pa.Array) -> pa.Array:
     """Texts compressed well, for the way through a shuffle."""
     pack = zstandard.ZstdCompressor(level=3).compress
-    return pa.array([None if t is None else pack(t) for t in text.cast(pa.binary()).to_pylist()], pa.binary())
+    return pa.array([pack(t.as_py()) if t.is_valid else None for t in text.cast(pa.binary())], pa.binary())
 
 
 def _unpacked(column: pa.Array) -> Iterator[bytes | None]:
@@ -390,7 +391,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Other columns stay as they are, but ``n_chars`` follows the text if there
     is one.  Documents of which nothing is left are dropped."""
     found = _with_ranges(docs)
-    left = found.select("row", text_left("text", "starts", "ends").alias("text"), F.col("starts").isNotNull().alias("cut"))
+    # Taken as not deterministic, it runs once, not again for the filter.
+    left = found.select("row", text_left.asNondeterministic()("text", "starts", "ends").alias("text"), F.col("starts").isNotNull().alias("cut"))
     columns = {c: F.col("text") if c == "text" else F.col("row")[c] for c in docs.columns}
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
