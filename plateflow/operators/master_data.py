@@ -177,6 +177,12 @@ def new_customer_ids(accepted: DataFrame) -> DataFrame:
         F.lit("CUST-"), day, F.lit("-"), zero_padded(F.hex("_number"), 8))).drop("_number")
 
 
+def valid_email(email: Column) -> Column:
+    """Exactly one '@' with text before it and a dot inside the part after it; no white space."""
+    return F.coalesce(email.rlike(r"(?U)\A[^@\s]+@[^@\s]+\z")
+                      & F.get(F.split(email, "@"), F.lit(1)).rlike(r"(?U)\A\S+[.]\S+\z"), F.lit(False))
+
+
 def register_accounts(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Login accounts for guest customers (NULL user_id), by (created_at,
     customer_id): username is the name without white space, role 'user'.
@@ -187,15 +193,13 @@ def register_accounts(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     reqs = customers.filter(col("user_id").isNull()).select(
         "customer_id", F.regexp_replace(col("name"), r"(?U)\s+", "").alias("username"), "email", "created_at")
     ulen = F.length("username")
-    good_email = F.coalesce(col("email").rlike(r"(?U)\A[^@\s]+@[^@\s]+\z")
-                            & F.split(col("email"), "@").getItem(1).rlike(r"(?U)\A\S+[.]\S+\z"), F.lit(False))
     taken_user = accounts.select(col("username").alias("_u")).distinct().withColumn("_u_taken", F.lit(True))
     taken_mail = (accounts.select(col("email").alias("_e")).filter(col("_e").isNotNull()).distinct()
                   .withColumn("_e_taken", F.lit(True)))
     reqs = (reqs.join(taken_user, reqs["username"] == taken_user["_u"], "left")
             .join(taken_mail, reqs["email"] == taken_mail["_e"], "left").drop("_u", "_e"))
     static = (F.when(col("username").isNull() | (ulen < 3) | (ulen > 50), F.lit("invalid_username"))
-              .when(~good_email, F.lit("invalid_email"))
+              .when(~valid_email(col("email")), F.lit("invalid_email"))
               .when(col("_u_taken").isNotNull(), F.lit("username_in_use"))
               .when(col("_e_taken").isNotNull(), F.lit("email_in_use")))
     reqs = materialize(reqs.withColumn("_static_r", static)
@@ -241,20 +245,20 @@ def toggle_availability(table: DataFrame, key: str, requests: DataFrame) -> tupl
 
     No sequential pass is needed: the result is the last explicit value (or
     the stored one) followed by the number of later flips.  The first flip
-    gives ``coalesce(not start, true)`` and each further flip negates.
+    gives ``coalesce(not start, true)`` and each further flip negates.  Both
+    steps are partial aggregates, so a key with very many toggles costs one
+    row per partition.  Returns (outcome per key, next table).
     """
     t = F.struct("requested_at", "request_id")
-    per_key = requests.groupBy(key).agg(
-        F.max_by(col("set_value"), F.when(col("set_value").isNotNull(), t)).alias("_set_v"),
-        F.max(F.when(col("set_value").isNotNull(), t)).alias("_set_t"),
+    explicit = F.when(col("set_value").isNotNull(), t)
+    last = requests.groupBy(key).agg(F.max_by(col("set_value"), explicit).alias("_set_v"), F.max(explicit).alias("_set_t"))
+    per_key = requests.join(last, key).groupBy(key, "_set_v").agg(
         F.count(F.lit(1)).alias("requests"),
-        F.collect_list(F.when(col("set_value").isNull(), t)).alias("_flip_ts"))
-    flips = F.size(F.filter("_flip_ts", lambda x: F.coalesce(x > col("_set_t"), col("_set_t").isNull())))
-    joined = table.join(per_key, key, "left").withColumn("_flips", flips)
-    start = F.when(col("_set_t").isNotNull(), col("_set_v")).otherwise(col("is_available"))
+        F.count_if(col("set_value").isNull() & F.coalesce(t > col("_set_t"), F.lit(True))).alias("_flips"))
+    joined = table.join(per_key, key, "left")
+    start = F.coalesce("_set_v", "is_available")
     first_flip = F.coalesce(~start, F.lit(True))
-    final = (F.when(col("requests").isNull(), col("is_available"))
-             .when(col("_flips") == 0, start)
+    final = (F.when(F.coalesce(col("_flips"), F.lit(0)) == 0, start)
              .when(col("_flips") % 2 == 1, first_flip)
              .otherwise(~first_flip))
     nxt = joined.withColumn("_final", final)
@@ -345,39 +349,3 @@ def record_logins(accounts: DataFrame, logins: DataFrame) -> tuple[DataFrame, Da
     changed = nxt.filter(eligible).select("user_id", col("last_login").alias("previous_login"),
                                           col("_new").alias("last_login"), col("logins").cast("long"))
     return changed, nxt.withColumn("last_login", col("_new")).select(*accounts.columns)
-
-
-ACCOUNT_FIELDS = ["username", "email", "role", "is_active", "phone_number"]
-DRIVER_FIELDS = ["license_number", "vehicle_type", "vehicle_model", "license_plate"]
-
-
-def update_accounts(accounts: DataFrame, drivers: DataFrame, edits: DataFrame, as_of=None) -> dict[str, DataFrame]:
-    """Apply account edits (user_id, requested_at, request_id and any of the
-    account and driver-profile fields) to both tables together.
-
-    Edits of one account apply in request order, so each field ends with its
-    last non-NULL value; that is one ``max_by`` per field, no sequential
-    pass.  Returns the next accounts and drivers and one row per edited
-    account.
-    """
-    t = F.struct("requested_at", "request_id")
-    fields = [f for f in ACCOUNT_FIELDS + DRIVER_FIELDS if f in edits.columns]
-    last = edits.groupBy("user_id").agg(
-        *[F.max_by(col(f), F.when(col(f).isNotNull(), t)).alias("_e_" + f) for f in fields],
-        F.count(F.lit(1)).alias("edits"), F.max("requested_at").alias("_at"))
-
-    def apply(table: DataFrame, names: list[str]) -> DataFrame:
-        joined = table.join(last, "user_id", "left")
-        for f in names:
-            if f in fields:
-                joined = joined.withColumn(f, F.coalesce(col("_e_" + f), col(f)))
-        stamp = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else col("_at")
-        joined = joined.withColumn("updated_at", F.when(col("edits").isNotNull(), stamp).otherwise(col("updated_at")))
-        return joined.select(*table.columns)
-
-    linked = drivers.select("user_id").filter(col("user_id").isNotNull()).distinct().withColumn("_drv", F.lit(True))
-    summary = (last.join(accounts.select("user_id", F.lit(True).alias("_acct")), "user_id", "left")
-               .join(linked, "user_id", "left")
-               .select("user_id", col("edits").cast("long"), col("_acct").isNotNull().alias("account_updated"),
-                       col("_drv").isNotNull().alias("driver_updated")))
-    return {"result": summary, "accounts": apply(accounts, ACCOUNT_FIELDS), "drivers": apply(drivers, DRIVER_FIELDS)}

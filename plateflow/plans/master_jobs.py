@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.periods import date_lit, to_date
-from ..operators import ids, master_data, views
-from ..operators.common import combine_rows
+from ..operators import ids, master_data, people, views
+from ..operators.common import combine_rows, dedupe_requests
 from ..session import materialize, new_run_dir
 from ..sources import versions
 from ..sources.schemas import SCHEMAS
@@ -184,6 +184,70 @@ def update_where(spark: SparkSession, tables_dir: str, as_of=UPKEEP_CLOCK, outpu
         .select(F.lit(n).alias("table_name"), "rows_matched") for n in ("menu_items", "drivers")])
 
 
+# ---------------------------------------------------------------- feeds about people and availability
+def record_logins(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Latest successful login of each active account from the login feed."""
+    t = Tables(spark, tables_dir)
+    logins = dedupe_requests(t.login_attempts, "attempt_id").select("user_id", col("attempted_at").alias("logged_in_at"), "success")
+    changed, nxt = master_data.record_logins(t.accounts, logins)
+    folder = _write(spark, "record_logins", output_dir, {"result": changed, "accounts": nxt})
+    return versions.read_output(spark, folder, "result")
+
+
+def toggle_availability(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the toggle feed to menu items and drivers; toggles of anything unknown are rejected."""
+    t = Tables(spark, tables_dir)
+    feed = dedupe_requests(t.availability_toggles)
+    results, outputs, rejects = [], {}, []
+    for table, key in (("menu_items", "item_id"), ("drivers", "driver_id")):
+        own = feed.filter(col("table_name") == table)
+        outcome, outputs[table] = master_data.toggle_availability(t[table], key, own)
+        results.append(outcome.select(F.lit(table).alias("table_name"), col(key).cast("string").alias("key"), "before", "after", "requests"))
+        rejects.append(own.join(t[table].select(key), key, "left_anti").select("request_id", F.lit("not_found").alias("reason")))
+    rejects.append(feed.filter(~F.coalesce(col("table_name").isin(*outputs), F.lit(False)))
+                   .select("request_id", F.lit("unknown_table").alias("reason")))
+    union = lambda frames: reduce(lambda a, b: a.unionByName(b), frames)
+    folder = _write(spark, "toggle_availability", output_dir, {"result": union(results), **outputs, "rejects": union(rejects)})
+    return versions.read_output(spark, folder, "result")
+
+
+def update_accounts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the account edit feed to accounts and driver profiles together."""
+    t = Tables(spark, tables_dir)
+    outcome = materialize(people.edit_accounts(t.account_edits, t.accounts, t.drivers))
+    accounts, drivers = people.apply_edits(outcome, t.accounts, t.drivers)
+    folder = _write(spark, "update_accounts", output_dir, {
+        "result": outcome.select("request_id", "user_id", "accepted", "reason"), "accounts": accounts, "drivers": drivers,
+        "rejects": outcome.filter(~col("accepted")).select("request_id", "reason")})
+    return versions.read_output(spark, folder, "result")
+
+
+def register_drivers(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Create the login account and the driver profile of every valid registration."""
+    t = Tables(spark, tables_dir)
+    outcome = materialize(people.register_drivers(t.driver_registrations, t.accounts))
+    order = [col("requested_at").asc(), col("request_id").asc()]
+    accepted = ids.assign_ids(outcome.filter("accepted"), order, ids.next_id(t.accounts, "user_id"), "user_id")
+    accepted = materialize(ids.assign_ids(accepted, order, ids.next_id(t.drivers, "driver_id"), "driver_id")
+                           .withColumn("public_id", F.expr("uuid()")))
+    stamps = {"created_at": col("requested_at"), "updated_at": col("requested_at")}
+
+    def rows(table: str, values: dict) -> DataFrame:
+        """New rows of a table; columns without a value are NULL."""
+        return accepted.select([values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields])
+
+    account = {c: col(c) for c in ("user_id", "public_id", "username", "email", "phone_number")}
+    profile = {f: col("driver")[f] for f in people.DRIVER_FIELDS}
+    result = outcome.join(accepted.select("request_id", "user_id", "driver_id"), "request_id", "left").select(
+        "request_id", "accepted", "reason", "user_id", "driver_id")
+    folder = _write(spark, "register_drivers", output_dir, {
+        "result": result,
+        "accounts": t.accounts.unionByName(rows("accounts", {**account, **stamps, "role": F.lit("driver"), "is_active": F.lit(True)})),
+        "drivers": t.drivers.unionByName(rows("drivers", {**profile, **stamps, "user_id": col("user_id"), "driver_id": col("driver_id")})),
+        "rejects": outcome.filter(~col("accepted")).select("request_id", "reason")})
+    return versions.read_output(spark, folder, "result")
+
+
 INSERT_IGNORE_REQUESTS_SQL = """
 SELECT 'order_requests' AS feed, count(*)::BIGINT AS rows_in, count(DISTINCT request_id)::BIGINT AS rows_inserted,
        (count(*) - count(DISTINCT request_id))::BIGINT AS rows_ignored FROM order_requests

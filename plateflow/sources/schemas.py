@@ -31,6 +31,12 @@ EDIT_STRUCT = _schema(
     ("special_instructions", S),
 )
 
+DRIVER_FORM = _schema(
+    ("license_number", S), ("vehicle_type", S), ("vehicle_model", S), ("license_plate", S),
+    ("emergency_contact", S), ("emergency_phone", S), ("shift_start", S), ("shift_end", S),
+    ("is_available", B), ("is_on_shift", B))
+ACCOUNT_FORM = _schema(("username", S), ("email", S), ("phone_number", S), ("role", S), ("is_active", B))
+
 SCHEMAS: dict[str, T.StructType] = {
     "restaurants": _schema(
         ("restaurant_id", S), ("name", S), ("description", S), ("address", S), ("phone", S),
@@ -90,6 +96,18 @@ SCHEMAS: dict[str, T.StructType] = {
         ("edit", EDIT_STRUCT)),
     "driver_pings": _schema(
         ("driver_id", L), ("location", S), ("pinged_at", TS), ("received_at", TS), ("source", S)),
+    "login_attempts": _schema(
+        ("attempt_id", L), ("user_id", L), ("ip_address", S), ("user_agent", S), ("success", B),
+        ("attempted_at", TS), ("received_at", TS)),
+    "account_edits": _schema(
+        ("request_id", L), ("requested_at", TS), ("received_at", TS), ("user_id", L),
+        ("account", ACCOUNT_FORM), ("driver", DRIVER_FORM)),
+    "driver_registrations": _schema(
+        ("request_id", L), ("requested_at", TS), ("received_at", TS), ("username", S), ("email", S),
+        ("phone_number", S), ("driver", DRIVER_FORM)),
+    "availability_toggles": _schema(
+        ("request_id", L), ("requested_at", TS), ("received_at", TS), ("table_name", S), ("item_id", S),
+        ("driver_id", L), ("set_value", B)),
 }
 
 # Tables holding the stored state of the back office (the three feeds excluded).

@@ -191,22 +191,6 @@ def test_record_logins_takes_latest_success_of_active_accounts(spark):
     assert got == {1: t0 + dt.timedelta(days=1), 2: None, 3: t0 + dt.timedelta(days=9)}
 
 
-def test_update_accounts_applies_last_non_null_field(spark):
-    t0 = dt.datetime(2025, 1, 1)
-    accounts = spark.createDataFrame([(1, None, "old", "o@x.io", "driver", True, None, None, None, None, None)],
-                                     SCHEMAS["accounts"])
-    drivers = spark.createDataFrame([tuple([7, 1] + [None] * 21)], SCHEMAS["drivers"])
-    edits = spark.createDataFrame(
-        [(1, t0, 1, "new", None, "car"), (1, t0 + dt.timedelta(hours=1), 2, None, "n@x.io", None),
-         (1, t0 + dt.timedelta(hours=1), 3, "newer", None, None)],
-        "user_id long, requested_at timestamp_ntz, request_id long, username string, email string, vehicle_type string")
-    out = master_data.update_accounts(accounts, drivers, edits)
-    acc = out["accounts"].first()
-    assert (acc.username, acc.email) == ("newer", "n@x.io")
-    assert out["drivers"].first().vehicle_type == "car"
-    assert out["result"].first().edits == 3
-
-
 def test_update_where_with_lookup_stamps_matched_rows(spark):
     from decimal import Decimal
     menu = spark.createDataFrame([("A", "R1", "a", None, Decimal("1.00"), "x", True, None, None, None),
