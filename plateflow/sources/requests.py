@@ -27,6 +27,25 @@ def _get(m: Column, key: str) -> Column:
     return F.try_element_at(m, F.lit(key))
 
 
+def _discount(text: Column) -> Column:
+    """Amount in cents, 0 if absent or not a number.  One too large for the type
+    becomes the largest, and a negative one stays below 0 however small it is."""
+    amount = lambda value: F.lit(value).cast("decimal(36,2)")
+    number, exact = text.try_cast("double"), text.try_cast("decimal(36,2)")
+    return (F.when(number < 0, F.least(F.coalesce(exact, amount("-1e33")), amount("-0.01")))
+            .when(number > 0, F.least(F.coalesce(exact, amount("1e33")), amount("1e33"))).otherwise(amount("0")))
+
+
+def _whole_part(text: Column) -> tuple[Column, Column]:
+    """A number without its fraction, and whether it has none.  Both come from
+    the digits themselves: a cast would round 0.99999999999 up to 1."""
+    plain = text.rlike(r"\A-?[0-9]+([.][0-9]+)?\z")
+    exact, large = text.try_cast("decimal(38,18)"), text.try_cast("decimal(38,0)")
+    cut = F.when(exact >= 0, F.floor(exact)).otherwise(F.ceil(exact)).cast("decimal(38,0)")
+    whole = F.when(plain, F.regexp_extract(text, r"\A-?[0-9]+", 0).try_cast("decimal(38,0)")).otherwise(F.coalesce(cut, large))
+    return whole, F.when(plain, ~text.rlike(r"[.][0-9]*[1-9]")).otherwise(F.coalesce(exact == F.floor(exact), large.isNotNull()))
+
+
 def parse_order_requests(requests: DataFrame) -> DataFrame:
     """One row per request with typed payload fields.
 
@@ -47,7 +66,6 @@ def parse_order_requests(requests: DataFrame) -> DataFrame:
         has_all = has_all & _has(mc, key)
     address_text = _get(mc, "address_id")
     address_num = address_text.try_cast("double")
-    discount_text = _get(mc, "discount")
     return parsed.select(
         "request_id", "requested_at", "received_at", "channel", "payload",
         mc.isNotNull().alias("is_object"),
@@ -58,7 +76,7 @@ def parse_order_requests(requests: DataFrame) -> DataFrame:
         address_text.alias("address_text"),
         F.when(address_num == F.floor(address_num), address_num.cast("long")).alias("address_id"),
         _get(mc, "payment_method").alias("payment_method"),
-        F.coalesce(discount_text.try_cast("decimal(30,2)"), F.lit(0).cast("decimal(30,2)")).alias("discount"),
+        _discount(_get(mc, "discount")).alias("discount"),
         _get(mc, "special_instructions").alias("special_instructions"),
         _has(mc, "items").alias("has_items_key"),
         # Read from the payload itself: a text that holds an array is not an array.
@@ -69,9 +87,8 @@ def parse_order_requests(requests: DataFrame) -> DataFrame:
 def explode_items(parsed: DataFrame, carry: list[str] | None = None, keep_empty: bool = False) -> DataFrame:
     """One row per payload item with its position (0-based) and fields.
 
-    ``quantity_number`` is the quantity as a number (a numeric string counts),
-    ``quantity`` its value truncated toward zero, ``is_whole`` whether it has
-    no fraction.  An item that is not a JSON object has no keys.  ``carry``
+    ``quantity`` is the quantity as a number (a numeric string counts)
+    truncated toward zero, ``is_whole`` whether it has no fraction.  An item that is not a JSON object has no keys.  ``carry``
     names request columns to keep on every item row; with ``keep_empty`` a
     request without items keeps one row whose ``pos`` is NULL.
     """
@@ -82,15 +99,14 @@ def explode_items(parsed: DataFrame, carry: list[str] | None = None, keep_empty:
     items = items.withColumn("_im", im)
     imc = col("_im")
     qty_text = _get(imc, "quantity")
-    qty_num = qty_text.try_cast("decimal(38,10)")
+    quantity, is_whole = _whole_part(qty_text)
     return items.select(
         "request_id", *carry, "pos",
         _has(imc, "item_id").alias("has_item_id"),
         _has(imc, "quantity").alias("has_quantity"),
         _get(imc, "item_id").alias("item_id"),
         qty_text.alias("quantity_text"),
-        qty_num.alias("quantity_number"),
-        F.when(qty_num >= 0, F.floor(qty_num)).otherwise(F.ceil(qty_num)).alias("quantity"),
-        (qty_num == F.floor(qty_num)).alias("is_whole"),
+        quantity.alias("quantity"),
+        is_whole.alias("is_whole"),
         _get(imc, "customizations").alias("customizations"),
     )

@@ -6,6 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from plateflow.operators import ids, intake, master_data, views
+from plateflow.sources.requests import explode_items, parse_order_requests
 from plateflow.sources.schemas import SCHEMAS
 
 AT = dt.datetime(2025, 5, 1, 12)
@@ -24,7 +25,9 @@ def test_large_orders_and_strict_payloads(spark):
     payloads = {1: json.dumps(with_quantity(20_000_000)), 2: json.dumps(with_quantity(2e15)),
                 3: json.dumps({**good, "discount": 999999999.99}), 4: json.dumps(good).replace('"', "'"),
                 5: json.dumps({**good, "items": json.dumps(good["items"])}), 2 ** 40: json.dumps(good),
-                2 ** 40 + 1: json.dumps(good), 6: json.dumps(with_quantity("x")), 7: json.dumps(with_quantity(0.5))}
+                2 ** 40 + 1: json.dumps(good), 6: json.dumps(with_quantity("x")), 7: json.dumps(with_quantity(0.5)),
+                8: json.dumps(with_quantity(0.99999999999)), 9: json.dumps({**good, "discount": 1e29}),
+                10: json.dumps({**good, "discount": 1e60}), 11: json.dumps({**good, "discount": -0.001})}
     requests = table(spark, "order_requests", [dict(request_id=i, requested_at=AT, received_at=AT, channel="web", payload=p)
                                                for i, p in payloads.items()])
     menu = table(spark, "menu_items", [dict(item_id="I", restaurant_id="R", name="n", price=Decimal("9.50"), is_available=True)])
@@ -35,7 +38,8 @@ def test_large_orders_and_strict_payloads(spark):
         table(spark, "addresses", []), menu)
     reasons = {r.request_id: r.reason for r in assessed.collect()}
     assert reasons == {1: None, 2: None, 3: "constraint_violation", 4: "malformed", 5: "no_items", 2 ** 40: None,
-                       2 ** 40 + 1: None, 6: "invalid_quantity", 7: "invalid_quantity"}
+                       2 ** 40 + 1: None, 6: "invalid_quantity", 7: "invalid_quantity", 8: "invalid_quantity", 9: "constraint_violation",
+                       10: "constraint_violation", 11: "constraint_violation"}
     for priced in (intake.price_orders(assessed), intake.price_orders_flat_fee(parsed, menu)):
         assert {r.request_id: r.subtotal for r in priced.collect()}[2] == Decimal("19000000000000000.00")
     out = intake.place_orders(assessed, parsed, menu, table(spark, "delivery_orders", []))
@@ -44,6 +48,15 @@ def test_large_orders_and_strict_payloads(spark):
     assert {r.quantity for r in out["order_items"].collect()} == {1, 20_000_000, 2 * 10 ** 15}
 
 
+def test_quantities_keep_their_whole_part(spark):
+    quantities = {"1.99999999999": (1, False), "1e30": (10 ** 30, True), "3": (3, True), '"2.50"': (2, False), "-0.5": (0, False), "4.0": (4, True),
+                  "2.5e1": (25, True), "null": (None, False)}
+    requests = table(spark, "order_requests", [dict(request_id=i, payload='{"items": [{"item_id": "I", "quantity": %s}]}' % q)
+                                               for i, q in enumerate(quantities)])
+    got = explode_items(parse_order_requests(requests)).orderBy("request_id").collect()
+    assert [(r.quantity if r.quantity is None else int(r.quantity), r.is_whole) for r in got] == list(quantities.values())
+
+
 def test_ids_do_not_repeat(spark):
     requests = table(spark, "order_requests", [dict(request_id=i, requested_at=AT, received_at=AT) for i in range(3)])
     labels = {r.label for r in ids.request_labels(requests, start=10 ** 10).collect()}
