@@ -278,68 +278,58 @@ def _minutes(created, requested) -> int | None:
     return int((seconds / Decimal(60)).quantize(Decimal(1), rounding=ROUND_HALF_UP))
 
 
-def _complete_step(state, r):
-    base = {"request_id": r["request_id"], "order_id": r["order_id"], "driver_id": r["driver_id"],
-            "requested_at": r["requested_at"]}
-    empty = {"minutes": None, "rating_after": None, "avg_delivery_time_after": None,
-             "total_earnings_after": None, "total_deliveries_after": None}
-    delivered = state["delivered"]
-    if r["order_id"] in delivered or r["_status"] != "out_for_delivery":
-        return state, {**base, "accepted": False, "reason": "invalid_order_status", **empty}
-    rating = r["driver_rating"]
-    if rating is not None and not (1 <= int(rating) <= 5):
-        return state, {**base, "accepted": False, "reason": "invalid_rating", **empty}
-    n = state["n"]
+def _settle_step(state, r):
+    """Running values of one driver after one more delivery."""
+    n, rating = state["n"], r["driver_rating"]
     minutes = _minutes(r["_created_at"], r["requested_at"])
     if rating is not None:
-        state["rating"] = _round_cents((state["rating"] * n + Decimal(int(rating))) / Decimal(n + 1))
+        state["rating"] = _round_cents(((state["rating"] or Decimal(0)) * n + Decimal(int(rating))) / Decimal(n + 1))
     if minutes is not None:
         state["avg"] = minutes if state["avg"] is None else (state["avg"] * n + minutes) // (n + 1)
-    state["earnings"] = state["earnings"] + _round_cents(Decimal(r["_total"] or 0) * COMMISSION)
+    state["earnings"] += _round_cents(Decimal(r["_total"] or 0) * COMMISSION)
     state["n"] = n + 1
-    state["completed"] = state["completed"] + 1
-    delivered.add(r["order_id"])
-    return state, {**base, "accepted": True, "reason": None, "minutes": minutes, "rating_after": state["rating"],
-                   "avg_delivery_time_after": state["avg"], "total_earnings_after": state["earnings"],
-                   "total_deliveries_after": state["n"]}
+    return state, {"request_id": r["request_id"], "minutes": minutes, "rating_after": state["rating"], "avg_delivery_time_after": state["avg"],
+                   "total_earnings_after": state["earnings"], "total_deliveries_after": state["n"],
+                   **{c: r[c] for c in ("order_id", "driver_id", "requested_at")}}
 
 
 def complete_deliveries(actions: DataFrame, orders: DataFrame, drivers: DataFrame) -> DataFrame:
     """Outcome per 'complete' request with the driver's settled values after it.
 
-    Every request of one order goes to that order's driver, so one ordered
-    fold per driver carries both the order states and the driver's running
-    rating, mean minutes and earnings (rounded at each step).
+    An order is delivered by its first request that passes all checks; later
+    ones meet a delivered order.  So who is accepted is known per order, and
+    the ordered fold per driver sees accepted requests only and holds nothing
+    but the running rating, mean minutes and earnings (rounded at each step).
     """
     reqs = requests_of(actions, "complete").select("request_id", "order_id", "driver_rating", "requested_at")
     reqs = _with_order(reqs, orders, col("order_status").alias("_status"), col("driver_id"),
                        col("created_at").alias("_created_at"), col("total_amount").alias("_total"))
     drv = drivers.select("driver_id", F.lit(True).alias("_drv_known"), col("rating").alias("_rating"),
-                         col("total_deliveries").alias("_n"), col("completed_deliveries").alias("_completed"),
-                         col("total_earnings").alias("_earnings"), col("avg_delivery_time").alias("_avg"))
-    reqs = reqs.join(drv, "driver_id", "left")
-    fold_rows = reqs.filter(col("_found") & col("_drv_known").isNotNull())
+                         col("total_deliveries").alias("_n"), col("total_earnings").alias("_earnings"),
+                         col("avg_delivery_time").alias("_avg"))
+    reason = (F.when(~col("_found"), F.lit("order_not_found"))
+              .when(F.coalesce(col("_status") != "out_for_delivery", F.lit(True)), F.lit("invalid_order_status"))
+              .when(col("_drv_known").isNull(), F.lit("no_driver"))
+              .when(~F.coalesce(col("driver_rating").between(1, 5), F.lit(True)), F.lit("invalid_rating")))
+    reqs = reqs.join(drv, "driver_id", "left").withColumn("reason", reason).withColumn("_ord", F.struct("requested_at", "request_id"))
+    first = reqs.filter(col("reason").isNull()).groupBy("order_id").agg(F.min("_ord").alias("_first"))
+    late = F.coalesce(col("_ord") > col("_first"), F.lit(False))
+    reqs = materialize(reqs.join(first, "order_id", "left")
+                       .withColumn("reason", F.when(late, F.lit("invalid_order_status")).otherwise(col("reason"))).drop("_ord", "_first"))
 
     def init(r):
-        return {"delivered": set(), "n": int(r["_n"] or 0), "completed": int(r["_completed"] or 0),
-                "rating": Decimal(r["_rating"] if r["_rating"] is not None else 0),
+        return {"n": int(r["_n"] or 0), "rating": None if r["_rating"] is None else Decimal(r["_rating"]),
                 "earnings": Decimal(r["_earnings"] if r["_earnings"] is not None else 0),
                 "avg": None if r["_avg"] is None else int(r["_avg"])}
 
-    schema = ("request_id long, order_id string, driver_id long, requested_at timestamp_ntz, accepted boolean, "
-              "reason string, minutes int, rating_after decimal(3,2), avg_delivery_time_after int, "
-              "total_earnings_after decimal(10,2), total_deliveries_after int")
-    folded = fold_in_order(fold_rows, ["driver_id"], request_order(), init, _complete_step, schema)
-    rest = reqs.filter(~col("_found") | col("_drv_known").isNull()).select(
-        "request_id", "order_id", "driver_id", "requested_at", F.lit(False).alias("accepted"),
-        F.when(~col("_found"), F.lit("order_not_found"))
-        .when(F.coalesce(col("_status") != "out_for_delivery", F.lit(True)), F.lit("invalid_order_status"))
-        .otherwise(F.lit("no_driver")).alias("reason"),
-        F.lit(None).cast("int").alias("minutes"), F.lit(None).cast("decimal(3,2)").alias("rating_after"),
-        F.lit(None).cast("int").alias("avg_delivery_time_after"),
-        F.lit(None).cast("decimal(10,2)").alias("total_earnings_after"),
-        F.lit(None).cast("int").alias("total_deliveries_after"))
-    return folded.unionByName(rest)
+    settled = ("minutes int, rating_after decimal(3,2), avg_delivery_time_after int, total_earnings_after decimal(10,2), "
+               "total_deliveries_after int")
+    keys = "request_id long, order_id string, driver_id long, requested_at timestamp_ntz, "
+    accepted = fold_in_order(reqs.filter(col("reason").isNull()), ["driver_id"], request_order(), init, _settle_step, keys + settled)
+    outcome = [F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason")]
+    key_columns = ["request_id", "order_id", "driver_id", "requested_at"]
+    rejected = reqs.filter(col("reason").isNotNull()).select(*key_columns, F.lit(False).alias("accepted"), "reason")
+    return accepted.select(*key_columns, *outcome, *[c.split(" ")[0] for c in settled.split(", ")]).unionByName(rejected, allowMissingColumns=True)
 
 
 def drivers_after_completion(drivers: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -139,8 +139,7 @@ def cancellations(orders, actions):
 
 def completions(orders, drivers, actions):
     order = {o["order_id"]: dict(o) for o in orders}
-    drv = {d["driver_id"]: {"n": d["total_deliveries"] or 0, "rating": d["rating"] if d["rating"] is not None
-                            else Decimal(0), "avg": d["avg_delivery_time"],
+    drv = {d["driver_id"]: {"n": d["total_deliveries"] or 0, "rating": d["rating"], "avg": d["avg_delivery_time"],
                             "earn": d["total_earnings"] if d["total_earnings"] is not None else Decimal(0)}
            for d in drivers}
     out = {}
@@ -164,7 +163,7 @@ def completions(orders, drivers, actions):
         minutes = int((secs / 60).quantize(Decimal(1), rounding=ROUND_HALF_UP))
         n = d["n"]
         if r is not None:
-            d["rating"] = ((d["rating"] * n + r) / (n + 1)).quantize(CENT, rounding=ROUND_HALF_UP)
+            d["rating"] = (((d["rating"] or Decimal(0)) * n + r) / (n + 1)).quantize(CENT, rounding=ROUND_HALF_UP)
         d["avg"] = minutes if d["avg"] is None else (d["avg"] * n + minutes) // (n + 1)
         d["earn"] += (o["total_amount"] * Decimal("0.20")).quantize(CENT, rounding=ROUND_HALF_UP)
         d["n"] = n + 1

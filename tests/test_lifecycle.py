@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 import pytest
@@ -152,3 +153,18 @@ def test_stored_tables_auto_dispatch(stored):
 
 def test_stored_tables_edits(stored):
     test_edits_apply_in_order_and_recompute_totals(stored)
+
+
+def test_unrated_drivers_stay_unrated_until_a_rating_comes(spark):
+    """Made-up completions of one driver; the third asks for a delivered order."""
+    at = dt.datetime(2025, 3, 1, 12)
+    frame = lambda table, rows: spark.createDataFrame([tuple(r.get(c) for c in SCHEMAS[table].fieldNames()) for r in rows], SCHEMAS[table])
+    orders = frame("delivery_orders", [dict(order_id=f"O{i}", order_status="out_for_delivery", driver_id=1, created_at=at, subtotal=Decimal(10),
+                                            total_amount=Decimal(10)) for i in (1, 2)])
+    asked = [("O1", None), ("O2", 9), ("O1", 5), ("O2", 4), ("O2", 9)]
+    actions = frame("order_actions", [dict(request_id=i, action="complete", order_id=o, driver_rating=r, requested_at=at + dt.timedelta(minutes=i))
+                                      for i, (o, r) in enumerate(asked)])
+    got = lifecycle.complete_deliveries(actions, orders, frame("drivers", [dict(driver_id=1)])).orderBy("request_id").collect()
+    assert [(r.reason, r.rating_after, r.total_deliveries_after) for r in got] == [
+        (None, None, 1), ("invalid_rating", None, None), ("invalid_order_status", None, None), (None, Decimal("2.00"), 2),
+        ("invalid_order_status", None, None)]
