@@ -14,7 +14,7 @@ import argparse
 import inspect
 import sys
 
-from .operators import books, demand, intake, lifecycle, listings, master_data, places, quality, reports, views
+from .operators import books, demand, intake, lifecycle, listings, master_data, places, quality, reports, views, workload
 from .plans import (intake_jobs, jobs, learning_jobs, lifecycle_jobs, master_jobs, pages, planning_jobs,
                     quality_jobs, source_jobs, stream_jobs)
 
@@ -35,7 +35,7 @@ def available_jobs() -> dict:
     return found
 
 
-OPERATOR_MODULES = [reports, listings, views, intake, lifecycle, master_data, quality, places, demand, books]
+OPERATOR_MODULES = [reports, listings, views, intake, lifecycle, master_data, quality, places, demand, books, workload]
 
 
 def describe(name: str, fn) -> str:

@@ -8,6 +8,7 @@ when the search needs it.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import DataFrame
@@ -118,16 +119,28 @@ WHERE lower(m.name) LIKE '%spicy%' OR lower(m.description) LIKE '%spicy%' OR low
 """
 
 
-def paginate(listing: DataFrame, order: list, page: int = 1, per_page: int = 20) -> DataFrame:
-    """One page of ``listing`` in ``order`` with paging figures on every row.
+def paginate(listing: DataFrame, time: str, order: list, page: int = 1, per_page: int = 20) -> DataFrame:
+    """One page of ``listing`` in ``order``, which starts with the column
+    ``time``, newest first and NULL before all; paging figures on every row.
 
-    total_pages is at least 1 and ``page`` is clamped into range.
+    Rows are counted by day first (one number a day reaches the driver), and
+    only the days that the page touches are put in order.  total_pages is at
+    least 1 and ``page`` is clamped into range.
     """
-    ranked = global_position(listing, order)
-    total = ranked.count()
+    day = F.to_date(time)
+    counts = sorted(listing.groupBy(day.alias("day")).count().collect(), key=lambda r: (r["day"] is None, r["day"] or dt.date.min), reverse=True)
+    total = sum(r["count"] for r in counts)
     total_pages = max(1, math.ceil(total / per_page))
     page = min(max(1, int(page)), total_pages)
     lo, hi = (page - 1) * per_page + 1, page * per_page
+    newer, seen, touched = 0, 0, F.lit(False)
+    for r in counts:
+        if seen + r["count"] < lo:
+            newer += r["count"]
+        elif seen < hi:
+            touched |= day.eqNullSafe(F.lit(r["day"]).cast("date"))
+        seen += r["count"]
+    ranked = global_position(listing.filter(touched), order).withColumn("position", col("position") + newer)
     return (ranked.filter((col("position") >= lo) & (col("position") <= hi))
             .withColumn("page", F.lit(page))
             .withColumn("total_items", F.lit(total).cast("long"))
@@ -139,7 +152,7 @@ def paginate(listing: DataFrame, order: list, page: int = 1, per_page: int = 20)
 def paginate_menu(menu_items: DataFrame, restaurants: DataFrame, page: int = 1, per_page: int = 20) -> DataFrame:
     """Admin menu listing (items of existing restaurants, newest first), one page."""
     listing = menu_items.join(restaurants.select("restaurant_id"), "restaurant_id", "left_semi")
-    out = paginate(listing.select("item_id", "created_at"),
+    out = paginate(listing.select("item_id", "created_at"), "created_at",
                    [col("created_at").desc_nulls_first(), col("item_id").asc()], page, per_page)
     return out.select("item_id", "position", "page", "total_items", "total_pages", "has_prev", "has_next")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.periods import date_lit, to_date
-from ..operators import ids, master_data, people, views
+from ..operators import contacts, ids, master_data, people, views
 from ..operators.common import combine_rows, dedupe_requests
 from ..session import materialize, new_run_dir
 from ..sources import versions
@@ -96,6 +96,37 @@ def register_accounts(spark: SparkSession, tables_dir: str, output_dir: str | No
     return versions.read_output(spark, folder, "result")
 
 
+# ---------------------------------------------------------------- customers
+def merge_duplicate_customers(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep one record of each customer and move orders and addresses to it."""
+    t = Tables(spark, tables_dir)
+    matched = materialize(contacts.match_customers(t.customers))
+    kept = matched.filter(col("customer_id") == col("kept_customer_id"))
+    folder = _write(spark, "merge_duplicate_customers", output_dir, {
+        "result": matched, "customers": t.customers.join(kept.select("customer_id"), "customer_id", "left_semi").select(t.customers.columns),
+        "delivery_orders": contacts.move_to_kept(t.delivery_orders, matched),
+        "addresses": contacts.move_to_kept(t.addresses, matched)})
+    return versions.read_output(spark, folder, "result")
+
+
+def notify_customers(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a notice for each order whose latest change its customer was never
+    told, and mark its changes as notified.  Changes settled by an earlier run
+    into the same ``output_dir`` count as told, so nothing is sent twice."""
+    t = Tables(spark, tables_dir)
+    root = output_dir or new_run_dir(spark, "notify_customers")
+    history, earlier = t.order_status_history, versions.latest_version(spark, root)
+    if earlier:
+        told = versions.read_output(spark, earlier, "told")
+        history = contacts.mark_told(history, told)
+    notices = materialize(contacts.customer_notices(history, t.delivery_orders, t.customers))
+    settled = materialize(contacts.untold_changes(history, notices))
+    folder = versions.write_version(spark, root, {
+        "result": notices, "told": told.unionByName(settled) if earlier else settled,
+        "order_status_history": contacts.mark_told(history, settled)})
+    return versions.read_output(spark, folder, "result")
+
+
 # ---------------------------------------------------------------- menu
 def save_menu_items(spark: SparkSession, tables_dir: str, as_of=UPKEEP_CLOCK, output_dir: str | None = None) -> DataFrame:
     """Re-save every stored menu item through the save rules: invalid items

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import books, demand, places
+from ..operators import books, demand, places, workload
 from ..session import materialize, new_run_dir
 from ..sources import versions
 from ..sources.tables import Tables
@@ -37,6 +37,18 @@ def forecast_restaurant_orders(spark: SparkSession, tables_dir: str, first_day=F
     return demand.forecast_restaurant_orders(t.delivery_orders, t.restaurants, first_day, last_day)
 
 
+def driver_work_log(spark: SparkSession, tables_dir: str, gap_minutes: int = workload.TRIP_GAP_MINUTES) -> DataFrame:
+    """When each driver was on the road, and how far they drove."""
+    t = Tables(spark, tables_dir)
+    return workload.driver_work_log(t.driver_pings, t.drivers, gap_minutes)
+
+
+def kitchen_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most orders each kitchen prepared at the same moment, day by day."""
+    t = Tables(spark, tables_dir)
+    return workload.kitchen_load(t.order_status_history, t.delivery_orders)
+
+
 def reconcile_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders whose total, lines or history disagree with what is stored."""
     t = Tables(spark, tables_dir)

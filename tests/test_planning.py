@@ -1,4 +1,4 @@
-"""Deliveries, coverage, suggestions, forecasts, books and pay."""
+"""Deliveries, coverage, suggestions, forecasts, books, pay and workload."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from math import asin, cos, radians, sin, sqrt
 import pytest
 from pyspark.sql import functions as F
 
-from plateflow.operators import books, demand, places
+from plateflow.operators import books, demand, places, workload
 from plateflow.plans import planning_jobs
 from plateflow.sources import versions
 from plateflow.sources.schemas import SCHEMAS
@@ -24,6 +24,8 @@ CASES = [
     ("suggest_menu_items", demand.SUGGEST_MENU_ITEMS_SQL),
     ("reconcile_orders", books.RECONCILE_ORDERS_SQL),
     ("driver_pay_statements", books.DRIVER_PAY_STATEMENTS_SQL),
+    ("driver_work_log", workload.DRIVER_WORK_LOG_SQL),
+    ("kitchen_load", workload.KITCHEN_LOAD_SQL),
 ]
 
 
@@ -125,3 +127,28 @@ def test_drivers_with_other_stored_earnings_are_listed(spark, mid_dir, tmp_path)
     listed = {r.driver_id for r in versions.read_output(spark, versions.latest_version(spark, str(tmp_path / "pay")), "differing_earnings").collect()}
     pay = {r.driver_id: r.pay for r in result.groupBy("driver_id").agg(F.sum("pay").alias("pay")).collect()}
     assert listed == {d.driver_id for d in Tables(spark, mid_dir).drivers.collect() if (d.total_earnings or 0) != pay.get(d.driver_id, 0)}
+
+
+def test_trips_cross_midnight_and_end_after_the_gap(spark):
+    at = lambda day, hour, minute, second=0: dt.datetime(2025, 3, day, hour, minute, second)
+    times = [at(1, 23, 10), at(1, 23, 40), at(2, 0, 10), at(2, 0, 40, 1), at(4, 0, 0), at(4, 0, 0)]
+    spots = ["10.0, 20.0", "10.1,20.0", "10.2,20.0", "10.3,20.0", "1.0,1.0", "2.0,2.0"]
+    pings = [dict(driver_id=1, pinged_at=t, received_at=t + dt.timedelta(minutes=i), location=s) for i, (t, s) in enumerate(zip(times, spots))]
+    pings += [pings[0], dict(pings[1], driver_id=9), dict(pings[1], pinged_at=at(1, 5, 0), location="0,0")]
+    got = workload.driver_work_log(rows_of(spark, "driver_pings", pings), rows_of(spark, "drivers", [dict(driver_id=1)])).orderBy("started_at").collect()
+    assert [tuple(r)[1:4] for r in got] == [(times[0], times[2], 3), (times[3], times[3], 1), (times[4], times[4], 1)]
+    assert abs(got[0].km - km((10.0, 20.0), (10.2, 20.0))) < 1e-6 and got[1].km == got[2].km == 0
+
+
+def test_kitchen_peak_carries_over_midnight(spark):
+    at = lambda day, hour: dt.datetime(2025, 3, day, hour)
+    # Two orders overlap on the first evening and stay past midnight; C enters as A leaves; D never leaves; E stays no time.
+    stays = {"A": (at(1, 20), at(2, 1)), "B": (at(1, 22), at(2, 0)), "C": (at(2, 1), at(2, 3)), "D": (at(1, 1), None), "E": (at(2, 2), at(2, 2))}
+    history = []
+    for order, (start, end) in stays.items():
+        history.append(dict(order_id=order, history_id=len(history), new_status="preparing", changed_at=start))
+        if end:
+            history.append(dict(order_id=order, history_id=len(history), new_status="ready", changed_at=end))
+    got = workload.kitchen_load(rows_of(spark, "order_status_history", history),
+                                rows_of(spark, "delivery_orders", [dict(order_id=o, restaurant_id="R") for o in stays])).orderBy("day").collect()
+    assert [tuple(r) for r in got] == [("R", dt.date(2025, 3, 1), 2, at(1, 22)), ("R", dt.date(2025, 3, 2), 1, at(2, 0))]
