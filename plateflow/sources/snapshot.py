@@ -86,15 +86,23 @@ def snapshot_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: s
 
 def compare_multisets(source: DataFrame, back: DataFrame) -> DataFrame:
     """One row: rows in ``back`` and whether both frames hold the same rows
-    the same number of times.  Rows are counted +1 / -1 per side and summed
-    per distinct row in one aggregation (a single shuffle); any non-zero sum
-    is a difference."""
-    cols = source.columns
-    signed = (source.withColumn("_side", F.lit(1)).unionByName(back.withColumn("_side", F.lit(-1))))
-    per_row = signed.groupBy(*cols).agg(F.sum("_side").alias("_net"),
-                                        F.sum(F.when(F.col("_side") < 0, 1).otherwise(0)).alias("_back"))
-    return per_row.agg(F.coalesce(F.sum("_back"), F.lit(0)).cast("long").alias("rows_written"),
-                       (F.coalesce(F.sum(F.abs("_net")), F.lit(0)) == 0).alias("round_trip_equal"))
+    the same number of times.
+
+    Each row becomes two 64-bit hashes, added for one frame and subtracted for
+    the other, so only one partial sum per task is shuffled, whatever the order
+    of the rows.  A hash passes over NULLs, so their places are hashed too.
+    """
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in source.columns])
+
+    def hashed(df: DataFrame, sign: int) -> DataFrame:
+        return df.select(F.lit(sign).alias("_sign"), *[
+            (F.xxhash64(F.lit(seed), *source.columns, nulls).cast("decimal(20,0)") * sign).alias(name)
+            for name, seed in (("_first", "a"), ("_second", "b"))])
+
+    sums = hashed(source, 1).unionByName(hashed(back, -1)).agg(
+        F.count_if(F.col("_sign") < 0).alias("rows_written"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("_sign", "_first", "_second")])
+    return sums.select("rows_written", ((F.col("_sign") == 0) & (F.col("_first") == 0) & (F.col("_second") == 0)).alias("round_trip_equal"))
 
 
 def _snapshot_sql() -> str:

@@ -90,3 +90,6 @@ def test_multiset_comparison_sees_a_changed_row(spark):
     r = snapshot.compare_multisets(a, b).first()
     assert r.rows_written == 3 and r.round_trip_equal is False
     assert snapshot.compare_multisets(a, a).first().round_trip_equal is True
+    left, right = (spark.createDataFrame([row], "a string, b string") for row in ((None, "x"), ("x", None)))
+    assert snapshot.compare_multisets(left, right).first().round_trip_equal is False
+    assert snapshot.compare_multisets(left.limit(0), right.limit(0)).first() == (0, True)
