@@ -106,8 +106,10 @@ def _status_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     else:
         stored, requests = None, {}
     for pdf in batches:
+        # The order's status as it was when its first request came; the table may have taken over later ones since.
+        if not state.exists and stored is None:
+            stored = pdf["_stored"].dropna().min() if pdf["_stored"].notna().any() else None
         for rec in pdf.to_dict("records"):
-            stored = rec["_stored"] if rec["_stored"] is not None and not pd.isna(rec["_stored"]) else stored
             micros = int(pd.Timestamp(rec["requested_at"]).value // 1000)
             target = None if rec["status"] is None or pd.isna(rec["status"]) else rec["status"]
             requests[int(rec["request_id"])] = [micros, int(rec["request_id"]), target]
@@ -186,7 +188,10 @@ def stream_order_intake(spark: SparkSession, source: str, tables: dict[str, Data
 
 
 def order_intake_view(spark: SparkSession, output_root: str) -> DataFrame:
-    return read_batches(spark, f"{output_root}/result").drop("batch_id")
+    """Results of the finished batches: those whose count file is there."""
+    results, finished = (read_batches(spark, f"{output_root}/{name}") for name in ("result", "counts"))
+    done = results.limit(0) if finished is None else results.join(finished.select("batch_id"), "batch_id", "left_semi")
+    return done.drop("batch_id")
 
 
 STREAM_DAILY_REVENUE_SQL = """

@@ -85,8 +85,15 @@ def test_driver_locations_stream_equals_batch(spark, mid_dir, tmp_path):
 
 def test_order_status_stream_equals_batch(spark, mid_dir, tmp_path):
     t = Tables(spark, mid_dir)
-    out = run_twice(tmp_path, mid_dir, "order_actions", "received_at",
-                    lambda s, o: streams.stream_order_status(spark, s, t.delivery_orders, o, max_files_per_trigger=1))
+
+    def start(source, out):
+        orders = t.delivery_orders
+        if os.path.exists(out):  # by the restart the stored orders have taken over the first run's statuses
+            seen = streams.order_status_view(spark, out).select("order_id", F.col("status").alias("_seen"))
+            orders = orders.join(seen, "order_id", "left").withColumn("order_status", F.coalesce("_seen", "order_status"))
+        streams.stream_order_status(spark, source, orders, out, max_files_per_trigger=1)
+
+    out = run_twice(tmp_path, mid_dir, "order_actions", "received_at", start)
     outcomes = lifecycle.apply_status_changes(t.order_actions, t.delivery_orders).filter(
         F.col("reason").isNull() | (F.col("reason") != "order_not_found"))
     stored = t.delivery_orders.select("order_id", F.col("order_status").alias("_stored"))
@@ -122,3 +129,6 @@ def test_intake_stream_equals_batch(spark, mid_dir, tmp_path):
     assert hist.select("history_id").distinct().count() == hist.count()
     stored_max = t.order_items.agg(F.max("order_item_id")).first()[0]
     assert lines.agg(F.min("order_item_id")).first()[0] > stored_max
+    # A batch that stopped before its count file was written does not show.
+    got.limit(5).write.parquet(f"{out}/result/batch_id=99")
+    assert streams.order_intake_view(spark, out).count() == want.count()
