@@ -6,7 +6,7 @@ import re
 import xxhash
 from pyspark.sql import functions as F
 
-from plateflow.llm.components import connected_components
+from plateflow.functions.graph import connected_components
 from plateflow.llm.simhash import fingerprint, keep_one_of_each_group, near_duplicates, near_fingerprints
 
 
