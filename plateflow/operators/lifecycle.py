@@ -123,22 +123,6 @@ def history_rows(accepted: DataFrame, actor_type: str = "system") -> DataFrame:
 
 
 # ---------------------------------------------------------------- admin overrides
-def _override_step(state, r):
-    cur = state
-    target = r["status"]
-    base = {"request_id": r["request_id"], "order_id": r["order_id"], "requested_at": r["requested_at"],
-            "old_status": cur}
-    if target not in ORDER_STATUSES:
-        return cur, {**base, "accepted": False, "reason": "invalid_status", "new_status": None,
-                     "assigned_driver_id": None}
-    if target == cur:
-        return cur, {**base, "accepted": False, "reason": "same_status", "new_status": None,
-                     "assigned_driver_id": None}
-    driver = r["driver_id"] if (target == "out_for_delivery" and r["_driver_known"]) else None
-    return target, {**base, "accepted": True, "reason": None, "new_status": target,
-                    "assigned_driver_id": None if driver is None else int(driver)}
-
-
 def override_status(actions: DataFrame, orders: DataFrame, drivers: DataFrame) -> DataFrame:
     """Outcome per 'admin_status' request: any valid status other than the
     current one; out_for_delivery with a known driver assigns that driver."""
@@ -148,14 +132,18 @@ def override_status(actions: DataFrame, orders: DataFrame, drivers: DataFrame) -
     reqs = (reqs.join(known_drivers, "driver_id", "left")
             .withColumn("_driver_known", F.coalesce(col("_driver_known"), F.lit(False))))
     reqs = _with_order(reqs, orders, col("order_status").alias("_stored"))
-    schema = OUTCOME_SCHEMA + ", assigned_driver_id long"
-    folded = fold_in_order(reqs.filter(col("_found")), ["order_id"], request_order(), lambda r: r["_stored"],
-                           _override_step, schema)
-    unknown = reqs.filter(~col("_found")).select(
-        "request_id", "order_id", F.lit(False).alias("accepted"), F.lit("order_not_found").alias("reason"),
-        F.lit(None).cast("string").alias("old_status"), F.lit(None).cast("string").alias("new_status"),
-        "requested_at", F.lit(None).cast("long").alias("assigned_driver_id"))
-    return folded.unionByName(unknown)
+    # A request leaves its order at its own target or where it was, so the last valid target before it is the status it meets.
+    target = F.when(col("status").isin(*ORDER_STATUSES), col("status"))
+    before = Window.partitionBy("order_id").orderBy(*request_order()).rowsBetween(Window.unboundedPreceding, -1)
+    reqs = reqs.filter(col("_found")).withColumn("old_status", F.coalesce(F.last(target, ignorenulls=True).over(before), "_stored")).unionByName(
+        reqs.filter(~col("_found")).withColumn("old_status", F.lit(None).cast("string")))
+    reason = (F.when(~col("_found"), F.lit("order_not_found")).when(target.isNull(), F.lit("invalid_status"))
+              .when(target == col("old_status"), F.lit("same_status")))
+    accepted = col("reason").isNull()
+    assigned = accepted & (col("status") == "out_for_delivery") & col("_driver_known")
+    return reqs.withColumn("reason", reason).select(
+        "request_id", "order_id", accepted.alias("accepted"), "reason", "old_status", F.when(accepted, col("status")).alias("new_status"),
+        "requested_at", F.when(assigned, col("driver_id")).alias("assigned_driver_id"))
 
 
 def drivers_after_dispatch(drivers: DataFrame, assigned: DataFrame, count_delivery: bool) -> DataFrame:
@@ -173,31 +161,22 @@ def drivers_after_dispatch(drivers: DataFrame, assigned: DataFrame, count_delive
 
 
 # ---------------------------------------------------------------- cancellations
-def _cancel_step(state, r):
-    status, payment = state
-    base = {"request_id": r["request_id"], "order_id": r["order_id"], "requested_at": r["requested_at"],
-            "old_status": status}
-    if status == "cancelled":
-        return state, {**base, "accepted": False, "reason": "already_cancelled", "payment_status": None}
-    new_payment = "refunded" if r["process_refund"] is True else payment
-    return ("cancelled", new_payment), {**base, "accepted": True, "reason": None, "payment_status": new_payment}
-
-
 def cancel_orders(actions: DataFrame, orders: DataFrame) -> DataFrame:
     """Outcome per 'cancel' request: any status but cancelled is cancelled;
     a refund request marks the payment refunded."""
     reqs = requests_of(actions, "cancel").select("request_id", "order_id", "process_refund", "requested_at",
                                                  "changed_by", "notes")
     reqs = _with_order(reqs, orders, col("order_status").alias("_stored"), col("payment_status").alias("_pay"))
-    schema = ("request_id long, order_id string, requested_at timestamp_ntz, old_status string, "
-              "accepted boolean, reason string, payment_status string")
-    folded = fold_in_order(reqs.filter(col("_found")), ["order_id"], request_order(),
-                           lambda r: (r["_stored"], r["_pay"]), _cancel_step, schema)
-    unknown = reqs.filter(~col("_found")).select(
-        "request_id", "order_id", "requested_at", F.lit(None).cast("string").alias("old_status"),
-        F.lit(False).alias("accepted"), F.lit("order_not_found").alias("reason"),
-        F.lit(None).cast("string").alias("payment_status"))
-    return folded.unionByName(unknown)
+    # Only the first request of an order can cancel it.
+    first = reqs.filter(col("_found")).groupBy("order_id").agg(F.min(F.struct("requested_at", "request_id")).alias("_first"))
+    reqs = reqs.join(first, "order_id", "left").withColumn("old_status", F.when(
+        col("_found"), F.when(F.struct("requested_at", "request_id") == col("_first"), col("_stored")).otherwise(F.lit("cancelled"))))
+    reason = F.when(~col("_found"), F.lit("order_not_found")).when(col("old_status") == "cancelled", F.lit("already_cancelled"))
+    accepted = col("reason").isNull()
+    payment = F.when(F.coalesce("process_refund", F.lit(False)), F.lit("refunded")).otherwise(col("_pay"))
+    return reqs.withColumn("reason", reason).select(
+        "request_id", "order_id", "requested_at", "old_status", accepted.alias("accepted"), "reason",
+        F.when(accepted, payment).alias("payment_status"))
 
 
 # ---------------------------------------------------------------- edits

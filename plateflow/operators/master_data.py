@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.predicates import in_progress_order
@@ -90,8 +90,9 @@ def settle_first_come(cands: DataFrame, key_a: str, key_b: str) -> DataFrame:
     Each round accepts the candidates that come first for both keys among
     those left, and drops later candidates of the keys just taken.  The
     earliest candidate left always wins, so rounds end.  NULL keys get a
-    per-row surrogate so they neither collide nor gather in one window
-    partition.  Rounds are checkpointed to keep the plans short.
+    per-row surrogate so they neither collide nor gather in one group, and a
+    key that many ask for is reduced to its first candidate before the shuffle.
+    Rounds are checkpointed to keep the plans short.
     """
     def surrogate(k):
         return F.coalesce(col(k).cast("string"), F.concat(F.lit("\u0000"), col("_sid")))
@@ -102,10 +103,9 @@ def settle_first_come(cands: DataFrame, key_a: str, key_b: str) -> DataFrame:
     # Every round accepts at least the earliest candidate left, so the loop
     # ends after at most as many rounds as the longest chain of conflicts.
     while not remaining.isEmpty():
-        first_a = F.row_number().over(Window.partitionBy("_ka").orderBy("_ord")) == 1
-        first_b = F.row_number().over(Window.partitionBy("_kb").orderBy("_ord")) == 1
-        won = materialize(remaining.withColumn("_fa", first_a).withColumn("_fb", first_b)
-                          .filter(col("_fa") & col("_fb")).drop("_fa", "_fb"))
+        first_a, first_b = (remaining.groupBy(key).agg(F.min(F.struct("_ord", "_sid")).alias("_first")).select("_first._sid")
+                            for key in ("_ka", "_kb"))
+        won = materialize(remaining.join(first_a.intersect(first_b), "_sid", "left_semi").select(remaining.columns))
         winners.append(won)
         if len(winners) >= 64:  # keep the final union's plan small
             winners = [materialize(reduce(lambda a, b: a.unionByName(b), winners))]
