@@ -41,3 +41,11 @@ def driver_dispatchable(is_available: Column, is_on_shift: Column, account_activ
 def driver_on_duty(is_available: Column, is_on_shift: Column) -> Column:
     """Available and on shift, account not considered."""
     return is_true(is_available) & is_true(is_on_shift)
+
+
+def one_of(column: str, keys) -> Column:
+    """``column`` is the given key or in the given list; always true for None,
+    so a job without keys covers the whole table."""
+    if keys is None:
+        return F.lit(True)
+    return F.col(column).isin([keys] if isinstance(keys, (str, int)) else list(keys))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions.predicates import one_of
 from ..operators import listings, reports, views
 from ..sources.schemas import DOMAIN_TABLES
 from ..sources.tables import Tables
@@ -135,8 +136,10 @@ def list_restaurants(spark: SparkSession, tables_dir: str, is_active=True, is_op
     return listings.list_restaurants(Tables(spark, tables_dir).restaurants, is_active, is_open)
 
 
-def restaurant_menu(spark: SparkSession, tables_dir: str, category=None, is_available=True) -> DataFrame:
-    return listings.restaurant_menu(Tables(spark, tables_dir).menu_items, category, is_available)
+def restaurant_menu(spark: SparkSession, tables_dir: str, category=None, is_available=True,
+                    restaurant_id=None) -> DataFrame:
+    menu_items = Tables(spark, tables_dir).menu_items.filter(one_of("restaurant_id", restaurant_id))
+    return listings.restaurant_menu(menu_items, category, is_available)
 
 
 def search_menu_items(spark: SparkSession, tables_dir: str, search="spicy", restaurant_id=None,
@@ -156,8 +159,8 @@ def search_customers(spark: SparkSession, tables_dir: str, search="kalo") -> Dat
     return listings.search_customers(Tables(spark, tables_dir).customers, search)
 
 
-def customer_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listings.customer_addresses(Tables(spark, tables_dir).addresses)
+def customer_addresses(spark: SparkSession, tables_dir: str, customer_id=None) -> DataFrame:
+    return listings.customer_addresses(Tables(spark, tables_dir).addresses.filter(one_of("customer_id", customer_id)))
 
 
 def restaurants_open_at(spark: SparkSession, tables_dir: str, as_of="2025-07-04 21:45:00") -> DataFrame:
@@ -202,15 +205,16 @@ def top_restaurants(spark: SparkSession, tables_dir: str, k=10) -> DataFrame:
 
 
 def top_restaurants_in_period(spark: SparkSession, tables_dir: str, period=REPORT_PERIOD, as_of=REPORT_CLOCK,
-                              k=5) -> DataFrame:
+                              k=5, start_date=None, end_date=None) -> DataFrame:
     t = Tables(spark, tables_dir)
     return listings.top_restaurants_in_period(t.restaurants,
-                                              reports.period_orders(t.delivery_orders, period, as_of), k)
+                                              reports.period_orders(t.delivery_orders, period, as_of, start_date, end_date), k)
 
 
-def peak_hours(spark: SparkSession, tables_dir: str, period=REPORT_PERIOD, as_of=REPORT_CLOCK, k=5) -> DataFrame:
+def peak_hours(spark: SparkSession, tables_dir: str, period=REPORT_PERIOD, as_of=REPORT_CLOCK, k=5,
+               start_date=None, end_date=None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return listings.peak_hours(reports.period_orders(t.delivery_orders, period, as_of), k)
+    return listings.peak_hours(reports.period_orders(t.delivery_orders, period, as_of, start_date, end_date), k)
 
 
 def top_items(spark: SparkSession, tables_dir: str, k=10) -> DataFrame:
@@ -249,15 +253,15 @@ def driver_roster(spark: SparkSession, tables_dir: str, available_only=False) ->
     return views.driver_roster(t.drivers, t.accounts, available_only)
 
 
-def order_tracking(spark: SparkSession, tables_dir: str, as_of="2025-12-31 20:00:00") -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return views.order_tracking(t.delivery_orders, t.drivers, t.restaurants, t.addresses,
-                                t.order_status_history, as_of)
+def order_tracking(spark: SparkSession, tables_dir: str, as_of="2025-12-31 20:00:00", order_ids=None) -> DataFrame:
+    t, wanted = Tables(spark, tables_dir), one_of("order_id", order_ids)
+    return views.order_tracking(t.delivery_orders.filter(wanted), t.drivers, t.restaurants, t.addresses,
+                                t.order_status_history.filter(wanted), as_of)
 
 
-def customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return views.customer_profiles(t.customers, t.addresses)
+def customer_profiles(spark: SparkSession, tables_dir: str, customer_ids=None) -> DataFrame:
+    t, wanted = Tables(spark, tables_dir), one_of("customer_id", customer_ids)
+    return views.customer_profiles(t.customers.filter(wanted), t.addresses.filter(wanted))
 
 
 def user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,9 +269,11 @@ def user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.user_profiles(t.accounts, t.customers, t.drivers, t.delivery_orders)
 
 
-def sales_ledger(spark: SparkSession, tables_dir: str, period=REPORT_PERIOD, as_of=REPORT_CLOCK) -> DataFrame:
+def sales_ledger(spark: SparkSession, tables_dir: str, period=REPORT_PERIOD, as_of=REPORT_CLOCK,
+                 start_date=None, end_date=None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return views.sales_ledger(reports.period_orders(t.delivery_orders, period, as_of), t.customers, t.restaurants)
+    return views.sales_ledger(reports.period_orders(t.delivery_orders, period, as_of, start_date, end_date),
+                              t.customers, t.restaurants)
 
 
 def status_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:

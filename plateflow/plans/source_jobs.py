@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.periods import to_datetime
+from ..functions.predicates import one_of
 from ..operators.common import combine_rows
 from ..session import materialize, new_run_dir
 from ..sources import documents, loader, snapshot, versions
@@ -53,12 +54,12 @@ def snapshot_tables(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_CLOCK,
     return out
 
 
-def export_order_documents(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_order_documents(spark: SparkSession, tables_dir: str, output_dir: str | None = None, order_ids=None) -> DataFrame:
     """Write one JSON document per order and return the per-order figures
-    with the documents as written."""
-    t = Tables(spark, tables_dir)
-    docs = documents.order_documents(t.delivery_orders, t.customers, t.restaurants, t.drivers, t.addresses,
-                                     t.order_items, t.menu_items, t.order_status_history)
+    with the documents as written; of the given orders only, if any are given."""
+    t, wanted = Tables(spark, tables_dir), one_of("order_id", order_ids)
+    docs = documents.order_documents(t.delivery_orders.filter(wanted), t.customers, t.restaurants, t.drivers, t.addresses,
+                                     t.order_items.filter(wanted), t.menu_items, t.order_status_history.filter(wanted))
     root = output_dir or new_run_dir(spark, "export_order_documents")
     folder = versions.write_version(spark, root, {"documents_table": docs}, finish=lambda f: documents.write_documents(
         versions.read_output(spark, f, "documents_table"), f"{f}/documents"))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from plateflow.operators import listings, views
-from plateflow.plans import jobs
+from plateflow.plans import jobs, source_jobs
+from plateflow.sources.tables import Tables
 
 from .oracle import assert_same
 
@@ -95,3 +97,21 @@ def test_global_position_matches_python_sort(spark, seed, parts):
     assert sorted(r.position for r in ranked) == list(range(1, len(rows) + 1))
     best = [r.id for r in sorted(top_k(df, order, 7).collect(), key=lambda r: r["rank"])]
     assert best == want[:7]
+
+
+def test_jobs_for_given_keys_and_dates(spark, sf_dir):
+    def same(job, column, keys, **given):
+        rows = lambda df: sorted(map(str, df.collect()))
+        assert rows(job(spark, sf_dir, **given)) == rows(job(spark, sf_dir).filter(F.col(column).isin(keys)))
+    t = Tables(spark, sf_dir)
+    orders = [r[0] for r in t.delivery_orders.select("order_id").orderBy("order_id").limit(3).collect()]
+    people = [r[0] for r in t.addresses.filter("customer_id is not null").select("customer_id").distinct().orderBy("customer_id").limit(3).collect()]
+    same(jobs.order_tracking, "order_id", orders, order_ids=orders)
+    same(jobs.customer_profiles, "customer_id", people, customer_ids=people)
+    same(jobs.customer_addresses, "customer_id", people[:1], customer_id=people[0])
+    same(jobs.restaurant_menu, "restaurant_id", ["REST-00003"], restaurant_id="REST-00003")
+    same(source_jobs.export_order_documents, "order_id", orders, order_ids=orders)
+    march = dict(period="custom", start_date="2025-03-01", end_date="2025-03-31")
+    sold = t.delivery_orders.filter("created_at >= '2025-03-01' and created_at <= '2025-04-01'").count()
+    assert jobs.sales_ledger(spark, sf_dir, **march).count() == sold
+    assert jobs.peak_hours(spark, sf_dir, k=24, **march).agg(F.sum("order_count")).first()[0] <= sold
