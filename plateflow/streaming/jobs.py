@@ -29,16 +29,16 @@ col = F.col
 def read_feed(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A feed as a stream of Parquet files with the declared schema.
 
-    ``source`` is a folder of files, or ``folder/pattern`` naming the files
-    of one table inside a folder (a file stream needs a folder to watch).
+    ``source`` is a folder of files, or a table: one ``.parquet`` file or a
+    ``.parquet`` folder of part files.  Its name may hold ``*``.
     """
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder, _, pattern = source.rstrip("/").rpartition("/")
-    if pattern.endswith(".parquet") or "*" in pattern:
-        return reader.option("pathGlobFilter", pattern).parquet(folder)
-    return reader.parquet(source)
+    folder, slash, name = source.rstrip("/").rpartition("/")
+    if name.endswith(".parquet") and "*" not in name:
+        name = f"{{{name}}}"  # a file stream takes a single file only by a pattern
+    return reader.parquet(folder + slash + name)
 
 
 # ---------------------------------------------------------------- daily revenue

@@ -3,16 +3,21 @@ restart from its checkpoint, with redelivered and late rows in the feed."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from plateflow.operators import intake, lifecycle, reports, views
+from plateflow.plans import stream_jobs
 from plateflow.sources.tables import Tables, table_path
 from plateflow.streaming import jobs as streams
 
+from .test_planning import rows_of
+
 
 def split_feed(tables_dir: str, table: str, order_col: str, folder: str, parts: int = 4, repeat: int = 7) -> list[str]:
     """Write the table as ``parts`` files in arrival order; every ``repeat``-th
@@ -132,3 +137,27 @@ def test_intake_stream_equals_batch(spark, mid_dir, tmp_path):
     # A batch that stopped before its count file was written does not show.
     got.limit(5).write.parquet(f"{out}/result/batch_id=99")
     assert streams.order_intake_view(spark, out).count() == want.count()
+
+
+NOON = dt.datetime(2025, 3, 1, 12)
+
+
+def store_in_parts(spark, folder, **tables):
+    """Store rows made up for a test, each table as a folder of two part files."""
+    for table, made_up in tables.items():
+        rows_of(spark, table, made_up).repartition(2).write.parquet(table_path(str(folder), table))
+    return str(folder)
+
+
+def test_intake_reads_a_feed_of_part_files(spark, tmp_path):
+    order = '{"customer_id": "C1", "restaurant_id": "%s", "delivery_type": "pickup", "items": [{"item_id": "M1", "quantity": 2}]}'
+    folder = store_in_parts(
+        spark, tmp_path / "tables", addresses=[], delivery_orders=[], order_items=[], order_status_history=[],
+        customers=[dict(customer_id="C1", name="Ann", phone_number="1")],
+        restaurants=[dict(restaurant_id="R1", name="Inn", address="Here", is_active=True, is_open=True)],
+        menu_items=[dict(item_id="M1", restaurant_id="R1", name="Soup", price=Decimal(5), is_available=True)],
+        order_requests=[dict(request_id=i, requested_at=NOON, received_at=NOON, payload=order % r)
+                        for i, r in ((1, "R1"), (2, "R2"), (3, "R1"), (1, "R1"))])
+    got = stream_jobs.place_orders_stream(spark, folder, str(tmp_path / "out"))
+    assert rows(got, ["request_id", "outcome", "subtotal"]) == [
+        (1, "accepted", Decimal(10)), (2, "rejected", None), (3, "accepted", Decimal(10))]
