@@ -161,3 +161,12 @@ def test_intake_reads_a_feed_of_part_files(spark, tmp_path):
     got = stream_jobs.place_orders_stream(spark, folder, str(tmp_path / "out"))
     assert rows(got, ["request_id", "outcome", "subtotal"]) == [
         (1, "accepted", Decimal(10)), (2, "rejected", None), (3, "accepted", Decimal(10))]
+
+
+def test_daily_revenue_reads_part_files(spark, tmp_path):
+    folder = store_in_parts(spark, tmp_path / "tables", delivery_orders=[
+        dict(order_id=f"O{i}", subtotal=Decimal(1), total_amount=Decimal(i), created_at=NOON + dt.timedelta(days=i % 2))
+        for i in range(1, 6)])
+    got = stream_jobs.stream_daily_revenue(spark, folder, str(tmp_path / "out"))
+    assert rows(got, ["order_date", "order_count", "daily_revenue"]) == [
+        (dt.date(2025, 3, 1), 2, Decimal(6)), (dt.date(2025, 3, 2), 3, Decimal(9))]
