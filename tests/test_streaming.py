@@ -170,3 +170,12 @@ def test_daily_revenue_reads_part_files(spark, tmp_path):
     got = stream_jobs.stream_daily_revenue(spark, folder, str(tmp_path / "out"))
     assert rows(got, ["order_date", "order_count", "daily_revenue"]) == [
         (dt.date(2025, 3, 1), 2, Decimal(6)), (dt.date(2025, 3, 2), 3, Decimal(9))]
+
+
+def test_driver_locations_read_part_files(spark, tmp_path):
+    minute = lambda i: NOON + dt.timedelta(minutes=i)
+    folder = store_in_parts(spark, tmp_path / "tables", drivers=[dict(driver_id=1), dict(driver_id=2)], driver_pings=[
+        dict(driver_id=d, location=f"at {i}", pinged_at=minute(i), received_at=minute(9))
+        for d, i in ((1, 3), (1, 5), (2, 1), (1, 4), (3, 8))])
+    got = stream_jobs.stream_driver_locations(spark, folder, str(tmp_path / "out"))
+    assert rows(got, ["driver_id", "location", "pinged_at", "pings"]) == [(1, "at 5", minute(5), 3), (2, "at 1", minute(1), 1)]
