@@ -179,3 +179,15 @@ def test_driver_locations_read_part_files(spark, tmp_path):
         for d, i in ((1, 3), (1, 5), (2, 1), (1, 4), (3, 8))])
     got = stream_jobs.stream_driver_locations(spark, folder, str(tmp_path / "out"))
     assert rows(got, ["driver_id", "location", "pinged_at", "pings"]) == [(1, "at 5", minute(5), 3), (2, "at 1", minute(1), 1)]
+
+
+def test_order_status_reads_part_files(spark, tmp_path):
+    minute = lambda i: NOON + dt.timedelta(minutes=i)
+    folder = store_in_parts(
+        spark, tmp_path / "tables",
+        delivery_orders=[dict(order_id=o, order_status="pending", subtotal=Decimal(1), total_amount=Decimal(1)) for o in "AB"],
+        order_actions=[dict(request_id=i, order_id=o, action="status", status=s, requested_at=minute(i), received_at=minute(9))
+                       for i, o, s in ((2, "A", "preparing"), (1, "A", "confirmed"), (3, "B", "delivered"), (4, "C", "confirmed"))])
+    got = stream_jobs.stream_order_status(spark, folder, str(tmp_path / "out"))
+    assert rows(got, ["order_id", "status", "accepted_changes", "rejected_changes", "last_change_at"]) == [
+        ("A", "preparing", 2, 0, minute(2)), ("B", "pending", 0, 1, None)]
