@@ -61,7 +61,7 @@ def export_order_documents(spark: SparkSession, tables_dir: str, output_dir: str
     docs = documents.order_documents(t.delivery_orders.filter(wanted), t.customers, t.restaurants, t.drivers, t.addresses,
                                      t.order_items.filter(wanted), t.menu_items, t.order_status_history.filter(wanted))
     root = output_dir or new_run_dir(spark, "export_order_documents")
-    folder = versions.write_version(spark, root, {"documents_table": docs}, finish=lambda f: documents.write_documents(
+    folder = versions.write_version(spark, root, {"documents_table": docs}, compression="zstd", finish=lambda f: documents.write_documents(
         versions.read_output(spark, f, "documents_table"), f"{f}/documents"))
     return versions.read_output(spark, folder, "documents_table")
 

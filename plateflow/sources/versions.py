@@ -44,14 +44,15 @@ def new_version_name() -> str:
 
 def write_version(spark: SparkSession, root: str, outputs: dict[str, DataFrame],
                   version: str | None = None, fmt: str = "parquet",
-                  finish: Callable[[str], None] | None = None) -> str:
+                  finish: Callable[[str], None] | None = None, compression: str | None = None) -> str:
     """Write each output to ``root/<version>/<name>`` and mark the version
     complete last.  ``finish(folder)`` writes what is made from these outputs,
     before the mark.  Returns the version folder."""
     version = version or new_version_name()
     folder = f"{root.rstrip('/')}/{version}"
+    packed = {"compression": compression} if compression else {}
     for name, df in outputs.items():
-        df.write.mode("overwrite").format(fmt).save(f"{folder}/{name}")
+        df.write.mode("overwrite").format(fmt).options(**packed).save(f"{folder}/{name}")
     if finish:
         finish(folder)
     spark.createDataFrame([(version, len(outputs))], "version string, outputs int") \

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from plateflow.plans import source_jobs
-from plateflow.sources import loader, snapshot
+from plateflow.sources import documents, loader, snapshot
 from plateflow.sources.schemas import SCHEMAS
 
 from .intake_model import load
+from .test_planning import rows_of
+from .test_plans import formatted
 
 
 def test_snapshot_round_trip_keeps_awkward_text(spark, tmp_path):
@@ -79,6 +82,39 @@ def test_documents_carry_lines_and_history(spark, mid_dir, tmp_path):
     assert docs.count() == len(load(mid_dir, "delivery_orders"))
 
 
+def test_documents_move_each_order_once(spark):
+    # Rows made up for the test, with an order id stored twice and one missing.
+    noon = dt.datetime(2025, 3, 1, 12)
+    money = dict(subtotal=Decimal(1), total_amount=Decimal(1))
+    tables = dict(
+        orders=[dict(order_id=o, customer_id=c, driver_id=d, **money)
+                for o, c, d in (("A", "C1", 1), ("A", "C2", None), (None, "C1", 2), ("B", None, 1))],
+        customers=[dict(customer_id=c, name=c, phone_number="1") for c in ("C1", "C2")], restaurants=[],
+        drivers=[dict(driver_id=1)], addresses=[], menu_items=[dict(item_id="M", name="Soup", price=Decimal(2))],
+        items=[dict(order_item_id=i, order_id=o, item_id=m, quantity=2, unit_price=Decimal(i))
+               for i, o, m in ((3, "A", "M"), (1, "A", "X"), (2, None, "M"))],
+        history=[dict(history_id=i, order_id=o, new_status="ready", changed_at=noon) for i, o in ((1, "A"), (2, "A"), (3, "Z"))])
+    stored = {"orders": "delivery_orders", "items": "order_items", "history": "order_status_history"}
+    frames = {name: rows_of(spark, stored.get(name, name), rows) if rows else spark.createDataFrame([], SCHEMAS[name])
+              for name, rows in tables.items()}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        docs = documents.order_documents(**frames)
+        moved = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)$", formatted(docs), flags=re.M)
+        assert len([columns for columns in moved if re.search(r"\border#", columns)]) == 1
+        got = []
+        for r in docs.collect():
+            d = json.loads(r.document)
+            got.append((str(r.order_id), str((d["customer"] or {}).get("name")), (d["driver"] or {}).get("driver_id"), d["restaurant"],
+                        [i["name"] for i in d["items"]], r.items_total, [h["history_id"] for h in d["history"]]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(got, key=lambda g: g[:2]) == [
+        ("A", "C1", 1, None, ["Unknown", "Soup"], 8, [2, 1]), ("A", "C2", None, None, ["Unknown", "Soup"], 8, [2, 1]),
+        ("B", "None", 1, None, [], 0, []), ("None", "C1", None, None, [], 0, [])]
+
+
 def test_stopped_run_is_never_read(spark, mid_dir, tmp_path):
     from plateflow.sources import versions
     root = str(tmp_path / "typed")
