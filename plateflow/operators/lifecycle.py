@@ -12,8 +12,10 @@ effects, next table versions — is joins and aggregates.
 from __future__ import annotations
 
 from decimal import ROUND_HALF_UP, Decimal
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.fold import fold_in_order
@@ -52,6 +54,12 @@ def _with_order(requests: DataFrame, orders: DataFrame, *order_cols: str) -> Dat
 
 
 # ---------------------------------------------------------------- status changes
+def is_legal_move(current: Column, target: Column) -> Column:
+    """Whether the state machine allows the move; never NULL."""
+    moves = [(current == old) & target.isin(*sorted(new)) for old, new in NEXT_STATUS.items()]
+    return F.coalesce(reduce(or_, moves), F.lit(False))
+
+
 def _status_step(state, r):
     cur = state
     target = r["status"]

@@ -9,13 +9,8 @@ request ids), not by time, so none needs a watermark to stay correct.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators import ids, intake, lifecycle
 from ..session import materialize
@@ -78,44 +73,32 @@ def driver_locations_view(spark: SparkSession, output_root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- order status
-STATUS_OUT = ("order_id string, status string, accepted_changes long, rejected_changes long, "
-              "last_change_at timestamp_ntz")
-STATUS_STATE = "stored string, requests string"
-
-
-def _fold_status(stored, requests: list[list]) -> dict:
-    state, accepted, rejected, last = stored, 0, 0, None
-    for micros, request_id, target in sorted(requests, key=lambda r: (r[0], r[1])):
-        state, out = lifecycle._status_step(state, {"request_id": request_id, "order_id": None, "status": target,
-                                                     "requested_at": micros})
-        if out["accepted"]:
-            accepted += 1
-            last = micros
-        else:
-            rejected += 1
-    return {"status": state, "accepted_changes": accepted, "rejected_changes": rejected,
-            "last_change_at": None if last is None else pd.Timestamp(last, unit="us")}
-
-
-def _status_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep every distinct request of the order and refold them in request
-    order, so late and repeated events give the in-order answer."""
-    if state.exists:
-        stored, raw = state.get
-        requests = {r[1]: r for r in json.loads(raw)}
-    else:
-        stored, requests = None, {}
-    for pdf in batches:
+def current_statuses(actions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Status and change counts per known order after its 'status' requests.
+
+    An order's state is its set of distinct requests, refolded in request
+    order, so late and repeated events give the in-order answer.
+    """
+    reqs = (actions.filter(col("action") == "status")
+            .join(orders.select("order_id", col("order_status").alias("_stored")), "order_id", "inner")
+            .withColumn("_batch_at", F.current_timestamp()))
+    kept = reqs.groupBy("order_id").agg(
         # The order's status as it was when its first request came; the table may have taken over later ones since.
-        if not state.exists and stored is None:
-            stored = pdf["_stored"].dropna().min() if pdf["_stored"].notna().any() else None
-        for rec in pdf.to_dict("records"):
-            micros = int(pd.Timestamp(rec["requested_at"]).value // 1000)
-            target = None if rec["status"] is None or pd.isna(rec["status"]) else rec["status"]
-            requests[int(rec["request_id"])] = [micros, int(rec["request_id"]), target]
-    state.update((stored, json.dumps(list(requests.values()))))
-    result = _fold_status(stored, list(requests.values()))
-    yield pd.DataFrame([{"order_id": key[0], **result}])
+        F.min(F.struct("_batch_at", col("_stored").isNull().alias("_missing"), "_stored")).alias("_first"),
+        F.collect_set(F.struct("requested_at", "request_id", col("status").alias("target"))).alias("_requests"))
+
+    def state(status, accepted, rejected, last_change_at):
+        return F.struct(status.alias("status"), accepted.alias("accepted_changes"), rejected.alias("rejected_changes"),
+                        last_change_at.alias("last_change_at"))
+
+    def step(now, request):
+        legal = lifecycle.is_legal_move(now["status"], request["target"])
+        return state(F.when(legal, request["target"]).otherwise(now["status"]),
+                     now["accepted_changes"] + legal.cast("long"), now["rejected_changes"] + (~legal).cast("long"),
+                     F.when(legal, request["requested_at"]).otherwise(now["last_change_at"]))
+
+    start = state(col("_first._stored"), F.lit(0).cast("long"), F.lit(0).cast("long"), F.lit(None).cast("timestamp_ntz"))
+    return kept.select("order_id", F.aggregate(F.array_sort("_requests"), start, step).alias("_now")).select("order_id", "_now.*")
 
 
 def stream_order_status(spark: SparkSession, source: str, orders: DataFrame, output_root: str,
@@ -123,11 +106,7 @@ def stream_order_status(spark: SparkSession, source: str, orders: DataFrame, out
     """Current status per known order from the 'status' requests of the
     action feed, with per-order state kept across batches."""
     actions = read_feed(spark, source, "order_actions", max_files_per_trigger)
-    reqs = (actions.filter(col("action") == "status").select("request_id", "order_id", "status", "requested_at")
-            .join(orders.select("order_id", col("order_status").alias("_stored")), "order_id", "inner"))
-    folded = reqs.groupBy("order_id").applyInPandasWithState(
-        _status_group, STATUS_OUT, STATUS_STATE, "update", GroupStateTimeout.NoTimeout)
-    run_available(folded, f"{output_root}/_checkpoint", batch_writer(f"{output_root}/orders"))
+    run_available(current_statuses(actions, orders), f"{output_root}/_checkpoint", batch_writer(f"{output_root}/orders"))
 
 
 def order_status_view(spark: SparkSession, output_root: str) -> DataFrame:

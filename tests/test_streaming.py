@@ -191,3 +191,19 @@ def test_order_status_reads_part_files(spark, tmp_path):
     got = stream_jobs.stream_order_status(spark, folder, str(tmp_path / "out"))
     assert rows(got, ["order_id", "status", "accepted_changes", "rejected_changes", "last_change_at"]) == [
         ("A", "preparing", 2, 0, minute(2)), ("B", "pending", 0, 1, None)]
+
+
+def test_order_status_keeps_the_state_machine_in_spark(spark):
+    minute = lambda i: NOON + dt.timedelta(minutes=i)
+    orders = rows_of(spark, "delivery_orders", [
+        dict(order_id=o, order_status=s, subtotal=Decimal(1), total_amount=Decimal(1))
+        for o, s in (("A", "pending"), ("B", "ready"), ("C", None), ("D", "delivered"))])
+    feed = [(5, "A", "ready", 3), (4, "A", "confirmed", 3), (6, "A", "preparing", 4), (6, "A", "preparing", 4), (7, "A", None, 5),
+            (8, "B", "cancelled", 1), (9, "B", "Cancelled ", 0), (1, "C", "confirmed", 1), (2, "D", "delivered", 1)]
+    actions = rows_of(spark, "order_actions", [
+        dict(request_id=i, order_id=o, action="status", status=s, requested_at=minute(m), received_at=minute(9)) for i, o, s, m in feed])
+    got = streams.current_statuses(actions, orders)
+    assert rows(got, ["order_id", "status", "accepted_changes", "rejected_changes", "last_change_at"]) == [
+        ("A", "preparing", 2, 2, minute(4)), ("B", "cancelled", 1, 1, minute(1)), ("C", None, 0, 1, None), ("D", "delivered", 0, 1, None)]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Pandas" not in plan and "Python" not in plan  # a Python call for each order takes milliseconds
